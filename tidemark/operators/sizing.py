@@ -1,0 +1,20 @@
+"""Size checks that gate broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Default bound on rows broadcast to every executor for a dimension-sized side.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it is proven to hold at most ``max_rows``.
+
+    The proof is a bounded count: at most ``max_rows + 1`` rows are counted, so
+    the check stays cheap even when the side is large.  Beyond the bound the
+    DataFrame is returned unchanged and the planner shuffles both sides.
+    """
+    probe = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if probe <= max_rows else df
