@@ -10,7 +10,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidemark.functions.exprs import sort_asc, sort_desc
+from tidemark.plans import hr
 from tidemark.plans.hr import DEFAULT_AS_OF
 from tidemark.plans.warehouse import Warehouse
 
@@ -213,3 +216,43 @@ def vw_country_directory(spark: SparkSession, root: str) -> DataFrame:
 def vw_currency_rates_summary(spark: SparkSession, root: str) -> DataFrame:
     """General model ``vw_currency_rates_summary``."""
     return Warehouse(spark, root).vw_currency_rates_summary
+
+
+def employees_history_next_change(spark: SparkSession, root: str) -> DataFrame:
+    """Employee history with unchanged records dropped before intervals are cut."""
+    return Warehouse(spark, root).employees_history_next_change
+
+
+def employee_history_lookup(spark: SparkSession, root: str,
+                            employee_id: str = "E000000001") -> DataFrame:
+    """Every history version of one employee id (compared exactly), as a deployment check shows it.
+
+    The filter on the id reaches the parquet scan: it is pushed through the
+    history windows, which are partitioned by that id.
+    """
+    history = Warehouse(spark, root).v_employees_history
+    return history.where(F.col("employee_id") == F.lit(employee_id)).select(
+        "employee_id", "first_name", "last_name", "is_current")
+
+
+def roster_as_of(spark: SparkSession, root: str, on: dt.date | str = "2026-12-31") -> DataFrame:
+    """Employees active on a past or future date with the job, department and manager then."""
+    wh = Warehouse(spark, root)
+    return hr.roster_as_of(wh.v_employees_history, wh.v_employee_job_history, on)
+
+
+def headcount_by_month_end(spark: SparkSession, root: str) -> DataFrame:
+    """Active headcount by department name on every month-end date of the calendar."""
+    wh = Warehouse(spark, root)
+    return hr.headcount_by_month_end(wh.v_employees_history, wh.v_employee_job_history, wh.d_date)
+
+
+def top_k_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The newest ``k`` rows of the currency-rate summary, in report order.
+
+    Rows tied on (rate_date, currency_pair) at the cut are chosen by rate and
+    source system, so the preview is repeatable.
+    """
+    report = Warehouse(spark, root).vw_currency_rates_summary
+    return report.orderBy(*sort_desc("rate_date"),
+                          *sort_asc("currency_pair", "rate", "source_system")).limit(k)

@@ -298,7 +298,10 @@ def d_employee_current(snapshot: DataFrame, department_dim: DataFrame, job_dim:
                 .drop("_dept_id", "_job_id")
                 .withColumn("years_of_service",
                             year_boundaries("hire_date", F.lit(as_of).cast("date")).cast("int")))
-    keyed = dense_key(enriched, sort_asc("employee_id"), "employee_key")
+    # Rows of one employee (several current job or pay rows) take consecutive
+    # keys, ordered by job start and then pay date.
+    keyed = dense_key(enriched, sort_asc("employee_id", "current_job_start_date",
+                                         "current_salary_effective_date"), "employee_key")
     return keyed.select(*EMPLOYEE_DIM_COLUMNS)
 
 
@@ -315,7 +318,8 @@ def f_employee_job_history(job_history: DataFrame, employee_dim: DataFrame,
               .join(dept, job_history["department_id"] == dept["_dept_id"], "left")
               .join(job, job_history["job_id"] == job["_job_id"], "left")
               .drop("_emp_id", "_dept_id", "_job_id"))
-    keyed = dense_key(joined, sort_asc("employee_id", "valid_from"), "employee_job_history_key")
+    keyed = dense_key(joined, sort_asc("employee_id", "valid_from", "employee_key"),
+                      "employee_job_history_key")
     return keyed.select(
         "employee_job_history_key", "employee_key", "department_key", "job_key", "employee_id",
         "employee_name", "valid_from", "valid_to", "job_id", "job_title", "job_family",
@@ -329,7 +333,7 @@ def f_employee_comp_history(comp_history: DataFrame, employee_dim: DataFrame) ->
     emp = employee_dim.select(F.col("employee_id").alias("_emp_id"), "employee_key",
                               "department_key", "job_key")
     joined = comp_history.join(emp, comp_history["employee_id"] == emp["_emp_id"], "left")
-    keyed = dense_key(joined.drop("_emp_id"), sort_asc("employee_id", "valid_from"),
+    keyed = dense_key(joined.drop("_emp_id"), sort_asc("employee_id", "valid_from", "employee_key"),
                       "employee_comp_history_key")
     return keyed.select(
         "employee_comp_history_key", "employee_key", "department_key", "job_key", "employee_id",
@@ -441,7 +445,7 @@ def headcount_by_month_end(employees_history: DataFrame, job_history: DataFrame,
     """
     ends = calendar_dim.where(F.col("is_month_end") & F.col("full_date").isNotNull()).select(
         F.col("full_date").alias("month_end_date"),
-        F.trunc("full_date", "month").alias("_month"))
+        F.trunc("full_date", "month").alias("_month")).distinct()
     # The calendar's span: one aggregate row, read back as two literals.
     bounds = ends.agg(F.min("month_end_date").alias("lo"), F.max("month_end_date").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
