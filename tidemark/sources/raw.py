@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.schemas import RAW_SCHEMAS, ROLE_GRANTS_SCHEMA, TABLE_DOMAIN
+from tidemark.sources.store import current_version, version_path
 
 Locator = Callable[[str], str]
 
@@ -26,9 +27,22 @@ def layer_path(root: str, domain: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{domain}/{layer}/{name}"
 
 
-def deployed_layout(root: str) -> Locator:
-    """``root/<DOMAIN>/RAW/<table>`` for raw tables of a deployed warehouse."""
-    return lambda table: layer_path(root, TABLE_DOMAIN[table], "RAW", table)
+def raw_table_base(root: str, table: str) -> str:
+    """Folder of one raw table of a deployed warehouse: ``root/<DOMAIN>/RAW/<table>``."""
+    return layer_path(root, TABLE_DOMAIN[table], "RAW", table)
+
+
+def deployed_layout(spark: SparkSession, root: str) -> Locator:
+    """Raw tables of a deployed warehouse, each read from its current committed version."""
+
+    def locate(table: str) -> str:
+        base = raw_table_base(root, table)
+        version = current_version(spark, base)
+        if version is None:
+            raise FileNotFoundError(f"raw table {table} has no committed version under {base}")
+        return version_path(base, version, table)
+
+    return locate
 
 
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
