@@ -470,3 +470,179 @@ LEFT JOIN job_history j
  AND e.month_end_date <= j.valid_to
 GROUP BY 1, 2
 ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST"""
+
+# ------------------------------------------------------------------ operations
+
+MODEL_SQL = {
+    "v_employees_base": V_EMPLOYEES_BASE_SQL, "v_departments_base": V_DEPARTMENTS_BASE_SQL,
+    "v_jobs_base": V_JOBS_BASE_SQL, "v_employees_history": V_EMPLOYEES_HISTORY_SQL,
+    "v_departments_history": V_DEPARTMENTS_HISTORY_SQL, "v_jobs_history": V_JOBS_HISTORY_SQL,
+    "v_employees_current": V_EMPLOYEES_CURRENT_SQL,
+    "v_departments_current": V_DEPARTMENTS_CURRENT_SQL, "v_jobs_current": V_JOBS_CURRENT_SQL,
+    "v_employee_job_events": V_EMPLOYEE_JOB_EVENTS_SQL,
+    "v_compensation_events": V_COMPENSATION_EVENTS_SQL,
+    "v_employee_job_history": V_EMPLOYEE_JOB_HISTORY_SQL,
+    "v_employee_comp_history": V_EMPLOYEE_COMP_HISTORY_SQL,
+    "v_employee_current_snapshot": V_EMPLOYEE_CURRENT_SNAPSHOT_SQL,
+    "d_department_current": D_DEPARTMENT_CURRENT_SQL, "d_job_current": D_JOB_CURRENT_SQL,
+    "d_employee_current": D_EMPLOYEE_CURRENT_SQL,
+    "f_employee_job_history": F_EMPLOYEE_JOB_HISTORY_SQL,
+    "f_employee_comp_history": F_EMPLOYEE_COMP_HISTORY_SQL,
+    "vw_employee_current": VW_EMPLOYEE_CURRENT_SQL,
+    "vw_headcount_by_department": VW_HEADCOUNT_BY_DEPARTMENT_SQL,
+    "vw_compensation_current": VW_COMPENSATION_CURRENT_SQL,
+    "vw_manager_span_of_control": VW_MANAGER_SPAN_OF_CONTROL_SQL,
+    "vw_tenure_by_department": VW_TENURE_BY_DEPARTMENT_SQL,
+    "v_budget_items": V_BUDGET_ITEMS_SQL, "v_cost_centers": V_COST_CENTERS_SQL,
+    "v_gl_accounts": V_GL_ACCOUNTS_SQL, "v_budget_with_variance": V_BUDGET_WITH_VARIANCE_SQL,
+    "d_cost_center": D_COST_CENTER_SQL, "f_budget_variance": F_BUDGET_VARIANCE_SQL,
+    "vw_budget_variance_by_division": VW_BUDGET_VARIANCE_BY_DIVISION_SQL,
+    "vw_cost_center_summary": VW_COST_CENTER_SUMMARY_SQL,
+    "v_date_dimension": V_DATE_DIMENSION_SQL, "v_country_codes": V_COUNTRY_CODES_SQL,
+    "v_currency_rates_latest": V_CURRENCY_RATES_LATEST_SQL,
+    "v_currency_rates_with_inverse": V_CURRENCY_RATES_WITH_INVERSE_SQL,
+    "d_date": D_DATE_SQL, "d_country": D_COUNTRY_SQL,
+    "vw_country_directory": VW_COUNTRY_DIRECTORY_SQL,
+    "vw_currency_rates_summary": VW_CURRENCY_RATES_SUMMARY_SQL,
+}
+
+# Objects of each domain and layer, in deployment order.
+LAYER_OBJECTS = {
+    "HR": {
+        "RAW": ["employees_raw", "departments_raw", "jobs_raw", "employee_job_events_raw",
+                "compensation_events_raw"],
+        "STG": ["v_employees_base", "v_departments_base", "v_jobs_base", "v_employees_history",
+                "v_departments_history", "v_jobs_history", "v_employees_current",
+                "v_departments_current", "v_jobs_current", "v_employee_job_events",
+                "v_compensation_events"],
+        "INT": ["v_employee_job_history", "v_employee_comp_history", "v_employee_current_snapshot"],
+        "DM": ["d_department_current", "d_job_current", "d_employee_current",
+               "f_employee_job_history", "f_employee_comp_history"],
+        "RPT": ["vw_employee_current", "vw_headcount_by_department", "vw_compensation_current",
+                "vw_manager_span_of_control", "vw_tenure_by_department"],
+    },
+    "FINANCE": {
+        "RAW": ["cost_centers_raw", "gl_accounts_raw", "budget_items_raw"],
+        "STG": ["v_budget_items", "v_cost_centers", "v_gl_accounts"],
+        "INT": ["v_budget_with_variance"],
+        "DM": ["d_cost_center", "f_budget_variance"],
+        "RPT": ["vw_budget_variance_by_division", "vw_cost_center_summary"],
+    },
+    "GENERAL": {
+        "RAW": ["date_dimension_raw", "country_codes_raw", "currency_rates_raw"],
+        "STG": ["v_date_dimension", "v_country_codes", "v_currency_rates_latest"],
+        "INT": ["v_currency_rates_with_inverse"],
+        "DM": ["d_date", "d_country"],
+        "RPT": ["vw_country_directory", "vw_currency_rates_summary"],
+    },
+}
+
+
+def _count(name: str) -> str:
+    source = name if name.endswith("_raw") else f"({MODEL_SQL[name]})"
+    return f"(SELECT CAST(count(*) AS BIGINT) FROM {source} AS o)"
+
+
+def _object_counts(domains: tuple[str, ...] = ("HR", "FINANCE", "GENERAL")) -> str:
+    rows = [f"SELECT '{d}' AS domain, '{layer}' AS layer, '{name}' AS object_name, "
+            f"{'true' if layer in ('RAW', 'DM') else 'false'} AS materialized, "
+            f"{_count(name)} AS row_count"
+            for d in domains for layer, names in LAYER_OBJECTS[d].items() for name in names]
+    return "\nUNION ALL\n".join(rows)
+
+
+def _ingest(table_checks: list[tuple[str, str]]) -> str:
+    rows = [f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read, "
+            f"CAST(count(*) FILTER (WHERE NOT ({bad})) AS BIGINT) AS rows_appended, "
+            f"CAST(count(*) FILTER (WHERE {bad}) AS BIGINT) AS rows_rejected FROM {t}"
+            for t, bad in table_checks]
+    return "\nUNION ALL\n".join(rows)
+
+
+def _too_long(*limits: tuple[str, int]) -> str:
+    return " OR ".join(f"coalesce(length({c}) > {n}, false)" for c, n in limits) or "false"
+
+
+HR_RAW_INGEST_SQL = _ingest([(t, "false") for t in LAYER_OBJECTS["HR"]["RAW"]])
+FINANCE_RAW_INGEST_SQL = _ingest([
+    ("cost_centers_raw", "false"), ("gl_accounts_raw", "false"),
+    ("budget_items_raw", _too_long(("currency_code", 3)))])
+GENERAL_RAW_INGEST_SQL = _ingest([
+    ("date_dimension_raw", "false"),
+    ("country_codes_raw", _too_long(("country_code_iso2", 2), ("country_code_iso3", 3),
+                                    ("currency_code", 3))),
+    ("currency_rates_raw", _too_long(("base_currency", 3), ("target_currency", 3)))])
+
+
+def _mart_counts(domain: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS table_name, {_count(m)} AS row_count"
+        for m in LAYER_OBJECTS[domain]["DM"])
+
+
+HR_MARTS_REFRESH_SQL = _mart_counts("HR")
+FINANCE_MARTS_REFRESH_SQL = _mart_counts("FINANCE")
+GENERAL_MARTS_REFRESH_SQL = _mart_counts("GENERAL")
+
+DOMAIN_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, {_count(t)} AS rows_source, {_count(t)} AS rows_copy, "
+    f"true AS identical" for t in LAYER_OBJECTS["HR"]["RAW"])
+
+LAYER_AUDIT_SQL = f"""
+SELECT domain, layer, CAST(count(*) AS INTEGER) AS object_count,
+       CAST(sum(row_count) AS BIGINT) AS row_count
+FROM ({_object_counts()}) GROUP BY 1, 2"""
+
+DOMAIN_DEPLOY_SQL = f"""
+SELECT layer, object_name, materialized, row_count FROM ({_object_counts(("HR",))})"""
+
+ACCESS = """edges AS (
+  SELECT DISTINCT grantee_role AS role, granted_role AS inherits FROM role_grants
+  WHERE grant_kind = 'ROLE' AND grantee_role IS NOT NULL AND granted_role IS NOT NULL),
+roles AS (
+  SELECT grantee_role AS role FROM role_grants WHERE grantee_role IS NOT NULL
+  UNION SELECT inherits FROM edges),
+reach AS (
+  WITH RECURSIVE r(role, inherits) AS (
+    SELECT role, role FROM roles
+    UNION
+    SELECT r.role, e.inherits FROM r JOIN edges e ON r.inherits = e.role)
+  SELECT * FROM r),
+readable AS (
+  SELECT DISTINCT r.role, g.environment, g.domain, g.layer
+  FROM reach r JOIN role_grants g ON g.grantee_role = r.inherits
+  WHERE g.grant_kind = 'SCHEMA' AND g.environment IS NOT NULL AND g.domain IS NOT NULL
+    AND g.layer IS NOT NULL),
+levels AS (
+  SELECT r.role, g.environment, g.domain,
+         max(CASE g.pii_level WHEN 'FULL' THEN 2 WHEN 'PARTIAL' THEN 1 WHEN 'NONE' THEN 0 END) AS rnk
+  FROM reach r JOIN role_grants g ON g.grantee_role = r.inherits
+  WHERE g.grant_kind = 'PII' AND g.environment IS NOT NULL AND g.domain IS NOT NULL
+    AND g.pii_level IN ('FULL', 'PARTIAL', 'NONE')
+  GROUP BY 1, 2, 3),
+access AS (
+  SELECT a.role, a.environment, a.domain, a.layer,
+         CASE l.rnk WHEN 2 THEN 'FULL' WHEN 1 THEN 'PARTIAL' ELSE 'NONE' END AS pii_level
+  FROM readable a LEFT JOIN levels l USING (role, environment, domain))"""
+
+EFFECTIVE_ACCESS_SQL = _ctes(ACCESS) + "SELECT * FROM access"
+
+PUBLISH_ROLE = ("PROD_HR_MANAGER", "PROD")
+PUBLISH_FOR_ROLE_SQL = _ctes(ACCESS) + f"""
+SELECT o.object_name AS table_name, o.domain, o.layer, o.row_count
+FROM ({_object_counts()}) o
+JOIN (SELECT * FROM access WHERE role = '{PUBLISH_ROLE[0]}' AND environment = '{PUBLISH_ROLE[1]}') a
+  ON a.domain = o.domain AND a.layer = o.layer"""
+
+
+def _mask_partial(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN NULL ELSE substring({col}, 1, 1) || '***' END"
+
+
+MASK_COLUMNS_SQL = f"""
+SELECT raw_sk, raw_row_id, employee_id, {_mask_partial('first_name')} AS first_name,
+       {_mask_partial('last_name')} AS last_name, CAST(NULL AS VARCHAR) AS gender,
+       CAST(NULL AS VARCHAR) AS ethnicity, CAST(NULL AS DATE) AS date_of_birth, hire_date,
+       termination_date, employment_status, employment_type, {_mask_partial('email')} AS email,
+       src_updated_at, load_ts
+FROM employees_raw"""
