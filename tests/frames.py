@@ -15,6 +15,8 @@ def _norm(value):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, decimal.Decimal):
         return value.normalize()
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     return value
 
 

@@ -26,7 +26,8 @@ MODEL_JOBS = [
     "v_budget_items", "v_cost_centers", "v_gl_accounts", "v_budget_with_variance",
     "d_cost_center", "f_budget_variance", "vw_budget_variance_by_division",
     "vw_cost_center_summary",
-    "v_date_dimension", "v_country_codes", "v_currency_rates_latest",
+    "v_date_dimension", "fiscal_calendar", "calendar_drift", "v_country_codes",
+    "v_currency_rates_latest",
     "v_currency_rates_with_inverse", "d_date", "d_country", "vw_country_directory",
     "vw_currency_rates_summary", "top_k_preview",
 ]

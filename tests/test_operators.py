@@ -279,3 +279,31 @@ def test_same_contents_counts_repeats_and_nulls(spark):
     c = spark.createDataFrame([(2, "x"), (1, None)], "a int, b string")
     assert same_contents(a, b)
     assert not same_contents(a, c)
+
+
+# ------------------------------------------------------------------ calendar
+
+def test_date_spine_includes_both_ends(spark):
+    from tidemark.operators.calendar import date_spine
+    days = [r["full_date"] for r in date_spine(spark, "2024-02-27", D(2024, 3, 1)).collect()]
+    assert sorted(days) == [D(2024, 2, 27), D(2024, 2, 28), D(2024, 2, 29), D(2024, 3, 1)]
+    assert date_spine(spark, "2024-03-02", "2024-03-01").count() == 0
+
+
+def test_fiscal_calendar_columns(spark):
+    from tidemark.operators.calendar import CALENDAR_COLUMNS, fiscal_calendar
+    dates = spark.createDataFrame([(D(2024, 12, 30),), (D(2025, 3, 31),), (D(2025, 4, 1),)],
+                                  "full_date date")
+    got = fiscal_calendar(dates)
+    assert got.columns == CALENDAR_COLUMNS
+    assert_same_rows(got, [
+        # 2024-12-30 is a Monday in ISO week 1 of 2025; fiscal year 2025, quarter 3.
+        (20241230, D(2024, 12, 30), 1, "Mon", 30, 365, 1, 12, "Dec", 4, "Q4", 2024, 2025, 3,
+         False, False, None),
+        (20250331, D(2025, 3, 31), 1, "Mon", 31, 90, 14, 3, "Mar", 1, "Q1", 2025, 2025, 4,
+         False, False, None),
+        (20250401, D(2025, 4, 1), 2, "Tue", 1, 91, 14, 4, "Apr", 2, "Q2", 2025, 2026, 1,
+         False, False, None),
+    ])
+    january_start = fiscal_calendar(dates, fiscal_start_month=1).select("fiscal_year", "fiscal_quarter")
+    assert_same_rows(january_start, [(2024, 4), (2025, 1), (2025, 2)])

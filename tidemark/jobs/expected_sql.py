@@ -438,6 +438,40 @@ SELECT {CALENDAR_COLS},
        coalesce(day_of_month = dayofmonth(last_day(full_date)), false) AS is_month_end
 FROM ({V_DATE_DIMENSION_SQL})"""
 
+# The calendar rule: Sunday = 0, ISO weeks, three-letter names, April fiscal year
+# named for the year it ends in.
+_RULE_COLUMNS = """CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS full_date,
+       CAST(dayofweek(d) AS INTEGER) AS day_of_week, strftime(d, '%a') AS day_name,
+       CAST(day(d) AS INTEGER) AS day_of_month, CAST(dayofyear(d) AS INTEGER) AS day_of_year,
+       CAST(weekofyear(d) AS INTEGER) AS week_of_year, CAST(month(d) AS INTEGER) AS month_number,
+       strftime(d, '%b') AS month_name, CAST(quarter(d) AS INTEGER) AS quarter_number,
+       'Q' || quarter(d) AS quarter_name, CAST(year(d) AS INTEGER) AS year_number,
+       CAST(year(d) + CASE WHEN month(d) >= 4 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
+       CAST(CASE WHEN month(d) IN (4, 5, 6) THEN 1 WHEN month(d) IN (7, 8, 9) THEN 2
+                 WHEN month(d) IN (10, 11, 12) THEN 3 ELSE 4 END AS INTEGER) AS fiscal_quarter,
+       dayofweek(d) IN (0, 6) AS is_weekend, false AS is_holiday,
+       CAST(NULL AS VARCHAR) AS holiday_name"""
+
+FISCAL_CALENDAR_SQL = f"""
+WITH span AS (SELECT min(full_date) AS lo, max(full_date) AS hi FROM date_dimension_raw),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d
+         FROM span WHERE lo IS NOT NULL)
+SELECT {_RULE_COLUMNS} FROM days"""
+
+_CHECKED = ["date_key", "day_of_week", "day_name", "day_of_month", "day_of_year", "week_of_year",
+            "month_number", "month_name", "quarter_number", "quarter_name", "year_number",
+            "fiscal_year", "fiscal_quarter", "is_weekend", "is_holiday", "holiday_name"]
+_DRIFT = ("list_filter([CASE WHEN g.full_date IS NULL THEN 'full_date' END, "
+          + ", ".join(f"CASE WHEN r.{c} IS DISTINCT FROM g.{c} THEN '{c}' END" for c in _CHECKED)
+          + "], lambda x: x IS NOT NULL)")
+
+CALENDAR_DRIFT_SQL = f"""
+WITH rule AS ({FISCAL_CALENDAR_SQL}),
+checked AS (
+  SELECT r.raw_sk, r.date_key, r.full_date, r.load_ts, {_DRIFT} AS mismatched_columns
+  FROM date_dimension_raw r LEFT JOIN rule g ON r.full_date = g.full_date)
+SELECT * FROM checked WHERE len(mismatched_columns) > 0"""
+
 D_COUNTRY_SQL = f"""
 SELECT row_number() OVER (ORDER BY country_code_iso2 ASC NULLS LAST) AS country_key, {COUNTRY_COLS}
 FROM ({V_COUNTRY_CODES_SQL})"""

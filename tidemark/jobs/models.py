@@ -183,6 +183,16 @@ def v_date_dimension(spark: SparkSession, root: str) -> DataFrame:
     return Warehouse(spark, root).v_date_dimension
 
 
+def fiscal_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar generated by rule (April fiscal year) over the loaded calendar's span."""
+    return Warehouse(spark, root).generated_calendar
+
+
+def calendar_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded calendar rows whose values disagree with the generated calendar."""
+    return Warehouse(spark, root).calendar_drift
+
+
 def v_country_codes(spark: SparkSession, root: str) -> DataFrame:
     """General model ``v_country_codes``."""
     return Warehouse(spark, root).v_country_codes

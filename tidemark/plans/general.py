@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.calendar import CALENDAR_COLUMNS, date_spine, fiscal_calendar
+
 from tidemark.functions.exprs import concat_or_null, sort_asc, sort_desc
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.keys import dense_key
 from tidemark.operators.rates import with_inverse_rates
 
-CALENDAR_COLUMNS = [
-    "date_key", "full_date", "day_of_week", "day_name", "day_of_month", "day_of_year",
-    "week_of_year", "month_number", "month_name", "quarter_number", "quarter_name",
-    "year_number", "fiscal_year", "fiscal_quarter", "is_weekend", "is_holiday", "holiday_name",
-]
 COUNTRY_COLUMNS = [
     "country_code_iso2", "country_code_iso3", "country_name", "continent", "region",
     "sub_region", "currency_code", "currency_name",
@@ -65,6 +62,47 @@ def d_date(date_dimension: DataFrame) -> DataFrame:
     return month_flags(date_dimension).select(*CALENDAR_COLUMNS, "is_month_start", "is_month_end")
 
 
+def generated_calendar(date_dimension_raw: DataFrame, fiscal_start_month: int = 4) -> DataFrame:
+    """The calendar generated by rule over the span of the loaded calendar's dates.
+
+    The span (earliest and latest ``full_date``) is one aggregate row; the
+    days between are generated in parallel and their columns derived, so the
+    result depends on the loaded rows only through their first and last date.
+    """
+    spark = date_dimension_raw.sparkSession
+    span = date_dimension_raw.agg(F.min("full_date").alias("lo"),
+                                  F.max("full_date").alias("hi")).first()
+    if span is None or span["lo"] is None:
+        days = spark.range(0).select(F.lit(None).cast("date").alias("full_date"))
+    else:
+        days = date_spine(spark, span["lo"], span["hi"])
+    return fiscal_calendar(days, fiscal_start_month=fiscal_start_month)
+
+
+# Stored calendar columns checked against the rule (all but the date itself).
+CHECKED_COLUMNS = [c for c in CALENDAR_COLUMNS if c != "full_date"]
+
+
+def calendar_drift(date_dimension_raw: DataFrame, generated: DataFrame) -> DataFrame:
+    """Every loaded calendar row whose stored values differ from the rule for its date.
+
+    Each load is compared, column by column and NULL-safely, with the generated
+    row of its ``full_date``; ``mismatched_columns`` lists the differing columns
+    in calendar order.  A load without a date, or with a date outside the
+    generated span, mismatches in every column it cannot be checked on.  The
+    generated side is one row per day of the span, joined on the date.
+    """
+    rule = generated.select(F.col("full_date").alias("_rule_date"),
+                            *[F.col(c).alias(f"_rule_{c}") for c in CHECKED_COLUMNS])
+    joined = date_dimension_raw.join(rule, F.col("full_date") == F.col("_rule_date"), "left")
+    flags = [F.when(~F.col(c).eqNullSafe(F.col(f"_rule_{c}")), F.lit(c)) for c in CHECKED_COLUMNS]
+    missing = F.when(F.col("_rule_date").isNull(), F.lit("full_date"))
+    mismatched = F.array_compact(F.array(missing, *flags))
+    return (joined.select("raw_sk", "date_key", "full_date", "load_ts",
+                          mismatched.alias("mismatched_columns"))
+            .where(F.size("mismatched_columns") > 0))
+
+
 def d_country(country_codes: DataFrame) -> DataFrame:
     """Active countries keyed 1..N in ISO2 code-point order."""
     return dense_key(country_codes.select(*COUNTRY_COLUMNS), sort_asc("country_code_iso2"),

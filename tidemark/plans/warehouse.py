@@ -202,6 +202,14 @@ class Warehouse:
     def d_date(self) -> DataFrame:
         return general.d_date(self.v_date_dimension)
 
+    @cached_property
+    def generated_calendar(self) -> DataFrame:
+        return general.generated_calendar(self.raw("date_dimension_raw"))
+
+    @cached_property
+    def calendar_drift(self) -> DataFrame:
+        return general.calendar_drift(self.raw("date_dimension_raw"), self.generated_calendar)
+
     @cached_property
     def d_country(self) -> DataFrame:
         return general.d_country(self.v_country_codes)
