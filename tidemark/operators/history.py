@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.exprs import (
-    end_of_time_date,
-    end_of_time_ts,
-    minus_one_second,
-    sort_asc,
-)
+from tidemark.functions.exprs import end_of_time_date, end_of_time_ts, minus_one_second
 from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.neighbors import key_is_hot, ordered_neighbors
 
 NEXT_RECORD = "next_record"
 NEXT_CHANGE = "next_change"
@@ -22,7 +18,7 @@ NEXT_CHANGE = "next_change"
 def scd2_history(changes: DataFrame, key: str, *, ts: str = "change_ts",
                  hash_col: str = "attr_hash",
                  replay_order: Sequence[str] = ("load_ts", "raw_row_id", "raw_sk"),
-                 close_on: str = NEXT_RECORD) -> DataFrame:
+                 close_on: str = NEXT_RECORD, split: bool | None = None) -> DataFrame:
     """Versions of each ``key`` from its change records.
 
     1. Replays: of rows equal in (key, ts, hash) keep the latest by
@@ -37,32 +33,40 @@ def scd2_history(changes: DataFrame, key: str, *, ts: str = "change_ts",
     A, A leave no current row).  ``close_on="next_change"`` drops unchanged rows
     first, leaving contiguous versions and always one current row per key.
 
-    Plan: one hash shuffle on ``key``; the replay window and both ordered
-    windows reuse that partitioning.
+    Plan: while every key is small, one hash shuffle on ``key``; the replay
+    window and the ordered window reuse that partitioning.  When a key holds
+    more rows than one task should (``split``, decided by default from the
+    change records' key counts), replays are removed on (key, ts, hash) and the
+    ordered neighbours come from ``ordered_neighbors``' range-partitioned plan,
+    so the hot key is spread over many tasks.
     """
     if close_on not in (NEXT_RECORD, NEXT_CHANGE):
         raise ValueError(f"close_on must be {NEXT_RECORD!r} or {NEXT_CHANGE!r}")
-    by_key = changes.repartition(key)
+    if split is None:
+        split = key_is_hot(changes, key)
+    by_key = changes if split else changes.repartition(key)
     deduped = latest_per_key(by_key, [key, ts, hash_col], list(replay_order))
-    ordered = Window.partitionBy(key).orderBy(*sort_asc(ts, *replay_order))
-    prev_hash = F.lag(hash_col).over(ordered)
-    unchanged = prev_hash.isNotNull() & (prev_hash == F.col(hash_col))
+    order = [ts, *replay_order]
 
-    if close_on == NEXT_CHANGE:
-        deduped = (deduped.withColumn("_unchanged", unchanged)
-                   .where(~F.col("_unchanged")).drop("_unchanged"))
+    def unchanged_dropped(df: DataFrame) -> DataFrame:
+        return df.where(F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col(hash_col)))
 
-    next_ts = F.lead(ts).over(ordered)
-    has_next = F.lead(F.lit(True)).over(ordered).isNotNull()
-    versions = deduped.withColumns({
+    if close_on == NEXT_CHANGE:
+        marked = ordered_neighbors(deduped, key, order, lag={"_prev_hash": hash_col}, split=split)
+        deduped = unchanged_dropped(marked).drop("_prev_hash")
+        neighbours = ordered_neighbors(deduped, key, order, lead={"_next_ts": ts},
+                                       has_next="_has_next", split=split)
+    else:
+        neighbours = ordered_neighbors(deduped, key, order, lag={"_prev_hash": hash_col},
+                                       lead={"_next_ts": ts}, has_next="_has_next", split=split)
+    versions = neighbours.withColumns({
         "valid_from": F.col(ts),
-        "valid_to": F.coalesce(minus_one_second(next_ts), end_of_time_ts()),
-        "is_current": ~has_next,
+        "valid_to": F.coalesce(minus_one_second(F.col("_next_ts")), end_of_time_ts()),
+        "is_current": ~F.col("_has_next"),
     })
     if close_on == NEXT_RECORD:
-        versions = versions.withColumn("_unchanged", unchanged).where(~F.col("_unchanged"))
-        versions = versions.drop("_unchanged")
-    return versions
+        versions = unchanged_dropped(versions)
+    return versions.drop("_prev_hash", "_next_ts", "_has_next")
 
 
 def current_rows(history: DataFrame, flag: str = "is_current") -> DataFrame:
@@ -71,20 +75,21 @@ def current_rows(history: DataFrame, flag: str = "is_current") -> DataFrame:
 
 
 def effective_intervals(events: DataFrame, key: str, date: str, *,
-                        current_col: str = "is_current") -> DataFrame:
+                        current_col: str = "is_current", split: bool | None = None) -> DataFrame:
     """Closed date intervals from effective-dated events (one per key and date).
 
     ``valid_from`` = the event date; ``valid_to`` = the next event date minus one
     day, else 9999-12-31.  An event is current when the next date is NULL or
     there is none, so the event before a NULL-dated one is current too.
+    ``split`` as in ``ordered_neighbors``.
     """
-    ordered = Window.partitionBy(key).orderBy(*sort_asc(date))
-    next_date = F.lead(date).over(ordered)
-    return events.withColumns({
+    with_next = ordered_neighbors(events, key, [date], lead={"_next_date": date}, split=split)
+    next_date = F.col("_next_date")
+    return with_next.withColumns({
         "valid_from": F.col(date),
         "valid_to": F.coalesce(F.date_sub(next_date, 1), end_of_time_date()),
         current_col: next_date.isNull(),
-    })
+    }).drop("_next_date")
 
 
 def earliest_per_key(history: DataFrame, key: str, col: str = "valid_from") -> DataFrame:

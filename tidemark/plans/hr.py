@@ -22,6 +22,7 @@ from tidemark.functions.exprs import (
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.history import NEXT_RECORD, effective_intervals, scd2_history
 from tidemark.operators.keys import dense_key
+from tidemark.operators.neighbors import key_is_hot
 from tidemark.operators.sizing import broadcast_if_small
 from tidemark.operators.temporal import point_in_time_join
 
@@ -162,9 +163,19 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- staging: events
 
-def v_employee_job_events(employee_job_events_raw: DataFrame) -> DataFrame:
+def _by_employee(raw: DataFrame, split: bool | None) -> DataFrame:
+    """Events partitioned by employee, so deduplication and the interval window
+    share one shuffle; left as they are when one employee's events are too many
+    for one task (then each step spreads them itself)."""
+    if split is None:
+        split = key_is_hot(raw, "employee_id")
+    return raw if split else raw.repartition("employee_id")
+
+
+def v_employee_job_events(employee_job_events_raw: DataFrame,
+                          split: bool | None = None) -> DataFrame:
     """Latest job event per employee and effective date; location and type upper-cased."""
-    latest = latest_per_key(employee_job_events_raw.repartition("employee_id"),
+    latest = latest_per_key(_by_employee(employee_job_events_raw, split),
                             ["employee_id", "effective_date"], EVENT_ORDER)
     return latest.select(
         "employee_id", "effective_date", "job_id", "department_id", "manager_employee_id",
@@ -172,9 +183,10 @@ def v_employee_job_events(employee_job_events_raw: DataFrame) -> DataFrame:
         F.upper("event_type").alias("event_type"), "src_updated_at", "load_ts")
 
 
-def v_compensation_events(compensation_events_raw: DataFrame) -> DataFrame:
+def v_compensation_events(compensation_events_raw: DataFrame,
+                          split: bool | None = None) -> DataFrame:
     """Latest pay event per employee and effective date; currency and reason upper-cased."""
-    latest = latest_per_key(compensation_events_raw.repartition("employee_id"),
+    latest = latest_per_key(_by_employee(compensation_events_raw, split),
                             ["employee_id", "effective_date"], EVENT_ORDER)
     return latest.select(
         "employee_id", "effective_date", "salary_amount", "bonus_target_pct",
@@ -185,7 +197,8 @@ def v_compensation_events(compensation_events_raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- integration
 
 def v_employee_job_history(job_events: DataFrame, employees_history: DataFrame,
-                           departments_history: DataFrame, jobs_history: DataFrame) -> DataFrame:
+                           departments_history: DataFrame, jobs_history: DataFrame,
+                           split: bool | None = None) -> DataFrame:
     """Job intervals with the employee, job, department and manager as of each event date.
 
     Each lookup is a left as-of join, so the interval count equals the event
@@ -193,10 +206,11 @@ def v_employee_job_history(job_events: DataFrame, employees_history: DataFrame,
     so the interval window and the employee lookup add no shuffle.  The
     department and job histories are dimension-sized: the planner broadcasts
     them while their size bound stays under the broadcast threshold, and
-    falls back to a sort-merge join with skew splitting beyond it.
+    falls back to a sort-merge join with skew splitting beyond it.  ``split``
+    as in ``effective_intervals``.
     """
     intervals = effective_intervals(job_events, "employee_id", "effective_date",
-                                    current_col="is_current_job")
+                                    current_col="is_current_job", split=split)
     with_emp = point_in_time_join(
         intervals, employees_history, event_key="employee_id", history_key="employee_id",
         at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"})
@@ -217,10 +231,11 @@ def v_employee_job_history(job_events: DataFrame, employees_history: DataFrame,
     ).select(*JOB_HISTORY_COLUMNS)
 
 
-def v_employee_comp_history(comp_events: DataFrame, employees_history: DataFrame) -> DataFrame:
+def v_employee_comp_history(comp_events: DataFrame, employees_history: DataFrame,
+                            split: bool | None = None) -> DataFrame:
     """Pay intervals with the employee's name as of each effective date."""
     intervals = effective_intervals(comp_events, "employee_id", "effective_date",
-                                    current_col="is_current_comp")
+                                    current_col="is_current_comp", split=split)
     with_emp = point_in_time_join(
         intervals, employees_history, event_key="employee_id", history_key="employee_id",
         at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"})

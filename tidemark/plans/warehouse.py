@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.neighbors import key_is_hot
 from tidemark.plans import finance, general, hr
 from tidemark.sources.raw import Locator, flat_layout, read_raw, read_role_grants
 from tidemark.sources.schemas import DOMAIN_TABLES, FINANCE, GENERAL, HR
@@ -29,12 +30,19 @@ class Warehouse:
         self.locate = locate or flat_layout(root)
         self.as_of = as_of
         self._raw: dict[str, DataFrame] = dict(raw_override or {})
+        self._hot: dict[tuple[str, str], bool] = {}
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._raw:
             self._raw[table] = read_raw(self.spark, self.locate(table), table)
         return self._raw[table]
 
+    def hot(self, table: str, key: str) -> bool:
+        """Whether a ``key`` group of a raw table is too large for one task (counted once)."""
+        if (table, key) not in self._hot:
+            self._hot[(table, key)] = key_is_hot(self.raw(table), key)
+        return self._hot[(table, key)]
+
     def role_grants(self) -> DataFrame:
         return read_role_grants(self.spark, self.locate("role_grants"))
 
@@ -81,21 +89,25 @@ class Warehouse:
 
     @cached_property
     def v_employee_job_events(self) -> DataFrame:
-        return hr.v_employee_job_events(self.raw("employee_job_events_raw"))
+        return hr.v_employee_job_events(self.raw("employee_job_events_raw"),
+                                        self.hot("employee_job_events_raw", "employee_id"))
 
     @cached_property
     def v_compensation_events(self) -> DataFrame:
-        return hr.v_compensation_events(self.raw("compensation_events_raw"))
+        return hr.v_compensation_events(self.raw("compensation_events_raw"),
+                                        self.hot("compensation_events_raw", "employee_id"))
 
     # ------------------------------------------------------------ HR integration
     @cached_property
     def v_employee_job_history(self) -> DataFrame:
         return hr.v_employee_job_history(self.v_employee_job_events, self.v_employees_history,
-                                         self.v_departments_history, self.v_jobs_history)
+                                         self.v_departments_history, self.v_jobs_history,
+                                         self.hot("employee_job_events_raw", "employee_id"))
 
     @cached_property
     def v_employee_comp_history(self) -> DataFrame:
-        return hr.v_employee_comp_history(self.v_compensation_events, self.v_employees_history)
+        return hr.v_employee_comp_history(self.v_compensation_events, self.v_employees_history,
+                                          self.hot("compensation_events_raw", "employee_id"))
 
     @cached_property
     def v_employee_current_snapshot(self) -> DataFrame:

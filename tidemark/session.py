@@ -37,8 +37,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     It is the session's checkpoint directory (``spark.checkpoint.dir``), which a
-    cluster points at shared storage.  Only when none is configured, as in a
-    local session, a fresh local folder is created and registered.
+    cluster points at shared storage.  Only a local session without one gets a
+    fresh local folder; on a cluster the setting is required, since executors
+    cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,8 +49,10 @@ def work_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-work-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     return sc.getCheckpointDir().rstrip("/")
 
 

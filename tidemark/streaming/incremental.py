@@ -186,16 +186,18 @@ def restate_histories(spark: SparkSession, full_raw: Mapping[str, DataFrame],
         _ids(events.join(late_people.withColumnRenamed("_id", "manager_employee_id"),
                          "manager_employee_id", "left_semi")),
     ])
-    job_events = hr.v_employee_job_events(keep_ids(events, job_affected))
+    split = whole.hot("employee_job_events_raw", "employee_id")
+    job_events = hr.v_employee_job_events(keep_ids(events, job_affected), split)
     job_history = drop_ids(stored["v_employee_job_history"], job_affected).unionByName(
         hr.v_employee_job_history(job_events, employees_history, whole.v_departments_history,
-                                  whole.v_jobs_history))
+                                  whole.v_jobs_history, split))
 
     pay_affected = _union_ids([late_people, _ids(late["compensation_events_raw"])])
+    pay_split = whole.hot("compensation_events_raw", "employee_id")
     pay_events = hr.v_compensation_events(
-        keep_ids(full_raw["compensation_events_raw"], pay_affected))
+        keep_ids(full_raw["compensation_events_raw"], pay_affected), pay_split)
     pay_history = drop_ids(stored["v_employee_comp_history"], pay_affected).unionByName(
-        hr.v_employee_comp_history(pay_events, employees_history))
+        hr.v_employee_comp_history(pay_events, employees_history, pay_split))
     return {"v_employees_history": employees_history,
             "v_employee_job_history": job_history,
             "v_employee_comp_history": pay_history}
