@@ -78,3 +78,15 @@ def test_histories_match_sql_when_every_key_counts_as_hot(spark, odd_dir, name):
         assert_matches_sql(df, duckdb_views(odd_dir), getattr(expected_sql, f"{name.upper()}_SQL"))
     finally:
         spark.conf.unset(HOT_KEY_ROWS_CONF)
+
+
+def test_sampled_hot_key_check(spark):
+    from tidemark.operators.neighbors import key_is_hot
+    rows = [("hot",)] * 40_000 + [(f"k{i}",) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "k string")
+    spark.conf.set(HOT_KEY_ROWS_CONF, "10000")
+    try:
+        assert key_is_hot(df, "k")
+        assert not key_is_hot(df.where("k != 'hot'"), "k")
+    finally:
+        spark.conf.unset(HOT_KEY_ROWS_CONF)

@@ -37,9 +37,25 @@ def largest_group(df: DataFrame, key: str) -> int:
     return int(row[0]) if row and row[0] is not None else 0
 
 
+# Sampled rows expected from a key at the bound: enough for a relative error
+# near 3 %, few enough that the sample of every key stays small.
+SAMPLE_ROWS_AT_BOUND = 1000
+
+
 def key_is_hot(df: DataFrame, key: str) -> bool:
-    """Whether some ``key`` group of ``df`` exceeds the session's rows-per-task bound."""
-    return largest_group(df, key) > hot_key_rows(df)
+    """Whether some ``key`` group of ``df`` exceeds the session's rows-per-task bound.
+
+    The key column is sampled at a rate that expects ``SAMPLE_ROWS_AT_BOUND``
+    rows from a key exactly at the bound, so only a small sample is shuffled
+    and counted; a bound under that many rows is checked exactly.  The answer
+    only chooses between two plans with equal results.
+    """
+    bound = hot_key_rows(df)
+    if bound <= SAMPLE_ROWS_AT_BOUND:
+        return largest_group(df, key) > bound
+    fraction = SAMPLE_ROWS_AT_BOUND / bound
+    sampled = df.select(key).sample(fraction=fraction, seed=17)
+    return largest_group(sampled, key) > SAMPLE_ROWS_AT_BOUND
 
 
 def _asc_rank(cols: Sequence[str]) -> Column:
