@@ -33,7 +33,8 @@ def point_in_time_join(events: DataFrame, history: DataFrame, *, event_key: str,
     adaptive execution splitting a hot key's partitions.
     """
     prefix = "_h_"
-    hist = history.select(
+    # Versions with a NULL key can never match.
+    hist = history.where(F.col(history_key).isNotNull()).select(
         F.col(history_key).alias(f"{prefix}key"),
         F.col("valid_from").alias(f"{prefix}from"),
         F.col("valid_to").alias(f"{prefix}to"),
