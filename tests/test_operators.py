@@ -307,3 +307,30 @@ def test_fiscal_calendar_columns(spark):
     ])
     january_start = fiscal_calendar(dates, fiscal_start_month=1).select("fiscal_year", "fiscal_quarter")
     assert_same_rows(january_start, [(2024, 4), (2025, 1), (2025, 2)])
+
+
+def test_as_of_sweep_equals_the_join_with_hot_keys(spark):
+    rng = random.Random(5)
+    versions, events = [], []
+    for key in ["hot", "a", "b"]:
+        start = T(2024, 1, 1)
+        for i in range(300 if key == "hot" else 5):
+            gap = dt.timedelta(days=rng.randint(0, 2))
+            length = dt.timedelta(days=rng.randint(0, 4), seconds=rng.choice([-1, 0, 86399]))
+            versions.append((key, f"{key}{i}", start + gap, start + gap + length))
+            start = start + gap + length + dt.timedelta(seconds=1)
+        versions.append((key, f"{key}-empty", start, start - dt.timedelta(seconds=1)))
+    for i in range(2000):
+        key = rng.choice(["hot", "hot", "a", "b", "zz", None])
+        day = rng.choice([None, D(2023, 12, 1), *[D(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 900))]])
+        events.append((i, key, day))
+    history = spark.createDataFrame(versions, "key string, name string, valid_from timestamp_ntz, "
+                                              "valid_to timestamp_ntz")
+    ev = spark.createDataFrame(events, "id int, key string, on_date date")
+    for clamp in (True, False):
+        spec = dict(event_key="key", history_key="key", at_date="on_date",
+                    columns={"name": "name", "upper_name": F.upper("name")}, clamp=clamp)
+        joined = point_in_time_join(ev, history, **spec)
+        swept = point_in_time_join(ev, history, split=True, **spec)
+        assert swept.columns == joined.columns
+        assert_same_rows(swept, joined.collect())

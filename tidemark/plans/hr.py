@@ -198,7 +198,7 @@ def v_compensation_events(compensation_events_raw: DataFrame,
 
 def v_employee_job_history(job_events: DataFrame, employees_history: DataFrame,
                            departments_history: DataFrame, jobs_history: DataFrame,
-                           split: bool | None = None) -> DataFrame:
+                           split: bool | None = None, history_split: bool = False) -> DataFrame:
     """Job intervals with the employee, job, department and manager as of each event date.
 
     Each lookup is a left as-of join, so the interval count equals the event
@@ -207,13 +207,15 @@ def v_employee_job_history(job_events: DataFrame, employees_history: DataFrame,
     department and job histories are dimension-sized: the planner broadcasts
     them while their size bound stays under the broadcast threshold, and
     falls back to a sort-merge join with skew splitting beyond it.  ``split``
-    as in ``effective_intervals``.
+    as in ``effective_intervals``; ``history_split`` turns the two employee
+    lookups into sweeps, for an employee history with a hot key.
     """
     intervals = effective_intervals(job_events, "employee_id", "effective_date",
                                     current_col="is_current_job", split=split)
     with_emp = point_in_time_join(
         intervals, employees_history, event_key="employee_id", history_key="employee_id",
-        at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"})
+        at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"},
+        split=history_split)
     with_job = point_in_time_join(
         with_emp, jobs_history, event_key="job_id", history_key="job_id",
         at_date="effective_date",
@@ -225,20 +227,23 @@ def v_employee_job_history(job_events: DataFrame, employees_history: DataFrame,
     with_mgr = point_in_time_join(
         with_dept, employees_history, event_key="manager_employee_id",
         history_key="employee_id", at_date="effective_date",
-        columns={"manager_name": concat_or_null("first_name", F.lit(" "), "last_name")})
+        columns={"manager_name": concat_or_null("first_name", F.lit(" "), "last_name")},
+        split=history_split)
     return with_mgr.withColumn(
         "employee_name", concat_or_null("first_name", F.lit(" "), "last_name"),
     ).select(*JOB_HISTORY_COLUMNS)
 
 
 def v_employee_comp_history(comp_events: DataFrame, employees_history: DataFrame,
-                            split: bool | None = None) -> DataFrame:
-    """Pay intervals with the employee's name as of each effective date."""
+                            split: bool | None = None, history_split: bool = False) -> DataFrame:
+    """Pay intervals with the employee's name as of each effective date (``split`` and
+    ``history_split`` as in ``v_employee_job_history``)."""
     intervals = effective_intervals(comp_events, "employee_id", "effective_date",
                                     current_col="is_current_comp", split=split)
     with_emp = point_in_time_join(
         intervals, employees_history, event_key="employee_id", history_key="employee_id",
-        at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"})
+        at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"},
+        split=history_split)
     return with_emp.withColumn(
         "employee_name", concat_or_null("first_name", F.lit(" "), "last_name"),
     ).select(*COMP_HISTORY_COLUMNS)

@@ -102,12 +102,14 @@ class Warehouse:
     def v_employee_job_history(self) -> DataFrame:
         return hr.v_employee_job_history(self.v_employee_job_events, self.v_employees_history,
                                          self.v_departments_history, self.v_jobs_history,
-                                         self.hot("employee_job_events_raw", "employee_id"))
+                                         self.hot("employee_job_events_raw", "employee_id"),
+                                         self.hot("employees_raw", "employee_id"))
 
     @cached_property
     def v_employee_comp_history(self) -> DataFrame:
         return hr.v_employee_comp_history(self.v_compensation_events, self.v_employees_history,
-                                          self.hot("compensation_events_raw", "employee_id"))
+                                          self.hot("compensation_events_raw", "employee_id"),
+                                          self.hot("employees_raw", "employee_id"))
 
     @cached_property
     def v_employee_current_snapshot(self) -> DataFrame:
