@@ -156,10 +156,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marks = ranked.filter("low < high AND (earliest < id OR differ)")
     marks = stored(marks.select("gram", "id", "place", (F.col("earliest") < F.col("id")).alias("whole")), "anchors")
     check, at = F.shiftright("place", 32).alias("check"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))
-    # The exchange of texts by key serves both this join and the last one.
+    # The exchange of texts by key serves both this join and the last one, as long as both read the same columns.
     edges = marks.filter("NOT whole").groupBy("id", check).agg(F.collect_list(F.struct("place", "gram")).alias("marks"))
     texts = rows.repartition("id", "check")
-    around = map_batches(texts.join(edges, ["id", "check"]).select("id", "text", "marks"), _surroundings,
+    around = map_batches(texts.join(edges, ["id", "check"]).select("id", "text", "marks", "doc_id"), _surroundings,
                          "gram bigint, id bigint, place bigint, bytes binary, first bigint, last bigint")
     partial = around.repartition("gram").sortWithinPartitions("gram", "id").mapInArrow(_compare_windows, "id bigint, check bigint, start bigint, end bigint")
     full = marks.filter("whole").select("id", check, (at - SPREAD).alias("start"), (at + LENGTH).alias("end"))
