@@ -12,8 +12,9 @@ points of its own units. A shingle found a thousand times therefore needs ten pr
 
 Texts that agree on a whole band of components are candidates. Every candidate link is
 verified on the texts themselves. A large group is never expanded into all its pairs:
-members are first compared with one member of their bucket. Only texts that this leaves
-in different classes are compared with each other.
+members are first compared with the most central member of their bucket, then with one
+drawn by chance. What this leaves in different classes is compared group by group, as
+matrices.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from math import exp, factorial, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -35,7 +36,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 20, 6
 SIZE = BANDS * ROWS
-LEADER_ROUNDS = 3
+GROUP, MATRIX_COLUMNS = 48, 1 << 15
 POINTS = np.cumsum([exp(-1) / factorial(k) for k in range(18)])
 STEP, DRAW = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
@@ -135,6 +136,47 @@ def _verified(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)], names=["a", "b"]).filter(alike)
 
 
+def _compare_rest(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """All links between different classes of a bucket, for buckets of three or more: ``a, b``.
+
+    The members of a bucket are packed into groups of a few dozen, and groups are compared
+    as matrices. So the rows to join are far fewer than the pairs compared.
+    """
+    order = Window.partitionBy("band").orderBy("node")
+    size = F.count("*").over(Window.partitionBy("band"))
+    numbered = members.select("band", "node", "class", F.floor((F.row_number().over(order) - 1) / GROUP).alias("group"), size.alias("size"))
+    packed = numbered.filter("size > 2").join(texts, "node").groupBy("band", "group").agg(
+        F.collect_list("node").alias("nodes"), F.collect_list("class").alias("classes"), F.collect_list("text").alias("texts"))
+    other = packed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("group", "nodes", "classes", "texts")])
+    both = packed.join(other, "band").filter("group <= other_group").drop("band", "group", "other_group")
+    return map_batches(both, _matrix_links, "a bigint, b bigint").distinct()
+
+
+def _matrix_links(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for row in range(batch.num_rows):
+        nodes, classes, texts, other_nodes, other_classes, other_texts = (c[row].values for c in batch.columns)
+        owner, shingle, _ = shingles(next(blocks(pa.chunked_array([texts, other_texts]), 1 << 62)))
+        # The second find of a shingle in a text is an element of its own, and so on. Bags become sets.
+        order = np.lexsort((shingle, owner))
+        owner, shingle = owner[order], shingle[order]
+        fresh = np.concatenate([[True], (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1])])
+        first = np.flatnonzero(fresh)
+        nth = np.arange(len(owner)) - np.repeat(first, np.diff(np.append(first, len(owner))))
+        _, element = np.unique(mix(shingle + nth.astype(np.uint64) * STEP), return_inverse=True)
+        split, total = len(nodes), len(nodes) + len(other_nodes)
+        both = np.zeros((split, total - split))
+        for start in range(0, int(element.max()) + 1, MATRIX_COLUMNS):
+            here = (element >= start) & (element < start + MATRIX_COLUMNS)
+            table = np.zeros((total, min(MATRIX_COLUMNS, int(element.max()) + 1 - start)), np.float32)
+            table[owner[here], element[here] - start] = 1
+            both += table[:split] @ table[split:].T
+        size = np.bincount(owner, minlength=total)
+        alike = both >= SIMILAR * (size[:split, None] + size[None, split:] - both) - 1e-9
+        alike &= classes.to_numpy()[:, None] != other_classes.to_numpy()
+        left, right = np.nonzero(alike)
+        yield pa.RecordBatch.from_arrays([nodes.take(pa.array(left)), other_nodes.take(pa.array(right))], names=["a", "b"])
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every document: ``doc_id, class_id, class_size, kept`` and ``text_check``.
 
@@ -153,9 +195,11 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     distinct = signed.groupBy("key_a", "key_b").agg(F.min(sample).alias("sample"), F.any_value("bands").alias("bands"))
     nodes = stored(distinct.select(F.monotonically_increasing_id().alias("node"), "key_a", "key_b", "sample.doc_id", "sample.text_check", "bands"), "nodes")
 
+    # A text is central when it shares many buckets with many others.
     members = nodes.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band")
-    members = stored(members.join(shared, "band"), "members")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = members.join(shared, "band").groupBy("node").agg(F.sum("n").alias("central"), F.collect_list("band").alias("bands"))
+    members = stored(members.select("node", "central", F.explode("bands").alias("band")), "members")
     wanted = members.select("node").distinct().join(nodes.select("node", "doc_id", "text_check"), "node")
     wanted = wanted.select("node", F.col("doc_id").alias("id"), F.col("text_check").alias("check"))
     texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_check") == F.col("check")))
@@ -168,20 +212,19 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return map_batches(with_texts.select("a", "b", "text_a", "text_b"), _verified, "a bigint, b bigint")
 
     links, classes = None, None
-    for turn in range(LEADER_ROUNDS + 1):
+    for turn in ("central", "chance", "rest"):
         placed = members.withColumn("class", F.col("node")) if classes is None else members.join(
             classes.withColumnRenamed("component", "class"), "node", "left").withColumn("class", F.coalesce("class", "node"))
         # Buckets whose members are all in one class have nothing left to compare.
+        rank = F.struct("central", "node") if turn == "central" else F.struct(F.xxhash64("node", "band"))
         split = placed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high"),
-                                           F.min_by(F.struct("node", "class"), F.xxhash64("node", F.lit(turn))).alias("leader"))
+                                           F.max_by(F.struct("node", "class"), rank).alias("leader"))
         split = split.filter("low < high").select("band", "leader")
-        if turn < LEADER_ROUNDS:
-            pairs = placed.join(split, "band").filter("class <> leader.class").select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+        if turn == "rest":
+            found = stored(_compare_rest(placed.join(split.select("band"), "band"), texts), "similar")
         else:
-            left = placed.join(split.select("band"), "band")
-            right = left.select("band", F.col("node").alias("b"), F.col("class").alias("other"))
-            pairs = left.join(right, "band").filter("class < other").select(F.col("node").alias("a"), "b")
-        found = stored(verify(pairs), "similar")
+            pairs = placed.join(split, "band").filter("class <> leader.class").select(F.col("node").alias("a"), F.col("leader.node").alias("b"))
+            found = stored(verify(pairs), "similar")
         links = found if links is None else links.unionByName(found)
         classes = stored(components(links), "classes")
 
