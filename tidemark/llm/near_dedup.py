@@ -36,7 +36,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 20, 6
 SIZE = BANDS * ROWS
-GROUP, MATRIX_COLUMNS = 48, 1 << 15
+GROUP, MATRIX_COLUMNS = 128, 1 << 15
 POINTS = np.cumsum([exp(-1) / factorial(k) for k in range(18)])
 STEP, DRAW = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
@@ -139,7 +139,7 @@ def _verified(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _compare_rest(members: DataFrame, texts: DataFrame) -> DataFrame:
     """All links between different classes of a bucket, for buckets of three or more: ``a, b``.
 
-    The members of a bucket are packed into groups of a few dozen, and groups are compared
+    The members of a bucket are packed into groups, and groups are compared
     as matrices. So the rows to join are far fewer than the pairs compared.
     """
     order = Window.partitionBy("band").orderBy("node")
