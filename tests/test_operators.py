@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
 from tidemark.functions.exprs import round_ratio, sort_asc
-from tidemark.operators.access import effective_access
+from tidemark.jobs.operations import column_tags
+from tidemark.operators.access import effective_access, inheritance_closure
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.governance import CONFIDENTIAL, SENSITIVE, mask_columns
 from tidemark.operators.history import NEXT_CHANGE, NEXT_RECORD, effective_intervals, scd2_history
@@ -173,6 +174,18 @@ def test_dense_key_numbers_rows_without_gaps_in_order(spark, partitions):
     assert sort_key == sorted(sort_key)
 
 
+@pytest.mark.parametrize("setting", ["spark.sql.adaptive.enabled", "spark.sql.exchange.reuse"])
+def test_dense_key_needs_no_shared_exchange(spark, setting):
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        keyed = dense_key(spark.range(400_000), sort_asc("id"), "sk", partitions=16)
+        assert keyed.where("sk <> id + 1").count() == 0
+        assert keyed.count() == 400_000
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_dense_key_on_empty_input(spark):
     df = spark.createDataFrame([], "g string")
     assert dense_key(df, sort_asc("g"), "sk").count() == 0
@@ -273,6 +286,28 @@ def test_broadcast_only_below_the_bound(spark):
     assert "broadcast" not in plan_big.lower()
 
 
+def test_inheritance_has_no_depth_limit(spark):
+    depth = 300
+    chain = spark.range(depth).selectExpr("concat('r', id) AS role", "concat('r', id + 1) AS inherits")
+    roles = spark.range(depth + 1).selectExpr("concat('r', id) AS role")
+    reach = inheritance_closure(chain, roles)
+    assert reach.count() == (depth + 1) * (depth + 2) // 2
+    assert reach.where(f"role = 'r0' AND inherits = 'r{depth}'").count() == 1
+
+
+def test_same_contents_sees_where_a_null_stands(spark):
+    a = spark.createDataFrame([(None, "x")], "p string, q string")
+    b = spark.createDataFrame([("x", None)], "p string, q string")
+    assert same_contents(a, a) and not same_contents(a, b)
+
+
+def test_column_tags_of_the_raw_tables(spark, small_dir):
+    rows = [tuple(r) for r in column_tags(spark, small_dir).collect()]
+    assert len(rows) == 16
+    assert [(r[2], r[0]) for r in rows] == sorted((r[2], r[0]) for r in rows)
+    assert ("PII_CLASSIFICATION", "SENSITIVE", "salary_amount", "compensation_events_raw") in rows
+
+
 def test_same_contents_counts_repeats_and_nulls(spark):
     a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "a int, b string")
     b = spark.createDataFrame([(2, "x"), (1, None), (1, None)], "a int, b string")

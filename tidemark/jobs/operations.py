@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators.access import effective_access as access_of
-from tidemark.operators.governance import COLUMN_CLASSIFICATION, RAW_TAGS, mask_columns
+from tidemark.operators.governance import COLUMN_CLASSIFICATION, RAW_TAGS, mask_columns, tag_references
 from tidemark.plans.audit import all_objects, layer_audit as audit_layers, object_row_counts
 from tidemark.plans.audit import raw_audit_approx
 from tidemark.plans.hr import DEFAULT_AS_OF
@@ -208,6 +208,14 @@ def mask_employees(spark: SparkSession, root: str, level: str = "PARTIAL") -> Da
     return mask_columns(raw, classes, level)
 
 
+def column_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Every personal-data tag on a column of the raw tables under ``root``, by column and tag."""
+    layout = flat_layout(root)
+    tables = {table: set(read_raw(spark, layout(table), table).columns) for table in RAW_TAGS}
+    return tag_references(spark, {table: {c: tag for c, tag in tags.items() if c in tables[table]}
+                                  for table, tags in RAW_TAGS.items()})
+
+
 PUBLISH_SCHEMA = "table_name string, domain string, layer string, row_count bigint"
 
 

@@ -8,32 +8,28 @@ from pyspark.sql import functions as F
 from tidemark.operators.governance import LEVEL_RANK, NONE
 from tidemark.session import work_dir
 
-MAX_INHERITANCE_DEPTH = 10_000
-
 
 def inheritance_closure(edges: DataFrame, roles: DataFrame) -> DataFrame:
     """All (role, inherits) pairs reachable over ``edges`` (role → inherited role),
     each role reaching itself.
 
-    Semi-naive iteration: each round joins only the pairs found in the previous
-    round with the edges and keeps those not seen before, until a round finds
-    none.  The number of rounds is the depth of the role graph; cycles end
-    because no pair is ever new twice.  Each round's pairs are checkpointed to
-    the shared folder, which keeps the lineage short.
+    Each round joins the pairs found so far with themselves, which doubles the
+    length of the paths covered, until a round finds no new pair.  So the number
+    of rounds grows with the logarithm of the depth, which has no limit, and
+    cycles end because no pair is ever new twice.  Each round's pairs are
+    checkpointed to the shared folder, which keeps the lineage short.
     """
     work_dir(roles.sparkSession)  # checkpoints need the shared folder
-    reach = roles.select(F.col("role"), F.col("role").alias("inherits")).distinct().checkpoint()
-    frontier = reach
-    step = edges.select(F.col("role").alias("_via"), F.col("inherits").alias("_next")).distinct()
-    for _ in range(MAX_INHERITANCE_DEPTH):
-        found = (frontier.join(step, frontier["inherits"] == step["_via"])
-                 .select("role", F.col("_next").alias("inherits")).distinct())
-        new = found.join(reach, ["role", "inherits"], "left_anti").checkpoint()
-        if new.isEmpty():
+    own = roles.select(F.col("role"), F.col("role").alias("inherits"))
+    reach = own.unionByName(edges.select("role", "inherits")).distinct().checkpoint()
+    known = reach.count()
+    while True:
+        onward = reach.select(F.col("role").alias("_via"), F.col("inherits").alias("_next"))
+        reach = (reach.join(onward, reach["inherits"] == onward["_via"])
+                 .select("role", F.col("_next").alias("inherits")).distinct().checkpoint())
+        before, known = known, reach.count()
+        if known == before:
             return reach
-        reach = reach.unionByName(new).checkpoint()
-        frontier = new
-    raise RuntimeError("role inheritance deeper than the supported limit")
 
 
 def effective_access(grants: DataFrame) -> DataFrame:

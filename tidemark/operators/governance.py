@@ -89,7 +89,7 @@ def mask_columns(df: DataFrame, classification: Mapping[str, str], level: str) -
     return df.select(*out)
 
 
-def tag_references(tags: Mapping[str, Mapping[str, tuple[str, str]]], spark) -> DataFrame:
+def tag_references(spark, tags: Mapping[str, Mapping[str, tuple[str, str]]] = RAW_TAGS) -> DataFrame:
     """One row per tag on a column: tag_name, tag_value, column_name, object_name."""
     rows = [(obj, col, cat, cls) for obj, cols in tags.items() for col, (cat, cls) in cols.items()]
     wide = spark.createDataFrame(rows, "object_name string, column_name string, "

@@ -20,25 +20,24 @@ def dense_key(df: DataFrame, order: Sequence[Column], name: str,
     breaks the tie, which also lets a hot sort value spread over several
     partitions.
 
-    Plan: the input is checkpointed once to the shared work folder, which fixes
-    its rows and partitions even if an executor is lost later.  From there a
-    range partitioning on the order (sampled bounds) and a sort within each
-    partition give every row its (partition, position); one row per partition
+    Plan: a range partitioning on the order (sampled bounds) and a sort within
+    each partition give every row its (partition, position).  The rows are then
+    checkpointed once to the shared work folder, so that the positions and the
+    counts below always describe the same partitions.  One row per partition
     with its row count (a bound set by the partition count) yields running
-    offsets that are broadcast back, and ``key = offset + position + 1``.  Both
-    branches read the same range exchange, so the data is sorted once and no
-    row ever moves to a single partition.
+    offsets that are broadcast back, and ``key = offset + position + 1``.  No row
+    ever moves to a single partition.
     """
     spark = df.sparkSession
     work_dir(spark)  # checkpoints need the shared folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    fixed = df.checkpoint(eager=True)
     tie = F.xxhash64(*[F.col(c) for c in columns])
     sort_keys = [*order, tie.asc()]
-    placed = (fixed.repartitionByRange(n, *sort_keys)
+    placed = (df.repartitionByRange(n, *sort_keys)
               .sortWithinPartitions(*sort_keys)
-              .withColumn("_pos", F.monotonically_increasing_id()))
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     part = F.shiftright(F.col("_pos"), _POSITION_BITS)
     within = F.col("_pos").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

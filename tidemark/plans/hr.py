@@ -23,7 +23,6 @@ from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.history import NEXT_RECORD, effective_intervals, scd2_history
 from tidemark.operators.keys import dense_key
 from tidemark.operators.neighbors import key_is_hot
-from tidemark.operators.sizing import broadcast_if_small
 from tidemark.operators.temporal import point_in_time_join
 
 EMPLOYEE_ATTRS = [
@@ -472,7 +471,6 @@ def headcount_by_month_end(employees_history: DataFrame, job_history: DataFrame,
         lo = hi = F.lit(None).cast("date")
     else:
         lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
-    ends = broadcast_if_small(ends, 100_000)
 
     versions = (employees_history
                 .where(F.col("is_active") & F.col("valid_from").isNotNull()

@@ -75,10 +75,11 @@ def fingerprint(df: DataFrame) -> DataFrame:
     """Row count and two independent order-free sums of 64-bit row hashes.
 
     Equal multisets of rows give equal fingerprints; different ones collide
-    with negligible probability.  One pass, no shuffle beyond a one-row
+    with negligible probability.  Spark's hashes skip NULLs, so each column also
+    adds whether it is NULL.  One pass, no shuffle beyond a one-row
     aggregate, so comparing copies of very large tables stays cheap.
     """
-    cols = [F.col(c) for c in df.columns]
+    cols = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
     return df.agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
