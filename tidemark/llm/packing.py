@@ -25,19 +25,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import map_batches, stored
-from tidemark.llm.textarrays import BYTE_VALUES, Block, RangeHash, blocks
+from tidemark.llm.textarrays import BYTE_VALUES, LOWER, Block, RangeHash, blocks
 
 CAPACITY = 4096
 GRAIN = 16
 END_ID = 2
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 700_000
+LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+MARKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?#$%&*|"])
 
 
 class WordTokens:
     """Token ids of whole texts, where each distinct word is tokenized once.
 
-    It serves tokenizers that treat white space only as a separator: there the tokens
-    of a text are those of its words, in order.
+    It serves tokenizers that ignore case, treat white space only as a separator, and
+    never join a letter with a following mark: there the tokens of a text are those of
+    its words and marks, in order.
     """
 
     def __init__(self, definition: str):
@@ -52,8 +55,9 @@ class WordTokens:
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and the number of ids of each text."""
-        starts, ends = block.words()
-        hashes = RangeHash(BYTE_VALUES[block.data]).of(starts, ends)
+        cuts = np.flatnonzero(LETTERS[block.data[:-1]] & MARKS[block.data[1:]]) + 1
+        starts, ends = block.words(cuts=cuts)
+        hashes = RangeHash(BYTE_VALUES[LOWER[block.data]]).of(starts, ends)
         distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.places) > KNOWN_WORDS:
             self.forget()
@@ -101,7 +105,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = _tokens_of(shared.value)
-        for block in blocks(batch.column(1), 4 << 20):
+        for block in blocks(batch.column(1), 2 << 20):
             words, counts = tokens.encode(block)
             totals = counts + 1
             ends = np.cumsum(totals)

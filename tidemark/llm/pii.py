@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import map_batches, stored
-from tidemark.llm.textarrays import BYTE_VALUES, Block, RangeHash, blocks, in_text
+from tidemark.llm.textarrays import BYTE_VALUES, LOWER, Block, RangeHash, blocks, in_text
 
 KINDS = ("email", "ip", "card", "phone", "term", "secret_term")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -36,8 +36,6 @@ FILTER_BITS = 1 << 20
 
 # Terms are runs of letters and digits, compared without case.
 BETWEEN_TERMS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A") : ord("Z") + 1] += 32
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

@@ -18,6 +18,8 @@ SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(MULTIPLIER), -1, 1 << 64))
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -81,12 +83,14 @@ class Block:
         """The text that each byte position lies in."""
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
-    def words(self, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and ends of all runs of bytes that are not ``between`` words. Runs never cross texts."""
+    def words(self, between: np.ndarray = SPACE, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of all runs of bytes that are not ``between`` words. Runs cross neither texts nor ``cuts``."""
         solid = np.zeros(len(self.data) + 2, bool)
         np.logical_not(between[self.data], out=solid[1:-1])
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
+        if cuts is not None:
+            edge[cuts] = True
         starts = np.flatnonzero(solid[1:] & (edge | ~solid[:-1]))
         ends = np.flatnonzero(solid[:-1] & (edge | ~solid[1:]))
         return starts, ends
