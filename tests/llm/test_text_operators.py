@@ -168,12 +168,15 @@ def test_languages_and_quality_are_learned(spark, small_dir):
 def test_personal_data(spark, none):
     # Made up for the test: addresses of example domains and a number that only passes the checksum.
     rows = [(i, f"w{i} Falcon mail {'bob@example.com' if i < 6 else 'x'} t{i}", "a") for i in range(7)]
-    rows += [(20, "é 10.0.0.255 300.1.1.1 4111 1111 1111 1111 +1 (212) 555-0100", "b"), (21, None, "c"), (None, "", "d")]
+    rows += [(20, "é 10.0.0.255 300.1.1.1 or 4111 1111 1111 1111 +1 (212) 555-0100", "b"), (21, None, "c"),
+             (22, "1 4111 1111 1111 1111", "b"), (None, "", "d")]
     rows += [(30 + i, f"a mail {i}", "e") for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, spans string")
     clean = {r.doc_id: r.text for r in pii.sanitize(docs).collect()}
     assert clean[0] == "w0 [term] mail [email] t0" and clean[6] == "w6 [term] mail x t6"
-    assert clean[20] == "é [ip] 300.1.1.1 [card] [phone]" and clean[21] is None and clean[35] == "a mail 5"
+    assert clean[20] == "é [ip] 300.1.1.1 or [card] [phone]" and clean[21] is None and clean[35] == "a mail 5"
+    # A digit before the number belongs to the same match, whose checksum then fails. It is not tried again without it.
+    assert clean[22] == "1 4111 1111 1111 1111"
     assert pii.sanitize(none).count() == 0
 
 
