@@ -58,7 +58,7 @@ def anchors(block: Block) -> np.ndarray:
 
 def _key(doc: Column, text: Column) -> list[Column]:
     """What tells texts apart: the id as a number, nulls last, and 31 bits of the text for ids that repeat."""
-    return [F.coalesce(doc.cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.pmod(F.xxhash64(text), F.lit(1 << 31)).alias("check")]
+    return [F.coalesce(doc.cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.xxhash64(text).bitwiseAND(F.lit((1 << 31) - 1)).alias("check")]
 
 
 def _list_anchors(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -156,7 +156,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     marks = ranked.filter("low < high AND (earliest < id OR differ)")
     marks = stored(marks.select("gram", "id", "place", (F.col("earliest") < F.col("id")).alias("whole")), "anchors")
     check, at = F.shiftright("place", 32).alias("check"), F.col("place").bitwiseAND(F.lit(0xFFFFFFFF))
-    # The exchange of texts by key serves both this join and the last one, as long as both read the same columns.
+    # The exchange of texts by key serves both this join and the last one, as long as both
+    # read the same columns and neither key can be null, which would add a filter to one of them.
     edges = marks.filter("NOT whole").groupBy("id", check).agg(F.collect_list(F.struct("place", "gram")).alias("marks"))
     texts = rows.repartition("id", "check")
     around = map_batches(texts.join(edges, ["id", "check"]).select("id", "text", "marks", "doc_id"), _surroundings,
