@@ -17,6 +17,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -50,7 +51,7 @@ class WordTokens:
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
+        self.known, self.entries = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # hashes of words in order, and where their ids are listed
         self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -59,20 +60,21 @@ class WordTokens:
         starts, ends = block.words(cuts=cuts)
         hashes = RangeHash(BYTE_VALUES[LOWER[block.data]]).of(starts, ends)
         distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.places) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self.forget()
-        keys = distinct.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.places]
-        if new:
+        at = np.searchsorted(self.known, distinct)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
+        if len(new):
             raw = block.data.tobytes()
-            words = [raw[starts[i] : ends[i]].decode() for i in first[new]]
+            words = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            sizes = np.array([len(ids) for ids in encoded], np.int64)
-            self.places.update(zip([keys[i] for i in new], range(len(self.starts), len(self.starts) + len(new))))
+            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+            self.known = np.insert(self.known, at[new], distinct[new])
+            self.entries = np.insert(self.entries, at[new], len(self.starts) + np.arange(len(new)))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, np.array([i for ids in encoded for i in ids], np.uint32)])
-        entry = np.array([self.places[key] for key in keys], np.int64)[place]
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
+        entry = self.entries[np.searchsorted(self.known, distinct)][place]
         sizes = self.sizes[entry]
         before = np.cumsum(sizes) - sizes
         ids = self.ids[np.repeat(self.starts[entry] - before, sizes) + np.arange(sizes.sum())]
