@@ -197,3 +197,14 @@ def test_mixing_lifts_small_domains(spark, none):
     assert counts["en"] >= 91 and 20 <= counts["de"] <= 40
     assert source_mixing.document_rates(docs).count() == 102
     assert source_mixing.mix(none).count() == 0 and source_mixing.document_rates(none).count() == 0
+
+
+def test_a_text_on_its_own_has_the_same_features_as_among_others():
+    import pyarrow as pa
+
+    from tidemark.llm.textarrays import blocks
+
+    texts = pa.array([words(3, 40), "", "Short text, twice.\nShort text, twice."])
+    together = quality_ranking.features(next(blocks(texts)))
+    alone = [quality_ranking.features(next(blocks(texts.slice(i, 1)))) for i in range(len(texts))]
+    assert np.array_equal(np.concatenate(alone), together)
