@@ -48,13 +48,16 @@ def _now() -> dt.datetime:
 # ------------------------------------------------------------------ ingest
 
 def raw_ingest(spark: SparkSession, root: str, domain: str, warehouse_root: str | None = None,
-               load_ts: dt.datetime | None = None) -> DataFrame:
-    """Land a domain's raw files from ``root`` into the raw tables of ``warehouse_root``."""
+               load_ts: dt.datetime | None = None, only_new: bool = False) -> DataFrame:
+    """Land a domain's raw files from ``root`` into the raw tables of ``warehouse_root``.
+
+    With ``only_new``, files that were landed there before are skipped.
+    """
     warehouse_root = warehouse_root or scratch_path(spark, "warehouse")
     landing = {t: flat_layout(root)(t) for t in DOMAIN_TABLES[domain]}
     targets = {t: raw_table_base(warehouse_root, t) for t in DOMAIN_TABLES[domain]}
     quarantine = layer_path(warehouse_root, domain, "RAW", "_quarantine")
-    return ingest_tables(spark, landing, targets, quarantine, load_ts or _now())
+    return ingest_tables(spark, landing, targets, quarantine, load_ts or _now(), only_new)
 
 
 def hr_raw_ingest(spark: SparkSession, root: str, warehouse_root: str | None = None,
@@ -258,7 +261,8 @@ def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: s
     Creates the five layer folders (each holds a catalog of its objects), lands
     the raw files, stores the marts as one version, registers every view under
     its declared name (staging and integration views over the stored raw
-    tables, reports over the stored marts) and counts every object.
+    tables, reports over the stored marts) and counts every object. Files that
+    an earlier deployment landed are not landed again.
     """
     objects = OBJECTS[domain]
     catalog = spark.createDataFrame(
@@ -268,7 +272,7 @@ def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: s
         catalog.where(F.col("layer") == layer).coalesce(1).write.mode("overwrite").parquet(
             layer_path(warehouse_root, domain, layer, "_objects"))
 
-    raw_ingest(spark, root, domain, warehouse_root, load_ts)
+    raw_ingest(spark, root, domain, warehouse_root, load_ts, only_new=True)
     wh = Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root),
                    as_of=as_of)
     marts_base = layer_path(warehouse_root, domain, "DM", "")

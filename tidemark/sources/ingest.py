@@ -7,7 +7,8 @@ cannot take its declared type or breaks a declared length limit; rejected rows
 go, with all their columns as landed, to a quarantine folder per table.
 Accepted rows get a ``raw_sk`` when it is NULL (a new value above the table's
 maximum) and the load time when ``load_ts`` is NULL, and are appended to the
-table's current committed version (see ``tidemark.sources.store``).
+table's current committed version (see ``tidemark.sources.store``).  Each table
+keeps a list of the files it has landed, so a caller can land only new ones.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.exprs import sort_asc
 from tidemark.operators.keys import dense_key
@@ -72,14 +74,36 @@ def stamp_load(rows: DataFrame, table: str, start_after: int, load_ts: dt.dateti
     return stamped.where(F.col("raw_sk").isNotNull()).unionByName(filled)
 
 
+def _file_key() -> Column:
+    return F.struct(F.col("_metadata.file_path").alias("path"),
+                    F.col("_metadata.file_modification_time").alias("modified")).alias("_file")
+
+
+def _landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files a table has landed, by path and time of change; none before its first landing."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], "_file struct<path:string,modified:timestamp>")
+
+
 def ingest_table(spark: SparkSession, table: str, landing_path: str, target_base: str,
-                 quarantine_path: str, load_ts: dt.datetime) -> tuple[int, int, int]:
+                 quarantine_path: str, load_ts: dt.datetime,
+                 only_new: bool = False) -> tuple[int, int, int]:
     """Land one file into one raw table; returns (read, appended, rejected).
 
     Rows are appended to the table's current committed version; a table with
     no version yet gets its first one, committed after the rows are written.
+    With ``only_new``, files that the table has already landed are skipped.
     """
-    conformed = conform(spark.read.parquet(landing_path), table)
+    landed = spark.read.parquet(landing_path)
+    ledger = f"{target_base.rstrip('/')}/_landed"
+    files = landed.select(_file_key()).distinct()
+    if only_new:
+        known = _landed_files(spark, ledger)
+        files = files.join(known, "_file", "left_anti")
+        landed = landed.select("*", _file_key()).join(known, "_file", "left_anti").drop("_file")
+    conformed = conform(landed, table)
     tally = conformed.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("_rejected").cast("long")).alias("bad"),
@@ -90,6 +114,8 @@ def ingest_table(spark: SparkSession, table: str, landing_path: str, target_base
          .write.mode("append").parquet(quarantine_path))
     accepted = conformed.where(~F.col("_rejected")).drop("_rejected", "_landed")
     version = current_version(spark, target_base)
+    if version is not None and not read:
+        return 0, 0, 0
     previous = 0 if version is None else _max_raw_sk(
         spark, version_path(target_base, version, table))
     start_after = max(previous, int(tally["top"] or 0))
@@ -98,15 +124,17 @@ def ingest_table(spark: SparkSession, table: str, landing_path: str, target_base
         publish_version(spark, target_base, {table: rows})
     else:
         rows.write.mode("append").parquet(version_path(target_base, version, table))
+    files.write.mode("append").parquet(ledger)
     return read, read - rejected, rejected
 
 
 def ingest_tables(spark: SparkSession, landing: Mapping[str, str], targets: Mapping[str, str],
-                  quarantine_root: str, load_ts: dt.datetime) -> DataFrame:
+                  quarantine_root: str, load_ts: dt.datetime, only_new: bool = False) -> DataFrame:
     """Land several tables; one report row per table."""
     report = []
     for table, path in landing.items():
         read, appended, rejected = ingest_table(
-            spark, table, path, targets[table], f"{quarantine_root.rstrip('/')}/{table}", load_ts)
+            spark, table, path, targets[table], f"{quarantine_root.rstrip('/')}/{table}", load_ts,
+            only_new)
         report.append((table, read, appended, rejected))
     return spark.createDataFrame(report, REPORT_SCHEMA)
