@@ -123,6 +123,23 @@ def test_packed_sequences_hold_every_token(docs, none, texts):
     assert packing.pack_documents(none, packing.word_tokenizer()).count() == 0
 
 
+def test_tokens_of_words_are_those_of_whole_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from tidemark.llm.textarrays import blocks
+
+    # Made up for the test: control tokens written out, capitals that change length, marks, joined accents and odd spaces.
+    texts = ["One <|endoftext|> two<|endoftext|>", "<|endof", "text|> <|ENDOFTEXT|>", "", "<|startoftext|>", "İstanbul ΣΑΣ straße e\u0301t\u00a0é it's",
+             "don't... stop!! 12ab <b>x|y</b>", "日本語 текст ǅ", " \n", words(8, 300), words(8, 300).upper()]
+    tokenizer = Tokenizer.from_file(packing.word_tokenizer())
+    expected = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    tokens = packing.WordTokens(tokenizer.to_str())
+    for _ in range(2):  # the second time, all words are known
+        ids, counts = tokens.encode(next(blocks(pa.array(texts))))
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_cutting_plan_meets_demand_with_little_waste():
     # Cut full sequences at random, so that the fewest sequences possible are known.
     draw, demand, fewest = random.Random(2), Counter(), 5000

@@ -14,6 +14,7 @@ are ranked within their class, and ranks map to places in the patterns by arithm
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +22,7 @@ from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +35,8 @@ GRAIN = 16
 END_ID = 2
 KNOWN_WORDS = 700_000
 LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+CASELESS_VALUES = BYTE_VALUES[LOWER]
+WORDS_IN_LINE = 64
 MARKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?#$%&*|"])
 
 
@@ -41,13 +45,20 @@ class WordTokens:
 
     It serves tokenizers that ignore case, treat white space only as a separator, and
     never join a letter with a following mark: there the tokens of a text are those of
-    its words and marks, in order.
+    its words and marks, in order. Control tokens written out in a text count as
+    themselves, as they do for the tokenizer.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.control = {token.content.encode(): number for number, token in self.tokenizer.get_added_tokens_decoder().items()}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -56,30 +67,82 @@ class WordTokens:
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and the number of ids of each text."""
+        raw = block.data.tobytes()
+        if not any(token in raw for token in self.control):
+            return self._encode_words(block, raw)
+        # Cut the texts around control tokens, and put the ids of those in afterwards.
+        found = [(m.start(), m.end(), self.control[m[0]]) for m in re.finditer(b"|".join(map(re.escape, self.control)), raw)]
+        start, end, number = np.array(found, np.int64).T
+        inside = block.owner(start) == block.owner(end - 1)
+        start, end, number = start[inside], end[inside], number[inside]
+        edges = np.unique(np.concatenate([block.offsets, start, end]))
+        ids, counts = self._encode_words(Block(0, len(edges) - 1, block.data, edges), raw)
+        control = np.searchsorted(edges, start)
+        plain = np.ones(len(counts), bool)
+        plain[control] = False
+        sizes = np.where(plain, counts, 1)
+        merged = np.zeros(sizes.sum(), np.uint32)
+        merged[np.repeat(plain, sizes)] = ids[np.repeat(plain, counts)]
+        merged[(np.cumsum(sizes) - sizes)[control]] = number
+        return merged, np.bincount(block.owner(edges[:-1]), weights=sizes, minlength=block.texts).astype(np.int64)
+
+    def _encode_words(self, block: Block, raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         cuts = np.flatnonzero(LETTERS[block.data[:-1]] & MARKS[block.data[1:]]) + 1
         starts, ends = block.words(cuts=cuts)
-        hashes = RangeHash(BYTE_VALUES[LOWER[block.data]]).of(starts, ends)
-        distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        place, distinct = pd.factorize(RangeHash(CASELESS_VALUES[block.data]).of(starts, ends))
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        at = np.searchsorted(self.known, distinct)
-        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != distinct) if len(self.known) else np.arange(len(distinct))
+        new = np.flatnonzero(self._entries_of(distinct) < 0)
         if len(new):
-            raw = block.data.tobytes()
-            words = [raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.known = np.insert(self.known, at[new], distinct[new])
-            self.entries = np.insert(self.entries, at[new], len(self.starts) + np.arange(len(new)))
+            first = np.zeros(len(distinct), np.int64)
+            first[place[::-1]] = np.arange(len(place))[::-1]
+            new = new[np.argsort(distinct[new])]
+            sizes, ids = self._tokenize([raw[a:b].decode() for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
+            at = np.searchsorted(self.known, distinct[new])
+            self.known = np.insert(self.known, at, distinct[new])
+            self.entries = np.insert(self.entries, at, len(self.starts) + np.arange(len(new)))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum()))])
-        entry = self.entries[np.searchsorted(self.known, distinct)][place]
+            self.ids = np.concatenate([self.ids, ids])
+        entry = self._entries_of(distinct)[place]
         sizes = self.sizes[entry]
         before = np.cumsum(sizes) - sizes
         ids = self.ids[np.repeat(self.starts[entry] - before, sizes) + np.arange(sizes.sum())]
         return ids, np.bincount(block.owner(starts), weights=sizes, minlength=block.texts).astype(np.int64)
 
+    def _entries_of(self, hashes: np.ndarray) -> np.ndarray:
+        """Where the ids of each word are listed, or -1 for a word not met before."""
+        if not len(self.known):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.where(self.known[at] == hashes, self.entries[at], -1)
+
+    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of ids of each word, and all ids.
+
+        Words of letters only are tokenized many at a time, since a call costs more than
+        a word. The tokens that end a word tell them apart. A line where their number is
+        not that of its words is done again word by word.
+        """
+        letters = [i for i, word in enumerate(words) if word.isalpha()]
+        lines = [letters[i : i + WORDS_IN_LINE] for i in range(0, len(letters), WORDS_IN_LINE)]
+        single = [i for i, word in enumerate(words) if not word.isalpha()]
+        found: list[list[int]] = [[]] * len(words)
+        for line, encoded in zip(lines, self._encode_all([" ".join([words[i] for i in line]) for line in lines])):
+            ends = np.flatnonzero(self.ends_word[encoded]) + 1
+            if len(ends) == len(line) and ends[-1] == len(encoded):
+                for i, start, end in zip(line, [0, *ends.tolist()], ends.tolist()):
+                    found[i] = encoded[start:end]
+            else:
+                single += line
+        for i, encoded in zip(single, self._encode_all([words[i] for i in single])):
+            found[i] = encoded
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return sizes, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+
+    def _encode_all(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
 
 _TOKENS: dict[str, WordTokens] = {}
 
