@@ -1,4 +1,4 @@
-"""The range-partitioned neighbour plan equals the per-key window, hot keys included."""
+"""Neighbours found day by day equal those of one window per key, hot keys included."""
 
 from __future__ import annotations
 
@@ -6,87 +6,41 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-from tests.conftest import duckdb_views
-from tests.frames import assert_matches_sql, assert_same_rows
-from tidemark.jobs import expected_sql, models
-from tidemark.operators.history import NEXT_CHANGE, NEXT_RECORD, scd2_history
-from tidemark.operators.neighbors import HOT_KEY_ROWS_CONF, largest_group, ordered_neighbors
+from tests.frames import assert_same_rows
+from tidemark.operators.neighbors import ordered_neighbors
 
+START = dt.datetime(2024, 1, 1)
 
-def _rows(seed: int) -> list[tuple]:
+
+def _rows(seed: int, hours: int) -> list[tuple]:
     rng = random.Random(seed)
     rows = []
     for i in range(3000):
         # One key holds about a third of the rows, NULL another sizeable share.
         key = rng.choice(["hot", "hot", "hot", None, "a", "b", "c", "d", "e", "f"])
-        ts = rng.choice([None, *range(40)])
-        rows.append((key, ts, rng.randint(0, 3), f"v{i % 7}"))
-    rows += [("hot", 5, 1, "v1")] * 20  # exact repeats
-    return rows
-
-
-@pytest.mark.parametrize("partitions", [1, 3, 8])
-def test_split_plan_equals_window(spark, partitions):
-    df = spark.createDataFrame(_rows(partitions), "k string, ts int, seq int, v string")
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        spec = dict(lag={"prev_v": "v", "prev_ts": "ts"}, lead={"next_v": "v"}, has_next="more")
-        window = ordered_neighbors(df, "k", ["ts", "seq"], split=False, **spec)
-        split = ordered_neighbors(df, "k", ["ts", "seq"], split=True, **spec)
-        assert split.columns == window.columns
-        assert_same_rows(split, window.collect())
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
-
-
-def test_largest_group_counts_null_as_a_key(spark):
-    df = spark.createDataFrame([(None,), (None,), ("a",)], "k string")
-    assert largest_group(df, "k") == 2
-
-
-@pytest.mark.parametrize("close_on", [NEXT_RECORD, NEXT_CHANGE])
-def test_split_history_equals_window_history(spark, close_on):
-    rng = random.Random(11)
-    start = dt.datetime(2024, 1, 1)
-    rows = []
-    for i in range(2000):
-        key = rng.choice(["hot", "hot", None, "x", "y"])
-        ts = start + dt.timedelta(days=rng.randint(0, 60))
-        rows.append((key, ts, rng.choice("ABC"), ts + dt.timedelta(days=rng.randint(0, 3)),
-                     f"r{rng.randint(0, 500)}", i))
-    changes = spark.createDataFrame(
-        rows, "key string, change_ts timestamp_ntz, attr_hash string, load_ts timestamp_ntz, "
-              "raw_row_id string, raw_sk bigint")
-    window = scd2_history(changes, "key", close_on=close_on, split=False)
-    split = scd2_history(changes, "key", close_on=close_on, split=True)
-    assert_same_rows(split, window.collect())
-
-
-HISTORY_JOBS = ["v_employees_history", "employees_history_next_change", "v_employee_job_history",
-                "v_employee_comp_history", "v_employee_current_snapshot"]
-
-
-@pytest.mark.parametrize("name", HISTORY_JOBS)
-def test_histories_match_sql_when_every_key_counts_as_hot(spark, odd_dir, name):
-    spark.conf.set(HOT_KEY_ROWS_CONF, "0")
-    try:
-        df = getattr(models, name)(spark, odd_dir)
-        # The range-placed rows are read back from their checkpoint.
-        assert "ExistingRDD" in df._jdf.queryExecution().executedPlan().toString()
-        assert_matches_sql(df, duckdb_views(odd_dir), getattr(expected_sql, f"{name.upper()}_SQL"))
-    finally:
-        spark.conf.unset(HOT_KEY_ROWS_CONF)
-
-
-def test_sampled_hot_key_check(spark):
-    from tidemark.operators.neighbors import key_is_hot
-    rows = [("hot",)] * 40_000 + [(f"k{i}",) for i in range(20_000)]
-    df = spark.createDataFrame(rows, "k string")
-    spark.conf.set(HOT_KEY_ROWS_CONF, "10000")
-    try:
-        assert key_is_hot(df, "k")
-        assert not key_is_hot(df.where("k != 'hot'"), "k")
-    finally:
-        spark.conf.unset(HOT_KEY_ROWS_CONF)
+        ts = rng.choice([None, *[START + dt.timedelta(hours=hours * h) for h in range(60)]])
+        rows.append((key, ts, rng.randint(0, 3), rng.choice([None, "v1", "v2", "v3"])))
+    return rows + [("hot", START, 1, "v1")] * 20  # exact repeats
+
+
+@pytest.mark.parametrize("hours", [1, 7, 30])
+def test_neighbors_equal_one_window_per_key(spark, hours):
+    df = spark.createDataFrame(_rows(hours, hours), "k string, ts timestamp_ntz, seq int, v string")
+    window = Window.partitionBy("k").orderBy(F.asc_nulls_last("ts"), F.asc_nulls_last("seq"),
+                                             F.xxhash64("k", "ts", "seq", "v"))
+    expected = df.select("*", F.lag("v").over(window), F.lag("ts").over(window), F.lead("v").over(window),
+                         F.lead(F.lit(True)).over(window).isNotNull())
+    got = ordered_neighbors(df, "k", ["ts", "seq"], lag={"prev_v": "v", "prev_ts": "ts"},
+                            lead={"next_v": "v"}, has_next="more")
+    assert got.columns == ["k", "ts", "seq", "v", "prev_v", "prev_ts", "next_v", "more"]
+    assert_same_rows(got, expected.collect())
+
+
+def test_a_filter_on_the_key_passes_below_the_windows(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/employees_raw.parquet")
+    got = ordered_neighbors(raw, "employee_id", ["src_updated_at"], lead={"next_ts": "src_updated_at"})
+    plan = got.where("employee_id = 'E000000001'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EqualTo(employee_id,E000000001)") == plan.count("PushedFilters")

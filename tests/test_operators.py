@@ -18,7 +18,6 @@ from tidemark.operators.governance import CONFIDENTIAL, SENSITIVE, mask_columns
 from tidemark.operators.history import NEXT_CHANGE, NEXT_RECORD, effective_intervals, scd2_history
 from tidemark.operators.keys import dense_key
 from tidemark.operators.rates import with_inverse_rates
-from tidemark.operators.sizing import broadcast_if_small
 from tidemark.operators.temporal import point_in_time_join
 from tidemark.sources.store import same_contents
 
@@ -122,8 +121,7 @@ def test_effective_intervals_close_the_day_before_the_next_event(spark):
 
 # ------------------------------------------------------------------ point_in_time_join
 
-@pytest.mark.parametrize("broadcast_rows", [None, 1, 1000])
-def test_point_in_time_join_finds_the_version_in_force(spark, broadcast_rows):
+def test_point_in_time_join_finds_the_version_in_force(spark):
     history = spark.createDataFrame([
         ("e", "old", T(2024, 1, 10), T(2024, 2, 29, 23, 59, 59)),
         ("e", "new", T(2024, 3, 1), T(2024, 5, 31, 23, 59, 59)),
@@ -142,8 +140,7 @@ def test_point_in_time_join_finds_the_version_in_force(spark, broadcast_rows):
         (8, "e", None),            # repeated events stay repeated
     ], "id int, key string, on_date date")
     got = point_in_time_join(events, history, event_key="key", history_key="key",
-                             at_date="on_date", columns={"name": "name"},
-                             broadcast_rows=broadcast_rows)
+                             at_date="on_date", columns={"name": "name"})
     assert_same_rows(got.select("id", "name"), [
         (1, "old"), (2, "old"), (3, "new"), (4, None), (5, "late"), (6, None), (7, None),
         (8, None), (8, None)])
@@ -272,19 +269,7 @@ def test_effective_access_follows_inheritance_and_cycles(spark):
     ])
 
 
-# ------------------------------------------------------------------ sizing and copies
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    left = spark.range(5000).withColumnRenamed("id", "k")
-    plan_small = left.join(broadcast_if_small(small, 100), left.k == small.id)._jdf \
-        .queryExecution().analyzed().toString()
-    plan_big = left.join(broadcast_if_small(big, 100), left.k == big.id)._jdf \
-        .queryExecution().analyzed().toString()
-    assert "broadcast" in plan_small.lower()
-    assert "broadcast" not in plan_big.lower()
-
+# ------------------------------------------------------------------ access, copies and tags
 
 def test_inheritance_has_no_depth_limit(spark):
     depth = 300
@@ -344,7 +329,7 @@ def test_fiscal_calendar_columns(spark):
     assert_same_rows(january_start, [(2024, 4), (2025, 1), (2025, 2)])
 
 
-def test_as_of_sweep_equals_the_join_with_hot_keys(spark):
+def test_point_in_time_join_equals_brute_force_with_hot_keys(spark):
     rng = random.Random(5)
     versions, events = [], []
     for key in ["hot", "a", "b"]:
@@ -365,7 +350,12 @@ def test_as_of_sweep_equals_the_join_with_hot_keys(spark):
     for clamp in (True, False):
         spec = dict(event_key="key", history_key="key", at_date="on_date",
                     columns={"name": "name", "upper_name": F.upper("name")}, clamp=clamp)
-        joined = point_in_time_join(ev, history, **spec)
-        swept = point_in_time_join(ev, history, split=True, **spec)
-        assert swept.columns == joined.columns
-        assert_same_rows(swept, joined.collect())
+        expected = []
+        for i, key, day in events:
+            own = [v for v in versions if v[0] == key and day]
+            at = own and dt.datetime.combine(day, dt.time())
+            if own and clamp:
+                at = max(at, min(v[2] for v in own))
+            name = next((v[1] for v in own if v[2] <= at <= v[3]), None)
+            expected.append((i, key, day, name, name and name.upper()))
+        assert_same_rows(point_in_time_join(ev, history, **spec), expected)

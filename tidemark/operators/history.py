@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import end_of_time_date, end_of_time_ts, minus_one_second
 from tidemark.operators.dedup import latest_per_key
-from tidemark.operators.neighbors import key_is_hot, ordered_neighbors
+from tidemark.operators.neighbors import ordered_neighbors
 
 NEXT_RECORD = "next_record"
 NEXT_CHANGE = "next_change"
@@ -18,7 +18,7 @@ NEXT_CHANGE = "next_change"
 def scd2_history(changes: DataFrame, key: str, *, ts: str = "change_ts",
                  hash_col: str = "attr_hash",
                  replay_order: Sequence[str] = ("load_ts", "raw_row_id", "raw_sk"),
-                 close_on: str = NEXT_RECORD, split: bool | None = None) -> DataFrame:
+                 close_on: str = NEXT_RECORD) -> DataFrame:
     """Versions of each ``key`` from its change records.
 
     1. Replays: of rows equal in (key, ts, hash) keep the latest by
@@ -33,32 +33,25 @@ def scd2_history(changes: DataFrame, key: str, *, ts: str = "change_ts",
     A, A leave no current row).  ``close_on="next_change"`` drops unchanged rows
     first, leaving contiguous versions and always one current row per key.
 
-    Plan: while every key is small, one hash shuffle on ``key``; the replay
-    window and the ordered window reuse that partitioning.  When a key holds
-    more rows than one task should (``split``, decided by default from the
-    change records' key counts), replays are removed on (key, ts, hash) and the
-    ordered neighbours come from ``ordered_neighbors``' range-partitioned plan,
-    so the hot key is spread over many tasks.
+    Plan: replays are removed on (key, ts, hash), and ``ordered_neighbors`` spreads the
+    rows of a hot key over its days, so no task needs all rows of one key.
     """
     if close_on not in (NEXT_RECORD, NEXT_CHANGE):
         raise ValueError(f"close_on must be {NEXT_RECORD!r} or {NEXT_CHANGE!r}")
-    if split is None:
-        split = key_is_hot(changes, key)
-    by_key = changes if split else changes.repartition(key)
-    deduped = latest_per_key(by_key, [key, ts, hash_col], list(replay_order))
+    deduped = latest_per_key(changes, [key, ts, hash_col], list(replay_order))
     order = [ts, *replay_order]
 
     def unchanged_dropped(df: DataFrame) -> DataFrame:
         return df.where(F.col("_prev_hash").isNull() | (F.col("_prev_hash") != F.col(hash_col)))
 
     if close_on == NEXT_CHANGE:
-        marked = ordered_neighbors(deduped, key, order, lag={"_prev_hash": hash_col}, split=split)
+        marked = ordered_neighbors(deduped, key, order, lag={"_prev_hash": hash_col})
         deduped = unchanged_dropped(marked).drop("_prev_hash")
         neighbours = ordered_neighbors(deduped, key, order, lead={"_next_ts": ts},
-                                       has_next="_has_next", split=split)
+                                       has_next="_has_next")
     else:
         neighbours = ordered_neighbors(deduped, key, order, lag={"_prev_hash": hash_col},
-                                       lead={"_next_ts": ts}, has_next="_has_next", split=split)
+                                       lead={"_next_ts": ts}, has_next="_has_next")
     versions = neighbours.withColumns({
         "valid_from": F.col(ts),
         "valid_to": F.coalesce(minus_one_second(F.col("_next_ts")), end_of_time_ts()),
@@ -75,17 +68,17 @@ def current_rows(history: DataFrame, flag: str = "is_current") -> DataFrame:
 
 
 def effective_intervals(events: DataFrame, key: str, date: str, *,
-                        current_col: str = "is_current", split: bool | None = None) -> DataFrame:
+                        current_col: str = "is_current") -> DataFrame:
     """Closed date intervals from effective-dated events (one per key and date).
 
     ``valid_from`` = the event date; ``valid_to`` = the next event date minus one
     day, else 9999-12-31.  An event is current when the next date is NULL or
     there is none, so the event before a NULL-dated one is current too.
-    ``split`` as in ``ordered_neighbors``.
+    A key has at most one event per date, so the window over it stays small.
     """
-    with_next = ordered_neighbors(events, key, [date], lead={"_next_date": date}, split=split)
+    window = Window.partitionBy(key).orderBy(F.col(date).asc_nulls_last())
     next_date = F.col("_next_date")
-    return with_next.withColumns({
+    return events.withColumn("_next_date", F.lead(date).over(window)).withColumns({
         "valid_from": F.col(date),
         "valid_to": F.coalesce(F.date_sub(next_date, 1), end_of_time_date()),
         current_col: next_date.isNull(),

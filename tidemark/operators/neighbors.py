@@ -1,15 +1,11 @@
 """Previous and next row of the same key, even when one key holds a large share of the rows.
 
-A window partitioned by key sends each key's rows to one task, so a key that
-holds a third of the table would run in a single task.  ``ordered_neighbors``
-keeps the window's result but spreads the work: rows are range-partitioned on
-(key, order), so a hot key's rows are cut into consecutive slices over many
-partitions; neighbours are found within each (partition, key) slice in
-parallel, and the first and last row of every partition (two rows per
-partition, a bound set by the partition count) supply the neighbours across
-slice boundaries.  The placed rows are checkpointed to the shared folder
-once, so every branch reads the same placement.  The simple window is used while every key is small, which
-one partial aggregate of the key column decides.
+A window partitioned by key sends each key's rows to one task, so a key that holds a
+third of the table would run in a single task.  ``ordered_neighbors`` keeps the window's
+result but spreads the work: a first window finds the neighbours within each key and day.
+Only the first and last row of a day have a neighbour outside it, and a second window over
+just those rows finds it.  So one task holds at most one day of a key, or two rows for each
+of its days.
 """
 
 from __future__ import annotations
@@ -19,135 +15,38 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import work_dir
-
-# A key with more rows than this is split over several tasks.
-DEFAULT_HOT_KEY_ROWS = 5_000_000
-HOT_KEY_ROWS_CONF = "tidemark.hotKeyRows"
-
-
-def hot_key_rows(df: DataFrame) -> int:
-    """The session's bound on rows per key for one task (``tidemark.hotKeyRows``)."""
-    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def largest_group(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent key (NULL counts as a key); partial aggregation first."""
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0]) if row and row[0] is not None else 0
-
-
-# Sampled rows expected from a key at the bound: enough for a relative error
-# near 3 %, few enough that the sample of every key stays small.
-SAMPLE_ROWS_AT_BOUND = 1000
-
-
-def key_is_hot(df: DataFrame, key: str) -> bool:
-    """Whether some ``key`` group of ``df`` exceeds the session's rows-per-task bound.
-
-    The key column is sampled at a rate that expects ``SAMPLE_ROWS_AT_BOUND``
-    rows from a key exactly at the bound, so only a small sample is shuffled
-    and counted; a bound under that many rows is checked exactly.  The answer
-    only chooses between two plans with equal results.
-    """
-    bound = hot_key_rows(df)
-    if bound <= SAMPLE_ROWS_AT_BOUND:
-        return largest_group(df, key) > bound
-    fraction = SAMPLE_ROWS_AT_BOUND / bound
-    sampled = df.select(key).sample(fraction=fraction, seed=17)
-    return largest_group(sampled, key) > SAMPLE_ROWS_AT_BOUND
-
-
-def _asc_rank(cols: Sequence[str]) -> Column:
-    """A struct that compares like the columns sorted ascending with NULL last."""
-    return F.struct(*[x for c in cols for x in (F.col(c).isNull(), F.col(c))])
-
 
 def ordered_neighbors(df: DataFrame, key: str, order: Sequence[str], *,
                       lag: Mapping[str, str] | None = None,
                       lead: Mapping[str, str] | None = None,
-                      has_next: str | None = None,
-                      split: bool | None = None) -> DataFrame:
+                      has_next: str | None = None) -> DataFrame:
     """Add the previous row's and the next row's columns within each ``key``.
 
-    Rows are ordered by ``order`` ascending with NULL last.  ``lag`` maps new
-    column names to columns of the previous row, ``lead`` to columns of the
-    next row; ``has_next`` names a flag that is true when a next row exists.
-    Rows that tie on ``order`` are placed by a hash of all their columns.
-
-    ``split`` chooses the range-partitioned plan; by default it is used when a
-    key group of ``df`` exceeds the session's ``tidemark.hotKeyRows``.  Callers
-    that know the group sizes from a cheaper input (such as the raw table
-    before deduplication) pass the decision.
+    Rows are ordered by ``order`` ascending with NULL last; its first column is a date
+    or a timestamp.  ``lag`` maps new column names to columns of the previous row, ``lead``
+    to columns of the next row; ``has_next`` names a flag that is true when a next row
+    exists.  Rows that tie on ``order`` are placed by a hash of all their columns.
     """
     lag, lead = dict(lag or {}), dict(lead or {})
-    if split is None:
-        split = key_is_hot(df, key)
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
-    if not split:
-        window = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in order],
-                                                 tie.asc())
-        added = {**{n: F.lag(c).over(window) for n, c in lag.items()},
-                 **{n: F.lead(c).over(window) for n, c in lead.items()}}
-        if has_next:
-            added[has_next] = F.lead(F.lit(True)).over(window).isNotNull()
-        return df.withColumns(added)
-    return _split_neighbors(df, key, list(order), tie, lag, lead, has_next)
-
-
-def _split_neighbors(df: DataFrame, key: str, order: list[str], tie: Column,
-                     lag: dict[str, str], lead: dict[str, str], has_next: str | None) -> DataFrame:
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
-    sort_cols = [key, *order, "_tie"]
-    ranked = df.withColumn("_tie", tie)
-    # The placement is checkpointed: both branches below must see the same
-    # partition of every row, which a re-run of the sampled range bounds (or a
-    # different coalescing of its partitions) would not guarantee.
-    work_dir(spark)
-    placed = (ranked.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in sort_cols])
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
-
-    # Neighbours inside each (partition, key) slice.
-    slice_window = Window.partitionBy("_pid", key).orderBy(
-        *[F.col(c).asc_nulls_last() for c in [*order, "_tie"]])
-    inner = placed.withColumns({
-        "_first": F.lag(F.lit(True)).over(slice_window).isNull(),
-        "_last": F.lead(F.lit(True)).over(slice_window).isNull(),
-        **{f"_lag_{n_}": F.lag(c).over(slice_window) for n_, c in lag.items()},
-        **{f"_lead_{n_}": F.lead(c).over(slice_window) for n_, c in lead.items()},
-    })
-
-    # First and last row of every partition: one aggregate row per partition.
-    rank = _asc_rank(sort_cols)
-    edge_cols = sorted({key, *lag.values(), *lead.values()})
-    edge = F.struct(*[F.col(c).alias(c) for c in edge_cols])
-    edges = placed.groupBy("_pid").agg(F.min_by(edge, rank).alias("_head"),
-                                       F.max_by(edge, rank).alias("_tail"))
-    by_pid = Window.orderBy("_pid")
-    bounds = edges.select(
-        "_pid", F.col("_head").alias("_b_head"), F.col("_tail").alias("_b_tail"),
-        F.lag("_tail").over(by_pid).alias("_b_prev_tail"),
-        F.lead("_head").over(by_pid).alias("_b_next_head"))
-    joined = inner.join(F.broadcast(bounds), "_pid")
-
-    k = F.col(key)
-    # The slice that starts the partition continues the previous partition's
-    # last slice when their keys agree; likewise at the end.
-    starts_partition = F.col("_first") & k.eqNullSafe(F.col("_b_head")[key])
-    continues = (starts_partition & F.col("_b_prev_tail").isNotNull()
-                 & k.eqNullSafe(F.col("_b_prev_tail")[key]))
-    ends_partition = F.col("_last") & k.eqNullSafe(F.col("_b_tail")[key])
-    continued = (ends_partition & F.col("_b_next_head").isNotNull()
-                 & k.eqNullSafe(F.col("_b_next_head")[key]))
-    added = {
-        **{n_: F.when(continues, F.col("_b_prev_tail")[c]).otherwise(F.col(f"_lag_{n_}"))
-           for n_, c in lag.items()},
-        **{n_: F.when(continued, F.col("_b_next_head")[c]).otherwise(F.col(f"_lead_{n_}"))
-           for n_, c in lead.items()},
-    }
+    sort = [F.col(c).asc_nulls_last() for c in [*order, "_tie"]]
+    ranked = df.withColumns({"_tie": F.xxhash64(*[F.col(c) for c in columns]),
+                             "_day": F.to_date(order[0])})
+    previous = F.struct(F.lit(True).alias("found"), *[F.col(c).alias(n) for n, c in lag.items()])
+    following = F.struct(F.lit(True).alias("found"), *[F.col(c).alias(n) for n, c in lead.items()])
+
+    day = Window.partitionBy(key, "_day").orderBy(*sort)
+    within = ranked.withColumns({"_prev": F.lag(previous).over(day),
+                                 "_next": F.lead(following).over(day)})
+    at_edge = F.col("_prev").isNull() | F.col("_next").isNull()
+    # Among edge rows, the row before a day's first row is the last row of the day before.
+    whole = Window.partitionBy(key).orderBy(*sort)
+    edges = within.where(at_edge).withColumns({
+        "_prev": F.coalesce("_prev", F.lag(previous).over(whole)),
+        "_next": F.coalesce("_next", F.lead(following).over(whole))})
+
+    added: list[Column] = [*[F.col("_prev")[n].alias(n) for n in lag],
+                           *[F.col("_next")[n].alias(n) for n in lead]]
     if has_next:
-        added[has_next] = ~F.col("_last") | continued
-    return joined.select(*columns, *[e.alias(name) for name, e in added.items()])
+        added.append(F.col("_next").isNotNull().alias(has_next))
+    return within.where(~at_edge).unionByName(edges).select(*columns, *added)

@@ -8,14 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import midnight
-from tidemark.operators.sizing import broadcast_if_small
-from tidemark.session import work_dir
 
 
 def point_in_time_join(events: DataFrame, history: DataFrame, *, event_key: str,
                        history_key: str, at_date: str, columns: Mapping[str, str | Column],
-                       clamp: bool = True, broadcast_rows: int | None = None,
-                       split: bool = False) -> DataFrame:
+                       clamp: bool = True) -> DataFrame:
     """Left join every event to the version of ``history`` valid on its date.
 
     The lookup time is ``at_date`` at 00:00:00.  With ``clamp`` it is raised to
@@ -28,11 +25,11 @@ def point_in_time_join(events: DataFrame, history: DataFrame, *, event_key: str,
     ``columns`` maps output names to history columns or expressions over them.
 
     Plan: an equi-join on the key with the interval test as a residual
-    condition, never a nested loop.  The key's first ``valid_from`` is a window
-    over the same key, so it adds no shuffle.  When ``broadcast_rows`` is given
-    and the history is proven to hold at most that many rows, it is broadcast and
-    the events are not shuffled at all; beyond it the join is sort-merge, with
-    adaptive execution splitting a hot key's partitions.
+    condition, never a nested loop.  Lookups fall on midnights, so of the versions
+    of one day only the one that holds a midnight can match, or the key's first one.
+    The others are dropped, and an event meets at most one version per day of its key.
+    The planner broadcasts a small history; otherwise adaptive execution splits the
+    partitions of a hot key.
     """
     prefix = "_h_"
     # Versions with a NULL key can never match.
@@ -43,14 +40,13 @@ def point_in_time_join(events: DataFrame, history: DataFrame, *, event_key: str,
         *[(F.col(expr) if isinstance(expr, str) else expr).alias(f"{prefix}{name}")
           for name, expr in columns.items()],
     )
-    if clamp and not split:
-        hist = hist.withColumn(
-            f"{prefix}first",
-            F.min(f"{prefix}from").over(Window.partitionBy(f"{prefix}key")))
-    if split:
-        return as_of_sweep(events, hist, event_key, at_date, list(columns), clamp, prefix)
-    if broadcast_rows is not None:
-        hist = broadcast_if_small(hist, broadcast_rows)
+    start, end = F.col(f"{prefix}from"), F.col(f"{prefix}to")
+    matchable = midnight(F.to_date(end)) >= start
+    if clamp:
+        hist = hist.withColumn(f"{prefix}first",
+                               F.min(start).over(Window.partitionBy(f"{prefix}key")))
+        matchable = matchable | (start == F.col(f"{prefix}first"))
+    hist = hist.where(matchable)
 
     at = midnight(events[at_date])
     lookup = F.greatest(at, F.col(f"{prefix}first")) if clamp else at
@@ -65,69 +61,3 @@ def point_in_time_join(events: DataFrame, history: DataFrame, *, event_key: str,
         *[events[c] for c in events.columns],
         *[F.col(f"{prefix}{name}").alias(name) for name in columns],
     )
-
-
-def as_of_sweep(events: DataFrame, hist: DataFrame, event_key: str, at_date: str,
-                names: list[str], clamp: bool, prefix: str) -> DataFrame:
-    """The as-of join as one ordered pass, for keys too hot for a join.
-
-    Events and versions are merged into one sequence ordered by (key, time),
-    versions before events at equal times and, among versions starting at the
-    same time, the empty interval first.  Each event takes the last version
-    before it; it matches when its time is within that version.  Versions of
-    one key never overlap, so this is the one version the join would find.
-
-    The sequence is range-partitioned, so a hot key's rows are cut into
-    slices over many tasks, and checkpointed so that every branch sees the
-    same placement.  The last version within each slice comes from a window
-    over (partition, key); across slices it comes from the last version of
-    every earlier partition (one row per partition).  With ``clamp`` the
-    lookup time is raised to the key's first version start, a partial
-    aggregate with one row per key joined to the events.
-    """
-    spark = events.sparkSession
-    work_dir(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    at = midnight(events[at_date])
-    ev = events.select(F.struct(*[events[c] for c in events.columns]).alias("_ev"),
-                       events[event_key].alias("_k"), at.alias("_at"))
-    lookup = F.col("_at")
-    if clamp:
-        firsts = hist.groupBy(F.col(f"{prefix}key").alias("_fk")).agg(
-            F.min(f"{prefix}from").alias("_first"))
-        ev = ev.join(firsts, ev["_k"] == firsts["_fk"], "left")
-        lookup = F.when(F.col("_at").isNotNull(), F.greatest("_at", "_first"))
-    payload = F.struct(F.col(f"{prefix}to").alias("_to"),
-                       *[F.col(f"{prefix}{name}").alias(name) for name in names])
-    versions = hist.select(F.col(f"{prefix}key").alias("_k"), F.col(f"{prefix}from").alias("_t"),
-                           F.lit(0).alias("_kind"), F.col(f"{prefix}to").alias("_to"),
-                           payload.alias("_ver"))
-    event_rows = ev.select("_k", lookup.alias("_t"), F.lit(1).alias("_kind"),
-                           F.lit(None).cast("timestamp_ntz").alias("_to"),
-                           F.lit(None).cast(versions.schema["_ver"].dataType).alias("_ver"), "_ev")
-    merged = event_rows.unionByName(versions, allowMissingColumns=True)
-    order = ["_t", "_kind", "_to", "_tie"]
-    ranked = merged.withColumn("_tie", F.xxhash64("_k", "_t", "_kind", "_to", "_ev", "_ver"))
-    placed = (ranked.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in ["_k", *order]])
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
-
-    in_slice = Window.partitionBy("_pid", "_k").orderBy(
-        *[F.col(c).asc_nulls_last() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
-    swept = placed.withColumn("_last_ver", F.last("_ver", ignorenulls=True).over(in_slice))
-
-    rank = F.struct(*[x for c in ["_k", *order] for x in (F.col(c).isNull(), F.col(c))])
-    is_version = F.col("_kind") == 0
-    tails = placed.groupBy("_pid").agg(F.max_by(
-        F.when(is_version, F.struct(F.col("_k").alias("k"), F.col("_ver").alias("v"))),
-        F.when(is_version, rank)).alias("_tail"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    carried = tails.select("_pid", F.last("_tail", ignorenulls=True).over(before).alias("_carry"))
-
-    resolved = (swept.where(F.col("_kind") == 1)
-                .join(F.broadcast(carried), "_pid", "left")
-                .withColumn("_v", F.coalesce(
-                    "_last_ver",
-                    F.when(F.col("_carry")["k"].eqNullSafe(F.col("_k")), F.col("_carry")["v"]))))
-    hit = F.col("_t").isNotNull() & F.col("_v").isNotNull() & (F.col("_t") <= F.col("_v")["_to"])
-    return resolved.select("_ev.*", *[F.when(hit, F.col("_v")[name]).alias(name) for name in names])

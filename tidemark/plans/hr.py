@@ -22,7 +22,6 @@ from tidemark.functions.exprs import (
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.history import NEXT_RECORD, effective_intervals, scd2_history
 from tidemark.operators.keys import dense_key
-from tidemark.operators.neighbors import key_is_hot
 from tidemark.operators.temporal import point_in_time_join
 
 EMPLOYEE_ATTRS = [
@@ -162,19 +161,9 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- staging: events
 
-def _by_employee(raw: DataFrame, split: bool | None) -> DataFrame:
-    """Events partitioned by employee, so deduplication and the interval window
-    share one shuffle; left as they are when one employee's events are too many
-    for one task (then each step spreads them itself)."""
-    if split is None:
-        split = key_is_hot(raw, "employee_id")
-    return raw if split else raw.repartition("employee_id")
-
-
-def v_employee_job_events(employee_job_events_raw: DataFrame,
-                          split: bool | None = None) -> DataFrame:
+def v_employee_job_events(employee_job_events_raw: DataFrame) -> DataFrame:
     """Latest job event per employee and effective date; location and type upper-cased."""
-    latest = latest_per_key(_by_employee(employee_job_events_raw, split),
+    latest = latest_per_key(employee_job_events_raw,
                             ["employee_id", "effective_date"], EVENT_ORDER)
     return latest.select(
         "employee_id", "effective_date", "job_id", "department_id", "manager_employee_id",
@@ -182,10 +171,9 @@ def v_employee_job_events(employee_job_events_raw: DataFrame,
         F.upper("event_type").alias("event_type"), "src_updated_at", "load_ts")
 
 
-def v_compensation_events(compensation_events_raw: DataFrame,
-                          split: bool | None = None) -> DataFrame:
+def v_compensation_events(compensation_events_raw: DataFrame) -> DataFrame:
     """Latest pay event per employee and effective date; currency and reason upper-cased."""
-    latest = latest_per_key(_by_employee(compensation_events_raw, split),
+    latest = latest_per_key(compensation_events_raw,
                             ["employee_id", "effective_date"], EVENT_ORDER)
     return latest.select(
         "employee_id", "effective_date", "salary_amount", "bonus_target_pct",
@@ -196,25 +184,19 @@ def v_compensation_events(compensation_events_raw: DataFrame,
 # ---------------------------------------------------------------- integration
 
 def v_employee_job_history(job_events: DataFrame, employees_history: DataFrame,
-                           departments_history: DataFrame, jobs_history: DataFrame,
-                           split: bool | None = None, history_split: bool = False) -> DataFrame:
+                           departments_history: DataFrame, jobs_history: DataFrame) -> DataFrame:
     """Job intervals with the employee, job, department and manager as of each event date.
 
     Each lookup is a left as-of join, so the interval count equals the event
-    count.  Events arrive partitioned by employee (from their deduplication),
-    so the interval window and the employee lookup add no shuffle.  The
-    department and job histories are dimension-sized: the planner broadcasts
-    them while their size bound stays under the broadcast threshold, and
-    falls back to a sort-merge join with skew splitting beyond it.  ``split``
-    as in ``effective_intervals``; ``history_split`` turns the two employee
-    lookups into sweeps, for an employee history with a hot key.
+    count.  The department and job histories are dimension-sized: the planner
+    broadcasts them while their size bound stays under the broadcast threshold, and
+    falls back to a sort-merge join with skew splitting beyond it.
     """
     intervals = effective_intervals(job_events, "employee_id", "effective_date",
-                                    current_col="is_current_job", split=split)
+                                    current_col="is_current_job")
     with_emp = point_in_time_join(
         intervals, employees_history, event_key="employee_id", history_key="employee_id",
-        at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"},
-        split=history_split)
+        at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"})
     with_job = point_in_time_join(
         with_emp, jobs_history, event_key="job_id", history_key="job_id",
         at_date="effective_date",
@@ -226,23 +208,19 @@ def v_employee_job_history(job_events: DataFrame, employees_history: DataFrame,
     with_mgr = point_in_time_join(
         with_dept, employees_history, event_key="manager_employee_id",
         history_key="employee_id", at_date="effective_date",
-        columns={"manager_name": concat_or_null("first_name", F.lit(" "), "last_name")},
-        split=history_split)
+        columns={"manager_name": concat_or_null("first_name", F.lit(" "), "last_name")})
     return with_mgr.withColumn(
         "employee_name", concat_or_null("first_name", F.lit(" "), "last_name"),
     ).select(*JOB_HISTORY_COLUMNS)
 
 
-def v_employee_comp_history(comp_events: DataFrame, employees_history: DataFrame,
-                            split: bool | None = None, history_split: bool = False) -> DataFrame:
-    """Pay intervals with the employee's name as of each effective date (``split`` and
-    ``history_split`` as in ``v_employee_job_history``)."""
+def v_employee_comp_history(comp_events: DataFrame, employees_history: DataFrame) -> DataFrame:
+    """Pay intervals with the employee's name as of each effective date."""
     intervals = effective_intervals(comp_events, "employee_id", "effective_date",
-                                    current_col="is_current_comp", split=split)
+                                    current_col="is_current_comp")
     with_emp = point_in_time_join(
         intervals, employees_history, event_key="employee_id", history_key="employee_id",
-        at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"},
-        split=history_split)
+        at_date="effective_date", columns={"first_name": "first_name", "last_name": "last_name"})
     return with_emp.withColumn(
         "employee_name", concat_or_null("first_name", F.lit(" "), "last_name"),
     ).select(*COMP_HISTORY_COLUMNS)
