@@ -166,6 +166,13 @@ def test_quality_ledger(docs, none, texts):
     assert quality_rules.keep_accepted(none).count() == 0
 
 
+def test_a_rejected_document_leaves_others_of_its_id(spark):
+    good = [words(seed, 60) for seed in (20, 21, 22)]
+    rows = [(None, good[0]), (None, "short"), (None, None), (1, good[1]), (1, ""), (2, good[2])]
+    kept = quality_rules.keep_accepted(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(good)
+
+
 def test_languages_and_quality_are_learned(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet")
     known, fresh = docs.filter("doc_id % 3 > 0"), docs.filter("doc_id % 3 = 0")

@@ -145,9 +145,11 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
 
 
 def keep_accepted(docs: DataFrame, policy: str = "v1", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that pass a policy, all columns unchanged. Rows of one id stay only if all of them pass."""
-    rejected = ledger(docs, id_col, text_col).filter(~accepted(policy)).select("doc_id")
-    return matching(docs, rejected, {"doc_id": F.col(id_col)}, "left_anti")
+    """The documents that pass a policy, all columns unchanged. Rows that share an id, or have none, are judged one by one."""
+    check = F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))
+    keyed = docs.select(F.struct(F.col(id_col).alias("doc_id"), check.alias("text_check")).alias("key"), F.col(text_col).alias("text"))
+    rejected = ledger(keyed, "key").filter(~accepted(policy)).select("doc_id.*")
+    return matching(docs, rejected, {"doc_id": F.col(id_col), "text_check": check}, "left_anti")
 
 
 def quality_rules(spark, sf_dir: str) -> DataFrame:
