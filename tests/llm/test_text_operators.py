@@ -189,6 +189,19 @@ def test_languages_and_quality_are_learned(spark, small_dir):
     assert [r.score for r in quality_ranking.score_quality(odd, None).collect()] == [0.5] * 3
 
 
+def test_rare_labels_are_learned_whatever_the_others_hold(spark):
+    # Made up for the test: one text with many copies, many texts of one language and a single one of another.
+    many = spark.range(30_000).selectExpr("'the same good text' AS text", "'en' AS lang", "1 AS quality")
+    other = spark.range(30_000).selectExpr("concat('text of number ', id) AS text", "'en' AS lang", "1 AS quality")
+    bad = spark.range(30_000).selectExpr("'bad !!! text' AS text", "'de' AS lang", "0 AS quality")
+    one = spark.createDataFrame([("x " * 3000 + "ein seltener text steht hier ", "rare", 1)], "text string, lang string, quality int")
+    docs = many.unionByName(other).unionByName(bad).unionByName(one)
+    assert language_id.learn_languages(docs).languages == ["de", "en", "rare"]
+    model = source_mixing.learn_domains(docs, "text", "lang")
+    assert model.domains == ["de", "en", "rare"] and "seltener" in model.markers
+    assert quality_ranking.learn_quality(many.unionByName(bad)) is not None
+
+
 def test_personal_data(spark, none):
     # Made up for the test: addresses of example domains and a number that only passes the checksum.
     rows = [(i, f"w{i} Falcon mail {'bob@example.com' if i < 6 else 'x'} t{i}", "a") for i in range(7)]

@@ -33,6 +33,18 @@ def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def varied_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` different texts of every label, with ``stands_for``: the number of rows each was picked from.
+
+    ``rows`` has ``label`` and ``order``, a hash of the text. The hashes of a label fall
+    into ``most`` slots, and each slot gives its smallest. So every label is there, and
+    copies take the place of one text. The choice is the same on every run. Only the
+    picked hashes, few for any number of rows, go to where the texts are.
+    """
+    slots = rows.groupBy("label", F.pmod("order", F.lit(most)).alias("slot")).agg(F.min("order").alias("order"), F.count("*").alias("stands_for"))
+    return rows.join(F.broadcast(slots.drop("slot")), ["label", "order"]).dropDuplicates(["label", "order"])
+
+
 def matching(docs: DataFrame, keys: DataFrame, on: dict[str, Column], how: str = "left_semi") -> DataFrame:
     """The documents that have (or, with ``left_anti``, lack) a row in ``keys``.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import map_batches
+from tidemark.llm.frames import map_batches, varied_sample
 from tidemark.llm.textarrays import Block, blocks
 
 WINDOW = 96
@@ -165,20 +165,19 @@ def train(texts: list[bytes], labels: list[str], hidden: int = 6, steps: int = 4
     return model
 
 
-def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = 4000,
+def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1000,
                     stretch: int = 400) -> LanguageModel | None:
-    """Train on at most ``sample`` labelled rows, of each a random stretch of ``stretch`` characters.
+    """Train on at most ``per_language`` different texts of every language, of each a random stretch of ``stretch`` characters.
 
-    Rows are picked by a hash of the text, so the choice is the same on every run.
     Rows without text or language are ignored. Without any other row there is no model.
     """
     text, lang = F.col(text_col), F.col(lang_col)
     room = F.greatest(F.char_length(text) - stretch, F.lit(0)) + 1
     rows = (labelled.filter(text.isNotNull() & lang.isNotNull() & text.rlike(r"\p{L}"))
             .select(F.substr(text, (F.pmod(F.xxhash64(text, F.lit(1)), room) + 1).cast("int"), F.lit(stretch)).alias("text"),
-                    lang.alias("lang"), F.xxhash64(text).alias("order"))
-            .orderBy("order", "text", "lang").limit(sample).collect())
-    return train([r["text"].encode() for r in rows], [r["lang"] for r in rows]) if rows else None
+                    lang.alias("label"), F.xxhash64(text).alias("order")))
+    picked = varied_sample(rows, per_language).orderBy("order", "label").collect()
+    return train([r["text"].encode() for r in picked], [r["label"] for r in picked]) if picked else None
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id", text_col: str = "text",

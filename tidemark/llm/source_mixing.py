@@ -16,10 +16,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import stored
+from tidemark.llm.frames import stored, varied_sample
 
 
 @dataclass
@@ -59,37 +59,37 @@ def _bind(value: Column, function: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), function)[0]
 
 
-def learn_domains(labelled: DataFrame, text_col: str, domain_col: str, sample: int = 4000, per_domain: int = 6) -> DomainModel | None:
-    """Learn from at most ``sample`` labelled documents, picked by a hash of the text.
+def learn_domains(labelled: DataFrame, text_col: str, domain_col: str, sample: int = 1000, per_domain: int = 6) -> DomainModel | None:
+    """Learn from at most ``sample`` different texts of every domain, each read in full.
 
     The markers of a domain are words that many of its documents hold and few
     others do. Rows without text or domain are ignored. Without any other row there
     is no model. There may be at most ``60 // per_domain`` domains.
     """
     rows = (labelled.filter(F.col(text_col).isNotNull() & F.col(domain_col).isNotNull())
-            .select(F.substring(F.col(text_col), 1, 4000).alias("text"), F.col(domain_col).cast("string").alias("domain"),
-                    F.xxhash64(text_col).alias("order"))
-            .orderBy("order", "text", "domain").limit(sample))
-    rows = stored(rows.select("text", "domain"), "domain-sample")
-    sizes = {r["domain"]: r["count"] for r in rows.groupBy("domain").count().orderBy("domain").collect()}
-    if not sizes:
+            .select(F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("label"), F.xxhash64(text_col).alias("order")))
+    rows = stored(varied_sample(rows, sample), "domain-sample")
+    sizes = rows.groupBy("label").agg(F.count("*").alias("texts"), F.sum("stands_for").alias("documents"))
+    known = {r["label"]: r for r in sizes.orderBy("label").collect()}
+    if not known:
         return None
-    if len(sizes) * per_domain > 60:
-        raise ValueError(f"{len(sizes)} domains with {per_domain} markers each: more than 60 markers")
-    words = rows.select("domain", F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word")).filter("word != ''")
-    held = words.groupBy("word").pivot("domain", list(sizes)).count().na.fill(0)
-    shares = {d: (F.col(f"`{d}`") + 0.5) / (n + 1) for d, n in sizes.items()}
-    markers: list[str] = []
-    rates: dict[tuple[str, str], float] = {}
-    for domain, own in shares.items():
-        others = [s for d, s in shares.items() if d != domain] or [F.lit(0.0)]
-        lead = own - F.greatest(*others, F.lit(0.0))
-        for row in held.orderBy(F.desc(lead), "word").limit(per_domain).select("word", *[s.alias(d) for d, s in shares.items()]).collect():
-            if row["word"] not in markers:
-                markers.append(row["word"])
-                rates |= {(d, row["word"]): row[d] for d in sizes}
-    total = sum(sizes.values())
-    return DomainModel(list(sizes), markers, [n / total for n in sizes.values()], rates)
+    if len(known) * per_domain > 60:
+        raise ValueError(f"{len(known)} domains with {per_domain} markers each: more than 60 markers")
+    words = rows.select("label", F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word")).filter("word != ''")
+    held = words.groupBy("label", "word").count().join(sizes, "label")
+    held = stored(held.select("word", "label", ((F.col("count") + 0.5) / (F.col("texts") + 1)).alias("share")), "domain-words")
+    # A word leads in a domain by its share there less its highest share in any other.
+    ranked = held.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("share", "label")), asc=False).alias("all"))
+    other = F.when(F.col("own.label") == F.col("top.label"), F.coalesce("next.share", F.lit(0.0))).otherwise(F.col("top.share"))
+    ranked = ranked.select("word", F.col("all")[0].alias("top"), F.get("all", F.lit(1)).alias("next"), F.explode("all").alias("own"))
+    leads = ranked.select("word", "own.label", (F.col("own.share") - other).alias("lead"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("lead"), "word"))
+    best = leads.withColumn("place", place).filter(F.col("place") <= per_domain).select("word").distinct()
+    markers = sorted(r["word"] for r in best.collect())
+    rates = {(d, m): 0.5 / (r["texts"] + 1) for d, r in known.items() for m in markers}
+    rates |= {(r["label"], r["word"]): r["share"] for r in held.filter(F.col("word").isin(markers)).collect()}
+    total = sum(r["documents"] for r in known.values())
+    return DomainModel(list(known), markers, [r["documents"] / total for r in known.values()], rates)
 
 
 def token_count(text: Column) -> Column:
