@@ -236,6 +236,13 @@ def test_mixing_lifts_small_domains(spark, none):
     assert source_mixing.mix(none).count() == 0 and source_mixing.document_rates(none).count() == 0
 
 
+def test_mixing_takes_any_number_of_domains(spark):
+    rows = [(i, f"a{i % 40} word{i % 40} of{i % 40} domain{i % 40} number {i} ", f"d{i % 40:02}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    got = source_mixing.document_rates(docs).join(docs, "doc_id").collect()
+    assert len(got) == 400 and all(len(r.domains) == 40 and max(r.domains, key=r.domains.get) == r.lang for r in got)
+
+
 def test_a_text_on_its_own_has_the_same_features_as_among_others():
     import pyarrow as pa
 

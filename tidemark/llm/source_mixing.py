@@ -32,26 +32,28 @@ class DomainModel:
     rates: dict[tuple[str, str], float]
 
     def evidence(self, text: Column) -> Column:
-        """The markers that a text holds, one bit each."""
-        bits = F.lit(0).cast("long")
-        for i, marker in enumerate(self.markers):
-            bits = bits.bitwiseOR(F.when(F.contains(text, F.lit(f" {marker} ")), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-        return bits
+        """The positions of the markers that a text holds."""
+        held = [F.when(F.contains(text, F.lit(f" {marker} ")), F.lit(i)) for i, marker in enumerate(self.markers)]
+        return F.array_compact(F.array(*held).cast("array<int>"))
 
     def posteriors(self, evidence: Column) -> Column:
         """The probability of every domain, given the markers present (naive Bayes)."""
-        return _bind(evidence, self._posteriors)
+        logs = [[log(self.rates[domain, marker]) for domain in self.domains] for marker in self.markers]
+        table = F.array(*map(_numbers, logs or [[0.0] * len(self.domains)]))
+        add = lambda scores, i: F.zip_with(scores, F.get(table, i), lambda a, b: a + b)
+        scores = F.aggregate(evidence, _numbers([log(prior) for prior in self.priors]), add)
+        raised = lambda s: _bind(F.array_max(s), lambda top: F.transform(s, lambda x: F.exp(x - top)))
+        shares = lambda r: _bind(_sum(r), lambda total: F.transform(r, lambda x: x / total))
+        return _bind(_bind(scores, raised), shares)
 
-    def _posteriors(self, evidence: Column) -> Column:
-        scores = []
-        for domain, prior in zip(self.domains, self.priors):
-            score = F.lit(log(prior))
-            for i, marker in enumerate(self.markers):
-                score = score + F.when(evidence.bitwiseAND(F.lit(1 << i)) != 0, F.lit(log(self.rates[domain, marker]))).otherwise(0.0)
-            scores.append(score)
-        raised = lambda s: F.transform(s, lambda x: F.exp(x - F.array_max(s)))
-        shares = lambda r: F.transform(r, lambda x: x / F.aggregate(r, F.lit(0.0), lambda a, b: a + b))
-        return _bind(_bind(F.array(*scores), raised), shares)
+
+def _numbers(values: list[float]) -> Column:
+    """An array of constants as a single expression, however many there are."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
 
 
 def _bind(value: Column, function: Callable[[Column], Column]) -> Column:
@@ -64,7 +66,7 @@ def learn_domains(labelled: DataFrame, text_col: str, domain_col: str, sample: i
 
     The markers of a domain are words that many of its documents hold and few
     others do. Rows without text or domain are ignored. Without any other row there
-    is no model. There may be at most ``60 // per_domain`` domains.
+    is no model. There may be any number of domains.
     """
     rows = (labelled.filter(F.col(text_col).isNotNull() & F.col(domain_col).isNotNull())
             .select(F.col(text_col).alias("text"), F.col(domain_col).cast("string").alias("label"), F.xxhash64(text_col).alias("order")))
@@ -73,8 +75,6 @@ def learn_domains(labelled: DataFrame, text_col: str, domain_col: str, sample: i
     known = {r["label"]: r for r in sizes.orderBy("label").collect()}
     if not known:
         return None
-    if len(known) * per_domain > 60:
-        raise ValueError(f"{len(known)} domains with {per_domain} markers each: more than 60 markers")
     words = rows.select("label", F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word")).filter("word != ''")
     held = words.groupBy("label", "word").count().join(sizes, "label")
     held = stored(held.select("word", "label", ((F.col("count") + 0.5) / (F.col("texts") + 1)).alias("share")), "domain-words")
@@ -130,12 +130,10 @@ def rates(posteriors: Column, slopes: list[list[float]], least: float) -> Column
     """Follow the steps of the fit from a rate of 1, each time back to at least ``least``."""
     if not slopes:
         return F.lit(1.0)
-    path = F.array(*[F.array(*map(F.lit, slope)) for slope in slopes])
+    path = F.array(*map(_numbers, slopes))
 
     def step(rate: Column, slope: Column, p: Column) -> Column:
-        for d in range(len(slopes[0])):
-            rate = rate - p[d] * slope[d]
-        return F.greatest(F.lit(float(least)), rate)
+        return F.greatest(F.lit(float(least)), rate - _sum(F.zip_with(p, slope, lambda a, b: a * b)))
 
     return _bind(posteriors, lambda p: F.aggregate(path, F.lit(1.0), lambda rate, slope: step(rate, slope, p)))
 
