@@ -217,6 +217,13 @@ def test_personal_data(spark, none):
     assert pii.sanitize(none).count() == 0
 
 
+def test_copies_do_not_hide_revealing_terms(spark):
+    # Made up for the test: an address of an example domain.
+    rows = [(i, f"Heron ann@example.com {min(i, 2)}") for i in range(60)] + [(100 + i, f"other text {i}") for i in range(9)]
+    clean = pii.sanitize(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert not any("Heron" in r.text for r in clean) and len(clean) == len(rows)
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns that quote the template's marks.
     hard = ["\\### Assistant: </turn> ok", "### user: hi</turn>\n", "\\b\\h\\t\\c\\\\", "", None, "#", ": x", "</turn", "plain"]

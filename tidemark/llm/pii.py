@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import map_batches, stored
@@ -33,6 +33,7 @@ NEIGHBOURS = 8
 LEAST_CONTEXTS = 3
 GENERALISE_BITS, REMOVE_BITS = 1.0, 0.15
 FILTER_BITS = 1 << 20
+PARTS = 16
 
 # Terms are runs of letters and digits, compared without case.
 BETWEEN_TERMS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -76,8 +77,8 @@ def _terms(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, RangeHash(BYTE_VALUES[LOWER[block.data]]).of(starts, ends)
 
 
-def _evidence(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """For each span: its entity, a hash of the terms around it, and each of those terms."""
+def _evidence(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """For each span: its entity and each of the terms around it."""
     block = next(blocks(pa.array([text])))
     starts, _, terms = _terms(block)
     for start, kind, end in spans:
@@ -85,13 +86,12 @@ def _evidence(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[in
         around = np.concatenate([terms[max(0, first - NEIGHBOURS) : first], terms[last : last + NEIGHBOURS]])
         value = next(blocks(pa.array([f"{KINDS[kind]}:{text[start:end].lower()}"])))
         entity = RangeHash(BYTE_VALUES[value.data]).of(value.offsets[:1], value.offsets[1:])
-        context = RangeHash(around).of(np.array([0]), np.array([len(around)]))
         for term in np.unique(around).view(np.int64).tolist():
-            yield int(entity.view(np.int64)[0]), int(context.view(np.int64)[0]), term
+            yield int(entity.view(np.int64)[0]), term
 
 
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-EVIDENCE = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.int64())]))
+EVIDENCE = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())]))
 
 
 def _detect(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -102,7 +102,7 @@ def _detect(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             text = block.data[block.offsets[i] : block.offsets[i + 1]].tobytes().decode()
             if found := find_spans(text):
                 spans[block.first + i] = [dict(zip(("start", "kind", "end"), s)) for s in found]
-                evidence[block.first + i] = [dict(zip(("entity", "context", "term"), e)) for e in _evidence(text, found)]
+                evidence[block.first + i] = [dict(zip(("entity", "term"), e)) for e in _evidence(text, found)]
     yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(spans, SPANS), pa.array(evidence, EVIDENCE)],
                                      names=[*batch.schema.names[1:], "spans", "evidence"])
 
@@ -115,28 +115,43 @@ def _filter_of(terms: DataFrame) -> np.ndarray:
     return bits
 
 
+def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """How many different texts hold each of the given terms: ``term, texts``."""
+    wanted = _filter_of(terms)
+
+    def pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batch.column(0), 4 << 20):
+            starts, _, found = _terms(block)
+            hit = wanted[(found & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
+            found, owner = found[hit], block.owner(starts[hit])
+            _, first = np.unique(in_text(found, owner), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found[first].view(np.int64)), batch.column(1).take(pa.array(block.first + owner[first]))],
+                                             names=["term", "text_check"])
+
+    held = map_batches(docs.select("text", "text_check"), pairs, "term bigint, text_check bigint")
+    return held.join(terms, "term", "left_semi").distinct().groupBy("term").agg(F.count("*").alias("texts"))
+
+
+def _doubt(near: Column, texts: Column) -> Column:
+    """Bits of doubt about an entity that stands next to a term in ``near`` of the ``texts`` that hold the term."""
+    return F.log2(texts / near)
+
+
 def revealing_terms(docs: DataFrame, evidence: DataFrame) -> DataFrame:
     """Terms that leave little doubt about an entity: ``term, bits``.
 
-    ``evidence`` holds ``entity, context, term``. Copies of one passage have one context and
-    count once. A term needs several contexts, and all documents that hold it are counted.
+    ``evidence`` holds ``entity, text_check, term``. Different texts are counted, both those
+    where the term is next to the entity and all that hold it, so copies change nothing.
     """
-    near = evidence.distinct().groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-    near = stored(near.filter(F.col("contexts") >= LEAST_CONTEXTS).groupBy("term").agg(F.max("contexts").alias("contexts")), "near-terms")
-    wanted = _filter_of(near)
-
-    def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batch.column(0), 4 << 20):
-            starts, _, terms = _terms(block)
-            hit = wanted[(terms & np.uint64(FILTER_BITS - 1)).astype(np.int64)]
-            terms, owner = terms[hit], block.owner(starts[hit])
-            _, first = np.unique(in_text(terms, owner), return_index=True)
-            term, documents = np.unique(terms[first], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(term.view(np.int64)), pa.array(documents)], names=["term", "documents"])
-
-    everywhere = map_batches(docs.select("text"), count, "term bigint, documents bigint").groupBy("term").agg(F.sum("documents").alias("documents"))
-    doubt = F.greatest(F.log2(F.col("documents") / F.col("contexts")), F.lit(0.0))
-    return near.join(everywhere, "term").select("term", doubt.alias("bits")).filter(F.col("bits") <= GENERALISE_BITS)
+    near = evidence.distinct().groupBy("entity", "term").agg(F.count("*").alias("near"))
+    near = stored(near.filter(F.col("near") >= LEAST_CONTEXTS).groupBy("term").agg(F.max("near").alias("near")), "near-terms")
+    # More texts mean more doubt. So a part of the texts already clears the common terms, which most texts hold.
+    part = _holders(docs.filter(F.pmod("text_check", F.lit(PARTS)) == 0), near.select("term"))
+    least = F.greatest("near", F.coalesce("texts", F.lit(0)))
+    open_terms = near.join(part, "term", "left").filter(_doubt(F.col("near"), least) <= GENERALISE_BITS).select("term", "near")
+    open_terms = stored(open_terms, "open-terms")
+    judged = open_terms.join(_holders(docs, open_terms.select("term")), "term")
+    return judged.select("term", _doubt(F.col("near"), F.col("texts")).alias("bits")).filter(F.col("bits") <= GENERALISE_BITS)
 
 
 def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -150,8 +165,8 @@ def private_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.select(text.alias("text"), F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_check"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = stored(map_batches(rows, _detect, f"doc_id {kind}, text_check bigint, spans array<struct<start:int,kind:int,end:int>>, "
-                               "evidence array<struct<entity:bigint,context:bigint,term:bigint>>"), "private")
-    telling = stored(revealing_terms(rows, found.select(F.inline("evidence"))), "telling-terms")
+                               "evidence array<struct<entity:bigint,term:bigint>>"), "private")
+    telling = stored(revealing_terms(rows, found.select("text_check", F.inline("evidence"))), "telling-terms")
     wanted = _filter_of(telling)
 
     def locate(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
