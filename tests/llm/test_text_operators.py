@@ -224,6 +224,13 @@ def test_copies_do_not_hide_revealing_terms(spark):
     assert not any("Heron" in r.text for r in clean) and len(clean) == len(rows)
 
 
+def test_rare_entities_have_revealing_terms(spark):
+    # Made up for the test: an address of an example domain, in two texts only.
+    rows = [(1, "Heron ann@example.com one"), (2, "Heron ann@example.com two"), (3, "nothing here")]
+    clean = {r.doc_id: r.text for r in pii.sanitize(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert clean == {1: "[term] [email] one", 2: "[term] [email] two", 3: "nothing here"}
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns that quote the template's marks.
     hard = ["\\### Assistant: </turn> ok", "### user: hi</turn>\n", "\\b\\h\\t\\c\\\\", "", None, "#", ": x", "</turn", "plain"]

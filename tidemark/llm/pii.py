@@ -30,8 +30,9 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 NEIGHBOURS = 8
-LEAST_CONTEXTS = 3
 GENERALISE_BITS, REMOVE_BITS = 1.0, 0.15
+# Of the shares that fit what was counted, the lowest is taken, at a confidence of 90 %.
+Z = 1.2816
 FILTER_BITS = 1 << 20
 PARTS = 16
 
@@ -133,8 +134,13 @@ def _holders(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _doubt(near: Column, texts: Column) -> Column:
-    """Bits of doubt about an entity that stands next to a term in ``near`` of the ``texts`` that hold the term."""
-    return F.log2(texts / near)
+    """Bits of doubt about an entity that stands next to a term in ``near`` of the ``texts`` that hold the term.
+
+    Few texts say little about the share that others would show, so the doubt is that of
+    the lower end of the share's Wilson interval.
+    """
+    spread = Z * F.sqrt(near * (texts - near) / texts + Z * Z / 4)
+    return -F.log2((near + Z * Z / 2 - spread) / (texts + Z * Z))
 
 
 def revealing_terms(docs: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -142,9 +148,10 @@ def revealing_terms(docs: DataFrame, evidence: DataFrame) -> DataFrame:
 
     ``evidence`` holds ``entity, text_check, term``. Different texts are counted, both those
     where the term is next to the entity and all that hold it, so copies change nothing.
+    Every entity is judged, however rare.
     """
     near = evidence.distinct().groupBy("entity", "term").agg(F.count("*").alias("near"))
-    near = stored(near.filter(F.col("near") >= LEAST_CONTEXTS).groupBy("term").agg(F.max("near").alias("near")), "near-terms")
+    near = stored(near.groupBy("term").agg(F.max("near").alias("near")), "near-terms")
     # More texts mean more doubt. So a part of the texts already clears the common terms, which most texts hold.
     part = _holders(docs.filter(F.pmod("text_check", F.lit(PARTS)) == 0), near.select("term"))
     least = F.greatest("near", F.coalesce("texts", F.lit(0)))
