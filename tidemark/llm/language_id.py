@@ -124,10 +124,14 @@ class LanguageModel:
         return totals / np.maximum(sizes, 1)[:, None]
 
 
-def train(texts: list[bytes], labels: list[str], hidden: int = 6, steps: int = 400, lanes: int = 256,
+def train(texts: list[bytes], labels: list[str], hidden: int | None = None, steps: int = 400, lanes: int = 256,
           length: int = 48, rate: float = 0.02, seed: int = 5) -> LanguageModel:
-    """Fit a network to labelled texts. Languages are drawn equally often, each time with a random stretch of a text."""
+    """Fit a network to labelled texts. Languages are drawn equally often, each time with a random stretch of a text.
+
+    ``hidden`` is the number of units in each direction, by default two more than there are languages.
+    """
     languages = sorted(set(labels))
+    hidden = hidden or len(languages) + 2
     model = LanguageModel(languages, Layer(hidden, seed), Layer(hidden, seed + 1), {
         "weights": np.zeros((len(languages), 2 * hidden), np.float32), "bias": np.zeros((len(languages), 1), np.float32)})
     draw = np.random.default_rng(seed)
@@ -165,17 +169,14 @@ def train(texts: list[bytes], labels: list[str], hidden: int = 6, steps: int = 4
     return model
 
 
-def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1000,
-                    stretch: int = 400) -> LanguageModel | None:
-    """Train on at most ``per_language`` different texts of every language, of each a random stretch of ``stretch`` characters.
+def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 1000) -> LanguageModel | None:
+    """Train on at most ``per_language`` different texts of every language, each of them whole.
 
     Rows without text or language are ignored. Without any other row there is no model.
     """
     text, lang = F.col(text_col), F.col(lang_col)
-    room = F.greatest(F.char_length(text) - stretch, F.lit(0)) + 1
     rows = (labelled.filter(text.isNotNull() & lang.isNotNull() & text.rlike(r"\p{L}"))
-            .select(F.substr(text, (F.pmod(F.xxhash64(text, F.lit(1)), room) + 1).cast("int"), F.lit(stretch)).alias("text"),
-                    lang.alias("label"), F.xxhash64(text).alias("order")))
+            .select(text.alias("text"), lang.alias("label"), F.xxhash64(text).alias("order")))
     picked = varied_sample(rows, per_language).orderBy("order", "label").collect()
     return train([r["text"].encode() for r in picked], [r["label"] for r in picked]) if picked else None
 
