@@ -189,6 +189,23 @@ def test_languages_and_quality_are_learned(spark, small_dir):
     assert [r.score for r in quality_ranking.score_quality(odd, None).collect()] == [0.5] * 3
 
 
+def test_gradients_of_the_recurrent_layer():
+    draw = np.random.default_rng(2)
+    layer, codes = language_id.Layer(3, 1), draw.integers(0, 256, (5, 4))
+    pull = draw.normal(size=(5, 3, 4)).astype(np.float32)
+    kept: list = []
+    layer.forward(codes, kept)
+    slopes = layer.backward(codes, kept, pull)
+    for name, weights in layer.weights.items():
+        for at in [(0, codes[0, 0] if name == "input" else 0), (4, codes[2, 1] if name == "input" else 1), (8, codes[4, 3] if name == "input" else 2)]:
+            loss = []
+            for step in (0.01, -0.01):
+                weights[at] += np.float32(step)
+                loss.append(float((layer.forward(codes) * pull).sum()))
+                weights[at] -= np.float32(step)
+            assert abs((loss[0] - loss[1]) / 0.02 - slopes[name][at]) < 2e-2
+
+
 def test_rare_labels_are_learned_whatever_the_others_hold(spark):
     # Made up for the test: one text with many copies, many texts of one language and a single one of another.
     many = spark.range(30_000).selectExpr("'the same good text' AS text", "'en' AS lang", "1 AS quality")
@@ -234,7 +251,7 @@ def test_rare_entities_have_revealing_terms(spark):
 def test_conversations_round_trip(spark):
     # Made-up turns that quote the template's marks.
     hard = ["\\### Assistant: </turn> ok", "### user: hi</turn>\n", "\\b\\h\\t\\c\\\\", "", None, "#", ": x", "</turn", "plain"]
-    rows = [(i % 3, i, ["user", "assistant", None, "a: b"][i % 4], text) for i, text in enumerate(hard)] + [(7, None, "user", "x")] * 2
+    rows = [(i % 3, i, ["user", "assistant", None, "a: b", "  user", " ### x\n"][i % 6], text) for i, text in enumerate(hard)] + [(7, None, "user", "x")] * 2
     got = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))
     for r in got.select("conv_id", "formatted", chat_format.parse(got.formatted).alias("turns")).collect():
         assert [tuple(t) for t in r.turns] == [(role or "", text or "") for c, _, role, text in rows if c == r.conv_id]

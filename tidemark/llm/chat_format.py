@@ -38,15 +38,15 @@ def render(role: Column, text: Column) -> Column:
 def parse(formatted: Column) -> Column:
     """The turns of a formatted text, as an array of ``role, text``.
 
-    A turn starts at every ``###``. Its role ends at the first colon and its text at
-    the first closing mark after that.
+    A turn starts at every ``###``. After one space comes its role, which ends at the first
+    colon. Its text ends at the first closing mark after that.
     """
     parts = F.filter(F.split(formatted, OPEN.strip()), lambda part: part != "")
 
     def turn(part: Column) -> Column:
         role = F.substring_index(part, BETWEEN, 1)
         rest = F.substr(part, F.char_length(role) + len(BETWEEN) + 1)
-        return F.struct(unescape(F.ltrim(role)).alias("role"), unescape(F.substring_index(rest, CLOSE, 1)).alias("text"))
+        return F.struct(unescape(F.substr(role, F.lit(2))).alias("role"), unescape(F.substring_index(rest, CLOSE, 1)).alias("text"))
 
     return F.transform(parts, turn)
 
@@ -65,13 +65,16 @@ def format_conversations(turns: DataFrame, id_col: str = "conv_id", turn_col: st
     """
     rows = turns.select(F.col(id_col).alias("conv_id"), F.col(turn_col).alias("turn"),
                         F.coalesce(F.col(role_col), F.lit("")).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    read_back = parse(render(F.col("role"), F.col("text")))
-    same = (F.size(read_back) == 1) & (read_back[0]["role"] == F.col("role")) & (read_back[0]["text"] == F.col("text"))
-    written = rows.withColumn("plain", same).select(
-        "conv_id",
-        F.struct("turn", "role", "text",
-                 F.when(F.col("plain"), F.col("role")).otherwise(escape(F.col("role"))).alias("written_role"),
-                 F.when(F.col("plain"), F.col("text")).otherwise(escape(F.col("text"))).alias("written_text")).alias("t"))
+    def intact(role: Column, text: Column) -> Column:
+        """A turn as it is written, if the parser reads the source back from it, and null otherwise."""
+        read_back = parse(render(role, text))
+        same = (F.size(read_back) == 1) & (read_back[0]["role"] == F.col("role")) & (read_back[0]["text"] == F.col("text"))
+        return F.when(same, F.struct(role.alias("role"), text.alias("text")))
+
+    written = F.coalesce(intact(F.col("role"), F.col("text")), intact(escape(F.col("role")), escape(F.col("text"))),
+                         F.raise_error(F.lit("a turn does not survive its round trip")).cast("struct<role:string,text:string>"))
+    written = rows.withColumn("written", written).select("conv_id", F.struct(
+        "turn", "role", "text", F.col("written.role").alias("written_role"), F.col("written.text").alias("written_text")).alias("t"))
 
     def cut(t: Column) -> Column:
         piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
