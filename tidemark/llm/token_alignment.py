@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.frames import map_batches, stored
 from tidemark.llm.textarrays import BYTE_VALUES, Block, RangeHash, blocks
 
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 150_000
 WORDS_IN_LINE = 64
-BLOCK_BYTES = 4 << 20
+LINES_AT_ONCE = 64
+BLOCK_BYTES = 1 << 20
 PIECE_SPACE = "▁"
 
 # A word may only end in a byte that is no part of any white space, neither ASCII nor a last byte of a longer one.
@@ -144,12 +145,16 @@ class WordAlignments:
 
     def _tokenize(self, lines: list[bytes]) -> list[tuple[list[int], list[int]] | None]:
         """Both token lists of every line, or None where the tokens do not spell the line."""
-        texts = [line.decode() for line in lines]
-        first = [encoded.ids for encoded in self.first.encode_batch_fast(texts, add_special_tokens=False)]
-        # The model puts a space in front by itself, but of nothing it makes nothing.
-        second = [ids or [self.second.piece_to_id(PIECE_SPACE)] for ids in self.second.encode([text[1:] for text in texts], num_threads=1)]
-        return [(a, b) if line == b"".join([self.first_bytes[i] for i in a]) == b"".join([self.second_bytes[i] for i in b]) else None
-                for line, a, b in zip(lines, first, second)]
+        found = []
+        for at in range(0, len(lines), LINES_AT_ONCE):  # the tokenizers hold far more for each token than its id
+            part = lines[at : at + LINES_AT_ONCE]
+            texts = [line.decode() for line in part]
+            first = [encoded.ids for encoded in self.first.encode_batch_fast(texts, add_special_tokens=False)]
+            # The model puts a space in front by itself, but of nothing it makes nothing.
+            second = [ids or [self.second.piece_to_id(PIECE_SPACE)] for ids in self.second.encode([text[1:] for text in texts], num_threads=1)]
+            found += [(a, b) if line == b"".join([self.first_bytes[i] for i in a]) == b"".join([self.second_bytes[i] for i in b]) else None
+                      for line, a, b in zip(part, first, second)]
+        return found
 
     def _align(self, word_ends: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
         if not len(word_ends):
