@@ -30,6 +30,9 @@ MODEL_JOBS = [
     "v_currency_rates_latest",
     "v_currency_rates_with_inverse", "d_date", "d_country", "vw_country_directory",
     "vw_currency_rates_summary", "top_k_preview",
+    "workforce_movements", "organization_headcount", "employee_comp_as_of", "job_history_as_of_changes",
+    "account_budget_rollup", "budget_variance_by_account_type", "budget_in_reporting_currency",
+    "unresolved_references",
 ]
 
 # Jobs that write (ingest, refresh, snapshot, deploy, audit, extracts) report

@@ -505,6 +505,125 @@ LEFT JOIN job_history j
 GROUP BY 1, 2
 ORDER BY 1 ASC NULLS LAST, 2 ASC NULLS LAST"""
 
+# Rosters of all month-ends; each is compared with the one before it.
+WORKFORCE_MOVEMENTS_SQL = _ctes(*HR_HISTORIES, JOB_EVENTS, JOB_HISTORY, CALENDAR, """ends AS (
+  SELECT full_date AS d, lag(full_date) OVER (ORDER BY full_date) AS p
+  FROM (SELECT DISTINCT full_date FROM calendar WHERE is_month_end AND full_date IS NOT NULL)),
+roster AS (
+  SELECT e.d, e.p, v.employee_id, j.department_name
+  FROM ends e
+  JOIN emp_hist v ON v.is_active AND v.valid_from <= CAST(e.d AS TIMESTAMP) AND CAST(e.d AS TIMESTAMP) <= v.valid_to
+  LEFT JOIN job_history j ON j.employee_id = v.employee_id AND j.valid_from <= e.d AND e.d <= j.valid_to),
+pairs AS (
+  SELECT e.d, now.d IS NOT NULL AS is_now, was.d IS NOT NULL AS was_then, now.department_name AS new_name,
+         was.department_name AS old_name
+  FROM (SELECT DISTINCT e.d, e.p, r.employee_id FROM ends e JOIN roster r ON r.d IN (e.d, e.p) WHERE e.p IS NOT NULL) e
+  LEFT JOIN roster now ON now.d = e.d AND now.employee_id IS NOT DISTINCT FROM e.employee_id
+  LEFT JOIN roster was ON was.d = e.p AND was.employee_id IS NOT DISTINCT FROM e.employee_id)""") + """
+SELECT d AS month_end_date, department_name, CAST(sum(joined) AS BIGINT) AS joiners, CAST(sum(gone) AS BIGINT) AS leavers,
+       CAST(sum(moved_in) AS BIGINT) AS transfers_in, CAST(sum(moved_out) AS BIGINT) AS transfers_out
+FROM (SELECT d, new_name AS department_name, CAST(NOT was_then AS INT) AS joined, 0 AS gone,
+             CAST(was_then AND new_name IS DISTINCT FROM old_name AS INT) AS moved_in, 0 AS moved_out
+      FROM pairs WHERE is_now
+      UNION ALL
+      SELECT d, old_name, 0, CAST(NOT is_now AS INT), 0, CAST(is_now AND new_name IS DISTINCT FROM old_name AS INT)
+      FROM pairs WHERE was_then)
+GROUP BY 1, 2 HAVING sum(joined + gone + moved_in + moved_out) > 0"""
+
+ORGANIZATION_HEADCOUNT_SQL = _ctes(*HR_ALL) + """
+SELECT manager_employee_id, CAST(count(DISTINCT employee_id) FILTER (WHERE direct) AS BIGINT) AS direct_reports,
+       CAST(count(DISTINCT employee_id) AS BIGINT) AS total_reports
+FROM (WITH RECURSIVE up AS (
+        SELECT DISTINCT employee_id, current_manager_employee_id AS manager_employee_id FROM snapshot
+        WHERE is_active AND employee_id IS NOT NULL AND current_manager_employee_id IS NOT NULL
+        UNION
+        SELECT up.employee_id, s.current_manager_employee_id
+        FROM up JOIN snapshot s ON s.employee_id = up.manager_employee_id
+        WHERE s.current_manager_employee_id IS NOT NULL)
+      SELECT up.*, (employee_id, manager_employee_id) IN (
+        SELECT (employee_id, current_manager_employee_id) FROM snapshot WHERE is_active) AS direct
+      FROM up WHERE employee_id <> manager_employee_id)
+GROUP BY 1"""
+
+EMPLOYEE_COMP_AS_OF_SQL = _ctes(EMP_BASE, EMP_HIST, PAY_EVENTS) + """
+SELECT v.employee_id, v.first_name || ' ' || v.last_name AS employee_name, p.salary_amount, p.bonus_target_pct,
+       p.currency_code, p.change_reason, p.effective_date AS salary_effective_date
+FROM emp_hist v
+LEFT JOIN (SELECT * FROM pay_events WHERE effective_date <= DATE '2025-06-30'
+           QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY effective_date DESC) = 1) p
+  ON p.employee_id = v.employee_id
+WHERE v.is_active AND v.valid_from <= TIMESTAMP '2025-06-30' AND TIMESTAMP '2025-06-30' <= v.valid_to"""
+
+JOB_HISTORY_AS_OF_CHANGES_SQL = _ctes(*HR_HISTORIES, JOB_EVENTS, JOB_HISTORY) + """
+SELECT h.employee_id, h.valid_from, h.department_id, h.department_name, d.department_name AS current_department_name,
+       CASE WHEN d.department_id IS NOT NULL THEN
+         (h.department_name, h.business_unit, h.cost_center) IS DISTINCT FROM (d.department_name, d.business_unit, d.cost_center)
+       END AS department_changed,
+       h.job_id, h.job_title, j.job_title AS current_job_title,
+       CASE WHEN j.job_id IS NOT NULL THEN
+         (h.job_title, h.job_family, h.job_level, h.grade_band) IS DISTINCT FROM (j.job_title, j.job_family, j.job_level, j.grade_band)
+       END AS job_changed
+FROM job_history h
+LEFT JOIN (SELECT * FROM dept_hist WHERE is_current) d ON d.department_id = h.department_id
+LEFT JOIN (SELECT * FROM job_hist WHERE is_current) j ON j.job_id = h.job_id"""
+
+ACCOUNT_BUDGET_ROLLUP_SQL = _ctes(BUDGET_VARIANCE) + """
+SELECT a.account_id, a.account_name, i.fiscal_year, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(sum(i.budget_amount) AS DECIMAL(28,2)) AS total_budget, CAST(sum(i.actual_amount) AS DECIMAL(28,2)) AS total_actual,
+       CAST(sum(i.actual_amount - i.budget_amount) AS DECIMAL(29,2)) AS total_variance
+FROM (WITH RECURSIVE up AS (
+        SELECT account_id AS below, account_id AS account FROM accounts WHERE account_id IS NOT NULL
+        UNION
+        SELECT up.below, a.parent_account_id FROM up JOIN accounts a ON a.account_id = up.account
+        WHERE a.parent_account_id IS NOT NULL)
+      SELECT * FROM up) u
+JOIN accounts a ON a.account_id = u.account
+JOIN items i ON i.account_id = u.below
+GROUP BY 1, 2, 3"""
+
+BUDGET_VARIANCE_BY_ACCOUNT_TYPE_SQL = _ctes(BUDGET_VARIANCE) + f"""
+SELECT account_type, fiscal_year, total_budget, total_actual, total_variance,
+       {_round_ratio('total_variance', 'total_budget')} AS variance_pct
+FROM (SELECT account_type, fiscal_year, CAST(sum(budget_amount) AS DECIMAL(28,2)) AS total_budget,
+             CAST(sum(actual_amount) AS DECIMAL(28,2)) AS total_actual,
+             CAST(sum(variance_amount) AS DECIMAL(29,2)) AS total_variance
+      FROM fact GROUP BY 1, 2)
+ORDER BY fiscal_year DESC NULLS FIRST, account_type ASC NULLS LAST"""
+
+# Every earlier quote is tried for each line; direct ones win on equal dates.
+BUDGET_IN_REPORTING_CURRENCY_SQL = _ctes(RATES, f"""lines AS (
+  SELECT *, CASE WHEN fiscal_quarter BETWEEN 1 AND 4 THEN
+    last_day(CAST(make_date(fiscal_year - 1, 4, 1) + to_months(3 * fiscal_quarter - 1) AS DATE)) END AS quarter_end
+  FROM ({V_BUDGET_ITEMS_SQL})),
+quotes AS (
+  SELECT b.*, EXISTS (SELECT 1 FROM latest l WHERE l.rate_date = b.rate_date AND l.base_currency = b.from_currency
+                      AND l.target_currency = b.to_currency AND l.exchange_rate = b.rate) AS direct
+  FROM both_ways b WHERE b.to_currency = 'QLD' AND b.from_currency <> 'QLD' AND b.rate > 0),
+found AS (
+  SELECT k.currency_code, k.quarter_end, q.rate_date, q.rate
+  FROM (SELECT DISTINCT currency_code, quarter_end FROM lines) k
+  JOIN quotes q ON q.from_currency = k.currency_code AND q.rate_date <= k.quarter_end
+  QUALIFY row_number() OVER (PARTITION BY k.currency_code, k.quarter_end ORDER BY q.rate_date DESC, q.direct DESC) = 1),
+rated AS (
+  SELECT l.*, f.rate_date, CASE WHEN l.currency_code = 'QLD' THEN 1 ELSE f.rate END AS used
+  FROM lines l LEFT JOIN found f ON f.currency_code = l.currency_code AND f.quarter_end = l.quarter_end)""") + """
+SELECT budget_id, fiscal_year, fiscal_quarter, currency_code, rate_date, CAST(used AS DECIMAL(18,8)) AS rate,
+       CAST(round(CAST(budget_amount AS DECIMAL(18,2)) * CAST(used AS DECIMAL(18,8)), 2) AS DECIMAL(28,2)) AS budget_converted,
+       CAST(round(CAST(actual_amount AS DECIMAL(18,2)) * CAST(used AS DECIMAL(18,8)), 2) AS DECIMAL(28,2)) AS actual_converted
+FROM rated"""
+
+UNRESOLVED_REFERENCES_SQL = _ctes(JOB_EVENTS, PAY_EVENTS, f"items AS ({V_BUDGET_ITEMS_SQL})") + "\nUNION ALL\n".join(
+    f"""SELECT '{model}' AS model_name, '{column}' AS column_name, {column} AS missing_id, CAST(count(*) AS BIGINT) AS row_count
+FROM {rows} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {master} WHERE {key} IS NOT NULL) GROUP BY {column}"""
+    for model, rows, column, master, key in [
+        ("v_employee_job_events", "job_events", "employee_id", "employees_raw", "employee_id"),
+        ("v_employee_job_events", "job_events", "manager_employee_id", "employees_raw", "employee_id"),
+        ("v_employee_job_events", "job_events", "job_id", "jobs_raw", "job_id"),
+        ("v_employee_job_events", "job_events", "department_id", "departments_raw", "department_id"),
+        ("v_compensation_events", "pay_events", "employee_id", "employees_raw", "employee_id"),
+        ("v_budget_items", "items", "cost_center_id", "cost_centers_raw", "cost_center_id"),
+        ("v_budget_items", "items", "account_id", "gl_accounts_raw", "account_id")])
+
 # ------------------------------------------------------------------ operations
 
 MODEL_SQL = {

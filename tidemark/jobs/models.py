@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import sort_asc, sort_desc
-from tidemark.plans import hr
+from tidemark.plans import audit, finance, hr
 from tidemark.plans.hr import DEFAULT_AS_OF
 from tidemark.plans.warehouse import Warehouse
 
@@ -266,3 +266,48 @@ def top_k_preview(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     report = Warehouse(spark, root).vw_currency_rates_summary
     return report.orderBy(*sort_desc("rate_date"),
                           *sort_asc("currency_pair", "rate", "source_system")).limit(k)
+
+
+def workforce_movements(spark: SparkSession, root: str) -> DataFrame:
+    """Joiners, leavers and transfers per department name between consecutive month-ends."""
+    wh = Warehouse(spark, root)
+    return hr.workforce_movements(wh.v_employees_history, wh.v_employee_job_history, wh.d_date)
+
+
+def organization_headcount(spark: SparkSession, root: str) -> DataFrame:
+    """Active employees who report to each manager, directly and at any depth."""
+    return hr.organization_headcount(Warehouse(spark, root).v_employee_current_snapshot)
+
+
+def employee_comp_as_of(spark: SparkSession, root: str, on: dt.date | str = "2025-06-30") -> DataFrame:
+    """Pay in force on a past or future date for every employee active then."""
+    wh = Warehouse(spark, root)
+    return hr.employee_comp_as_of(wh.v_employees_history, wh.v_compensation_events, on)
+
+
+def job_history_as_of_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Job intervals, with flags where their department or job looks different today."""
+    wh = Warehouse(spark, root)
+    return hr.job_history_as_of_changes(wh.v_employee_job_history, wh.v_departments_current, wh.v_jobs_current)
+
+
+def account_budget_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Budget and actuals per ledger account and fiscal year, with all accounts below it."""
+    wh = Warehouse(spark, root)
+    return finance.account_budget_rollup(wh.v_budget_items, wh.v_gl_accounts)
+
+
+def budget_variance_by_account_type(spark: SparkSession, root: str) -> DataFrame:
+    """Budget, actual and variance by ledger account type and fiscal year, newest first."""
+    return finance.budget_variance_by_account_type(Warehouse(spark, root).v_budget_with_variance)
+
+
+def budget_in_reporting_currency(spark: SparkSession, root: str, currency: str = "QLD") -> DataFrame:
+    """Every budget line in one currency, at the rate in force when its fiscal quarter ends."""
+    wh = Warehouse(spark, root)
+    return finance.budget_in_reporting_currency(wh.v_budget_items, wh.v_currency_rates_latest, currency)
+
+
+def unresolved_references(spark: SparkSession, root: str) -> DataFrame:
+    """Ids in events and budget lines that no master table holds."""
+    return audit.unresolved_references(Warehouse(spark, root))

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.exprs import round_ratio
+
 RATE_TYPE = "decimal(18,8)"
 
 
 def reciprocal(rate: str, scale: int = 8) -> F.Column:
     """``1 / rate`` rounded once to ``scale`` decimals, half away from zero; NULL for 0 or NULL."""
-    r = F.col(rate)
-    one = F.lit(1).cast("decimal(1,0)")
-    return F.when(r != 0, F.round(F.try_divide(one, r), scale)).cast(RATE_TYPE)
+    return round_ratio(F.lit(1).cast("decimal(1,0)"), rate, factor=1, scale=scale, result_type=RATE_TYPE)
 
 
 def with_inverse_rates(rates: DataFrame, base: str = "base_currency",
@@ -35,3 +35,33 @@ def with_inverse_rates(rates: DataFrame, base: str = "base_currency",
     return exploded.where(F.col("_dir").isNotNull()).select(
         "rate_date", "_dir.from_currency", "_dir.to_currency", "_dir.rate", "_dir.inverse_rate",
         "source_system")
+
+
+def _quarter_end(day: str) -> F.Column:
+    return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
+
+
+def rates_at_quarter_ends(rates_latest: DataFrame, wanted: DataFrame, target: str) -> DataFrame:
+    """The latest rate into ``target`` on or before the end of each wanted quarter.
+
+    ``wanted`` has ``currency_code`` and ``quarter_end``, a calendar quarter's last day. Quotes in
+    either direction count, if their rate is above zero. On one date a direct quote beats a
+    reversed one. The result adds ``rate_date`` and ``rate``.
+
+    Each quarter keeps its latest quote, and quarters without one take that of the quarter
+    before. So a currency needs one row a quarter, not one for every quote and quarter.
+    """
+    direct = F.col("target_currency") == target
+    into = rates_latest.where((direct | (F.col("base_currency") == target)) & (F.col("base_currency") != F.col("target_currency"))).select(
+        F.when(direct, F.col("base_currency")).otherwise(F.col("target_currency")).alias("currency_code"), "rate_date",
+        F.when(direct, F.col("exchange_rate")).otherwise(reciprocal("exchange_rate")).alias("rate"), direct.alias("direct"))
+    quote = F.struct("rate_date", "direct", "rate")
+    quarterly = into.where((F.col("rate") > 0) & F.col("rate_date").isNotNull()).groupBy(
+        "currency_code", _quarter_end("rate_date").alias("quarter_end")).agg(F.max(quote).alias("quote"))
+    asked = wanted.where(F.col("currency_code").isNotNull() & F.col("quarter_end").isNotNull()).select(
+        "currency_code", "quarter_end", F.lit(None).cast(quarterly.schema["quote"].dataType).alias("quote"), F.lit(True).alias("asked"))
+    both = quarterly.withColumn("asked", F.lit(False)).unionByName(asked).groupBy("currency_code", "quarter_end").agg(
+        F.max("quote").alias("quote"), F.max("asked").alias("asked"))
+    until = Window.partitionBy("currency_code").orderBy("quarter_end")
+    filled = both.withColumn("quote", F.last("quote", ignorenulls=True).over(until))
+    return filled.where("asked").select("currency_code", "quarter_end", "quote.rate_date", "quote.rate")

@@ -64,3 +64,40 @@ def raw_audit_approx(wh: Warehouse, lg_k: int = SKETCH_LG_K) -> DataFrame:
         "duplicate_share",
         F.when(F.col("row_count") > 0,
                F.lit(1.0) - F.col("approx_distinct_keys") / F.col("row_count")).cast("double"))
+
+
+# Columns that name rows of a master table: (model, column, master table, id column).
+REFERENCES = (
+    ("v_employee_job_events", "employee_id", "employees_raw", "employee_id"),
+    ("v_employee_job_events", "manager_employee_id", "employees_raw", "employee_id"),
+    ("v_employee_job_events", "job_id", "jobs_raw", "job_id"),
+    ("v_employee_job_events", "department_id", "departments_raw", "department_id"),
+    ("v_compensation_events", "employee_id", "employees_raw", "employee_id"),
+    ("v_budget_items", "cost_center_id", "cost_centers_raw", "cost_center_id"),
+    ("v_budget_items", "account_id", "gl_accounts_raw", "account_id"),
+)
+
+
+def unresolved_references(wh: Warehouse) -> DataFrame:
+    """Ids that events or budget lines refer to but no master table holds, with the rows affected.
+
+    References of all columns and the ids of all master tables form one tagged union, counted
+    per master table and id. So one shuffle serves every check, and it moves one partial count
+    per id and task, however many rows a hot id has.
+    """
+    models = {model: wh.model(model) for model, *_ in REFERENCES}
+    masters = dict.fromkeys((master, key) for *_, master, key in REFERENCES)
+    numbers = {model: [(i, column, master) for i, (own, column, master, _) in enumerate(REFERENCES) if own == model]
+               for model in models}
+    uses = [rows.select(F.inline(F.array(*[
+        F.struct(F.lit(master).alias("master"), F.col(column).alias("id"), F.lit(i).alias("check"))
+        for i, column, master in numbers[model]]))) for model, rows in models.items()]
+    known = [wh.raw(master).select(F.lit(master).alias("master"), F.col(key).alias("id"), F.lit(-1).alias("check"))
+             for master, key in masters]
+    union = reduce(DataFrame.unionByName, [*uses, *known]).where(F.col("id").isNotNull())
+    tallies = [F.count(F.when(F.col("check") == i, 1)).alias(f"n{i}") for i in range(len(REFERENCES))]
+    missing = union.groupBy("master", "id").agg(F.max(F.col("check") == -1).alias("known"), *tallies).where("NOT known")
+    findings = F.array(*[F.struct(F.lit(model).alias("model_name"), F.lit(column).alias("column_name"),
+                                  F.col("id").alias("missing_id"), F.col(f"n{i}").alias("row_count"))
+                         for i, (model, column, *_) in enumerate(REFERENCES)])
+    return missing.select(F.inline(findings)).where("row_count > 0")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import round_ratio, sort_asc, sort_desc
 from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.hierarchy import added_up, doubled_links, merged_loops
 from tidemark.operators.keys import dense_key
+from tidemark.operators.rates import rates_at_quarter_ends
 
 BUDGET_ITEM_COLUMNS = [
     "budget_id", "fiscal_year", "fiscal_quarter", "cost_center_id", "account_id",
@@ -125,3 +127,67 @@ def vw_cost_center_summary(fact: DataFrame, cost_center_dim: DataFrame) -> DataF
     return (totals.select("cost_center_name", "division", "budget_owner", "total_budget",
                           "total_actual", status.alias("over_under_budget"))
             .orderBy(*sort_asc("division", "cost_center_name")))
+
+
+def budget_variance_by_account_type(budget_with_variance: DataFrame) -> DataFrame:
+    """Totals and variance percentage by account type and fiscal year, newest first.
+
+    Lines of unknown accounts fall under a NULL type. As by division, a line without an
+    actual counts toward the budget total but not the variance.
+    """
+    totals = budget_with_variance.groupBy("account_type", "fiscal_year").agg(
+        F.sum("budget_amount").alias("total_budget"),
+        F.sum("actual_amount").alias("total_actual"),
+        F.sum("variance_amount").alias("total_variance"),
+    )
+    return (totals.withColumn("variance_pct", round_ratio("total_variance", "total_budget"))
+            .orderBy(*sort_desc("fiscal_year"), *sort_asc("account_type")))
+
+
+def account_budget_rollup(items: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Totals per ledger account and fiscal year, each account with all accounts below it.
+
+    Lines are summed by account and year first, so the hierarchy only carries those
+    sums. Accounts whose parents form a loop are below one another and share their totals.
+    """
+    accounts = accounts.where(F.col("account_id").isNotNull())
+    nodes = accounts.select(F.col("account_id").alias("node"))
+    links = accounts.select(F.col("account_id").alias("node"), F.col("parent_account_id").alias("parent")).join(
+        nodes.withColumnRenamed("node", "parent"), "parent", "left_semi")
+    between, groups = merged_loops(links, nodes)
+    own = items.groupBy(F.col("account_id").alias("node"), "fiscal_year").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("budget_amount").alias("total_budget"),
+        F.sum("actual_amount").alias("total_actual"),
+        F.sum(F.col("actual_amount") - F.col("budget_amount")).alias("total_variance"),
+    )
+    values = own.join(groups, "node").drop("node").withColumnRenamed("group", "node")
+    totals = added_up(values, doubled_links(between), ["fiscal_year"]).withColumnRenamed("node", "group")
+    named = groups.join(accounts, groups["node"] == accounts["account_id"]).select("group", "account_id", "account_name")
+    return named.join(totals, "group").select(
+        "account_id", "account_name", "fiscal_year", "line_count",
+        F.col("total_budget").cast("decimal(28,2)").alias("total_budget"),
+        F.col("total_actual").cast("decimal(28,2)").alias("total_actual"),
+        F.col("total_variance").cast("decimal(29,2)").alias("total_variance"))
+
+
+def fiscal_quarter_end(year: str = "fiscal_year", quarter: str = "fiscal_quarter") -> F.Column:
+    """Last day of a fiscal quarter. Years start in April and are named for the year they end in."""
+    known = F.col(year).between(1, 9999) & F.col(quarter).between(1, 4)
+    start = F.make_date(F.when(known, F.col(year) - 1), F.lit(4), F.lit(1))
+    return F.last_day(F.add_months(start, 3 * F.col(quarter) - 1))
+
+
+def budget_in_reporting_currency(items: DataFrame, rates_latest: DataFrame, currency: str) -> DataFrame:
+    """Budget lines converted at the rate in force when their fiscal quarter ends.
+
+    The rate is looked up once for each currency and quarter, and then joined to the lines.
+    Lines in the reporting currency keep their amounts.
+    """
+    lines = items.withColumn("quarter_end", fiscal_quarter_end())
+    rates = rates_at_quarter_ends(rates_latest, lines.select("currency_code", "quarter_end").distinct(), currency)
+    joined = lines.join(rates, ["currency_code", "quarter_end"], "left")
+    rate = F.when(F.col("currency_code") == currency, F.lit(1)).otherwise(F.col("rate")).cast("decimal(18,8)")
+    converted = lambda amount: F.round(F.col(amount) * rate, 2).cast("decimal(28,2)")
+    return joined.select("budget_id", "fiscal_year", "fiscal_quarter", "currency_code", "rate_date", rate.alias("rate"),
+                         converted("budget_amount").alias("budget_converted"), converted("actual_amount").alias("actual_converted"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import (
@@ -20,9 +20,11 @@ from tidemark.functions.exprs import (
     year_boundaries,
 )
 from tidemark.operators.dedup import latest_per_key
+from tidemark.operators.hierarchy import counted_below
 from tidemark.operators.history import NEXT_RECORD, effective_intervals, scd2_history
 from tidemark.operators.keys import dense_key
 from tidemark.operators.temporal import point_in_time_join
+from tidemark.sources.store import stored_once
 
 EMPLOYEE_ATTRS = [
     "first_name", "last_name", "gender", "ethnicity", "date_of_birth", "hire_date",
@@ -400,6 +402,16 @@ def vw_tenure_by_department(employee_dim: DataFrame,
 
 # ---------------------------------------------------------------- point-in-time workforce
 
+def active_on(employees_history: DataFrame, day: F.Column) -> DataFrame:
+    """Employees with an active history version that contains ``day`` at 00:00:00."""
+    at = midnight(day)
+    return employees_history.where(
+        (F.col("valid_from") <= at) & (at <= F.col("valid_to")) & F.col("is_active")
+    ).select("employee_id",
+             concat_or_null("first_name", F.lit(" "), "last_name").alias("employee_name"),
+             "employment_type")
+
+
 def roster_as_of(employees_history: DataFrame, job_history: DataFrame,
                  on: dt.date | str) -> DataFrame:
     """Employees active on date ``on`` with the job, department and manager in force then.
@@ -409,12 +421,7 @@ def roster_as_of(employees_history: DataFrame, job_history: DataFrame,
     history.
     """
     day = F.lit(on).cast("date")
-    at = midnight(day)
-    versions = employees_history.where(
-        (F.col("valid_from") <= at) & (at <= F.col("valid_to")) & F.col("is_active")
-    ).select("employee_id",
-             concat_or_null("first_name", F.lit(" "), "last_name").alias("employee_name"),
-             "employment_type")
+    versions = active_on(employees_history, day)
     jobs = job_history.where((F.col("valid_from") <= day) & (day <= F.col("valid_to"))).select(
         F.col("employee_id").alias("_job_emp"), "department_id", "department_name", "job_id",
         "job_title", "manager_name")
@@ -423,59 +430,158 @@ def roster_as_of(employees_history: DataFrame, job_history: DataFrame,
         "job_id", "job_title", "manager_name")
 
 
-def _months_between(start: F.Column, end: F.Column) -> F.Column:
-    """Month starts from ``start``'s month to ``end``'s month (both dates)."""
-    return F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))
+def employee_comp_as_of(employees_history: DataFrame, comp_events: DataFrame,
+                        on: dt.date | str) -> DataFrame:
+    """Employees active on date ``on`` with the pay of their latest event on or before it."""
+    day = F.lit(on).cast("date")
+    pay = ["salary_amount", "bonus_target_pct", "currency_code", "change_reason"]
+    latest = comp_events.where(F.col("effective_date") <= day).groupBy(
+        F.col("employee_id").alias("_pay_emp")).agg(
+        F.max_by(F.struct(*pay, F.col("effective_date").alias("salary_effective_date")),
+                 "effective_date").alias("_pay"))
+    people = active_on(employees_history, day)
+    return people.join(latest, people["employee_id"] == latest["_pay_emp"], "left").select(
+        "employee_id", "employee_name", "_pay.*")
+
+
+def job_history_as_of_changes(job_history: DataFrame, departments_current: DataFrame,
+                              jobs_current: DataFrame) -> DataFrame:
+    """Job intervals whose department and job attributes are compared with today's.
+
+    A flag is NULL where the id is NULL or has no current row.
+    """
+
+    def today(current: DataFrame, key: str, columns: list[str]) -> DataFrame:
+        return current.select(F.col(key).alias(f"_{key}"), *[F.col(c).alias(f"_{c}") for c in columns])
+
+    def changed(key: str, columns: list[str]) -> F.Column:
+        differs = F.lit(False)
+        for c in columns:
+            differs = differs | ~F.col(c).eqNullSafe(F.col(f"_{c}"))
+        return F.when(F.col(f"_{key}").isNotNull(), differs)
+
+    department = ["department_name", "business_unit", "cost_center"]
+    job = ["job_title", "job_family", "job_level", "grade_band"]
+    joined = (job_history
+              .join(today(departments_current, "department_id", department),
+                    F.col("department_id") == F.col("_department_id"), "left")
+              .join(today(jobs_current, "job_id", job), F.col("job_id") == F.col("_job_id"), "left"))
+    return joined.select(
+        "employee_id", "valid_from", "department_id", "department_name",
+        F.col("_department_name").alias("current_department_name"),
+        changed("department_id", department).alias("department_changed"),
+        "job_id", "job_title", F.col("_job_title").alias("current_job_title"),
+        changed("job_id", job).alias("job_changed"))
+
+
+def organization_headcount(snapshot: DataFrame) -> DataFrame:
+    """Active employees below every manager, directly and at any depth."""
+    links = snapshot.select(F.col("employee_id").alias("node"),
+                            F.col("current_manager_employee_id").alias("parent"), "is_active")
+    links = stored_once(links.where(F.col("node").isNotNull()), "reporting-lines")
+    active = links.where(F.col("is_active")).select("node")
+    lines = links.select("node", "parent").where(F.col("parent").isNotNull())
+    direct = (links.where(F.col("is_active") & (F.col("node") != F.col("parent")))
+              .select("node", "parent").distinct()
+              .groupBy(F.col("parent").alias("node")).agg(F.count(F.lit(1)).alias("direct_reports")))
+    total = counted_below(lines, active).where(F.col("below") > 0)
+    return total.join(direct, "node", "left").select(
+        F.col("node").alias("manager_employee_id"),
+        F.coalesce("direct_reports", F.lit(0)).cast("bigint").alias("direct_reports"),
+        F.col("below").alias("total_reports"))
+
+
+# ---------------------------------------------------------------- month-ends
+
+def month_ends(calendar_dim: DataFrame) -> list[dt.date]:
+    """The flagged month-end dates of the calendar in order: one value a month."""
+    rows = calendar_dim.where(F.col("is_month_end") & F.col("full_date").isNotNull()).select(
+        "full_date").distinct().collect()
+    return sorted(r["full_date"] for r in rows)
+
+
+def staffed_spans(employees_history: DataFrame, job_history: DataFrame,
+                  ends: list[dt.date]) -> DataFrame:
+    """Which month-ends each employee spends active in one department, as spans of their numbers.
+
+    Columns: ``employee_id``, ``department_name``, ``first`` and ``last`` (positions in
+    ``ends``). At each month-end these are the rows of ``roster_as_of``. A span stays one row,
+    however many months it covers. Spans of one employee never overlap.
+    """
+    days = F.lit(ends).cast("array<date>")
+    before = lambda at: F.size(F.filter(days, lambda day: midnight(day) < at))
+    until = lambda at: F.size(F.filter(days, lambda day: midnight(day) <= at)) - 1
+    versions = employees_history.where(F.col("is_active") & F.col("valid_from").isNotNull()).select(
+        "employee_id", before(F.col("valid_from")).alias("_from"), until(F.col("valid_to")).alias("_to")
+    ).where(F.col("_from") <= F.col("_to"))
+    # Job intervals follow each other without gaps, so only the time before the first one has no department.
+    order = Window.partitionBy("employee_id").orderBy("valid_from")
+    dated = job_history.where(F.col("valid_from").isNotNull() & F.col("employee_id").isNotNull()).select(
+        "employee_id", "department_name", before(midnight("valid_from")).alias("_start"),
+        until(midnight("valid_to")).alias("_end"), (F.row_number().over(order) == 1).alias("_is_first"))
+    span = lambda name, start, end: F.struct(name.alias("department_name"), start.alias("_start"), end.alias("_end"))
+    own = span(F.col("department_name"), F.col("_start"), F.col("_end"))
+    none = span(F.lit(None).cast("string"), F.lit(0), F.col("_start") - 1)
+    jobs = dated.select(F.col("employee_id").alias("_job_emp"), F.inline(
+        F.when(F.col("_is_first"), F.array(none, own)).otherwise(F.array(own)))).where("_start <= _end")
+    joined = versions.join(jobs, (versions["employee_id"] == jobs["_job_emp"])
+                           & (F.col("_start") <= F.col("_to")) & (F.col("_from") <= F.col("_end")), "left")
+    return joined.select("employee_id", "department_name",
+                         F.greatest("_from", F.coalesce("_start", F.lit(0))).alias("first"),
+                         F.least("_to", F.coalesce("_end", F.lit(len(ends)))).alias("last"))
+
+
+def _date_at(ends: list[dt.date], position: str) -> F.Column:
+    return F.get(F.lit(ends).cast("array<date>"), F.col(position))
 
 
 def headcount_by_month_end(employees_history: DataFrame, job_history: DataFrame,
                            calendar_dim: DataFrame) -> DataFrame:
     """Active headcount by department name on every flagged month-end date.
 
-    Each dated row is one (employee, month-end) roster row, the same rows
-    ``roster_as_of`` gives for that date.  Instead of pairing every version with
-    every date (a range join), each version and each job interval is expanded
-    to the months it overlaps, clipped to the calendar's span, and joined on
-    (month) and then (employee, month) equality, with the exact interval test
-    as a residual condition.  The month-end list is calendar-sized and
-    broadcast behind a size check.
+    Each span adds one where it begins and takes one away after it ends. Running sums over these
+    changes give the headcounts, so the rows grow with the changes and not with the months
+    that people stay. Each dated count is that of the rows ``roster_as_of`` gives.
     """
-    ends = calendar_dim.where(F.col("is_month_end") & F.col("full_date").isNotNull()).select(
-        F.col("full_date").alias("month_end_date"),
-        F.trunc("full_date", "month").alias("_month")).distinct()
-    # The calendar's span: one aggregate row, read back as two literals.
-    bounds = ends.agg(F.min("month_end_date").alias("lo"), F.max("month_end_date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        lo = hi = F.lit(None).cast("date")
-    else:
-        lo, hi = F.lit(bounds["lo"]), F.lit(bounds["hi"])
-
-    versions = (employees_history
-                .where(F.col("is_active") & F.col("valid_from").isNotNull()
-                       & (F.col("valid_from") <= F.col("valid_to"))
-                       & (F.to_date("valid_from") <= hi) & (F.to_date("valid_to") >= lo))
-                .select("employee_id", "valid_from", "valid_to",
-                        F.explode(_months_between(F.greatest(F.to_date("valid_from"), lo),
-                                                  F.least(F.to_date("valid_to"), hi)))
-                        .alias("_month")))
-    on_date = versions.join(ends, "_month").where(
-        (F.col("valid_from") <= midnight("month_end_date"))
-        & (midnight("month_end_date") <= F.col("valid_to"))
-    ).select("employee_id", "month_end_date", "_month")
-
-    jobs = (job_history
-            .where(F.col("valid_from").isNotNull() & (F.col("valid_from") <= F.col("valid_to"))
-                   & (F.col("valid_from") <= hi) & (F.col("valid_to") >= lo))
-            .select(F.col("employee_id").alias("_job_emp"), F.col("valid_from").alias("_jf"),
-                    F.col("valid_to").alias("_jt"), "department_name",
-                    F.explode(_months_between(F.greatest(F.col("valid_from"), lo),
-                                              F.least(F.col("valid_to"), hi)))
-                    .alias("_job_month")))
-    staffed = on_date.join(
-        jobs,
-        (on_date["employee_id"] == jobs["_job_emp"]) & (on_date["_month"] == jobs["_job_month"])
-        & (jobs["_jf"] <= on_date["month_end_date"]) & (on_date["month_end_date"] <= jobs["_jt"]),
-        "left")
-    return (staffed.groupBy("month_end_date", "department_name")
-            .agg(F.count(F.lit(1)).alias("active_headcount"))
+    ends = month_ends(calendar_dim)
+    changes = staffed_spans(employees_history, job_history, ends).select("department_name", F.inline(F.array(
+        F.struct(F.col("first").alias("at"), F.lit(1).alias("change")),
+        F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("change")))))
+    net = changes.groupBy("department_name", "at").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("department_name").orderBy("at")
+    counted = net.select("department_name", "at", F.sum("change").over(order).alias("active_headcount"),
+                         F.lead("at", 1, len(ends)).over(order).alias("_next")).where("active_headcount > 0 AND at < _next")
+    monthly = counted.withColumn("at", F.explode(F.sequence(F.col("at"), F.col("_next") - 1)))
+    return (monthly.select(_date_at(ends, "at").alias("month_end_date"), "department_name", "active_headcount")
             .orderBy(*sort_asc("month_end_date", "department_name")))
+
+
+def workforce_movements(employees_history: DataFrame, job_history: DataFrame,
+                        calendar_dim: DataFrame) -> DataFrame:
+    """Joiners, leavers and transfers per department name between consecutive month-ends.
+
+    Movements happen only where a span of ``staffed_spans`` begins or ends, so each span is
+    compared with its neighbours. A gap in an employee's history counts as leaving and joining.
+    """
+    ends = month_ends(calendar_dim)
+    order = Window.partitionBy("employee_id").orderBy("first")
+    spans = staffed_spans(employees_history, job_history, ends).withColumns({
+        "_before": F.lag(F.struct("last", "department_name")).over(order),
+        "_after": F.lead("first").over(order)})
+    follows = F.coalesce(F.col("_before.last") == F.col("first") - 1, F.lit(False))
+    moved = follows & ~F.col("_before.department_name").eqNullSafe(F.col("department_name"))
+    leaves = ~F.coalesce(F.col("_after") == F.col("last") + 1, F.lit(False))
+
+    def event(kind: str, when: F.Column, at: F.Column, department: F.Column) -> F.Column:
+        # Nothing is known from before the first month-end, or after the last one.
+        return F.when(when & (at > 0) & (at < len(ends)), F.struct(
+            at.alias("at"), department.alias("department_name"), F.lit(kind).alias("kind")))
+
+    events = spans.select(F.inline(F.array_compact(F.array(
+        event("joiners", ~follows, F.col("first"), F.col("department_name")),
+        event("transfers_in", moved, F.col("first"), F.col("department_name")),
+        event("transfers_out", moved, F.col("first"), F.col("_before.department_name")),
+        event("leavers", leaves, F.col("last") + 1, F.col("department_name"))))))
+    counts = [F.count(F.when(F.col("kind") == kind, 1)).alias(kind)
+              for kind in ("joiners", "leavers", "transfers_in", "transfers_out")]
+    return events.groupBy(_date_at(ends, "at").alias("month_end_date"), "department_name").agg(*counts)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tidemark.session import scratch_path
+
 COMMIT_MARKER = "_COMMITTED"
 
 
@@ -71,6 +73,17 @@ def read_current(spark: SparkSession, base: str, table: str) -> DataFrame:
     return spark.read.parquet(version_path(base, version, table))
 
 
+def stored_once(df: DataFrame, label: str) -> DataFrame:
+    """Write rows to a new folder of the shared work area and read them back.
+
+    Later steps read the files, so they neither repeat the work nor depend on the
+    executors that did it, and the planner knows how large the rows are.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def fingerprint(df: DataFrame) -> DataFrame:
     """Row count and two independent order-free sums of 64-bit row hashes.
 
