@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidemark.operators.access import effective_access as access_of
-from tidemark.operators.governance import COLUMN_CLASSIFICATION, RAW_TAGS, mask_columns, tag_references
+from tidemark.operators.governance import COLUMN_CLASSIFICATION, RAW_TAGS, mask_columns, tag_columns, tags_of
+from tidemark.operators.governance import tag_references
 from tidemark.plans.audit import all_objects, layer_audit as audit_layers, object_row_counts
 from tidemark.plans.audit import raw_audit_approx
 from tidemark.plans.hr import DEFAULT_AS_OF
 from tidemark.plans.warehouse import LAYERS, MARTS, OBJECTS, Warehouse
 from tidemark.session import scratch_path
-from tidemark.sources.ingest import ingest_tables
+from tidemark.sources.ingest import LANDED, LANDED_SCHEMA, ingest_tables
 from tidemark.sources.raw import (
     deployed_layout,
     flat_layout,
@@ -34,8 +35,8 @@ from tidemark.sources.store import (
     current_version,
     publish_version,
     read_current,
+    read_version,
     same_contents,
-    version_path,
 )
 
 REFRESH_SCHEMA = "table_name string, row_count bigint"
@@ -113,47 +114,52 @@ def general_marts_refresh(spark: SparkSession, root: str,
 SNAPSHOT_SCHEMA = "table_name string, rows_source bigint, rows_copy bigint, identical boolean"
 
 
-def snapshot_domain(spark: SparkSession, domain: str, live: dict[str, str], target: str,
-                    marts_base: str | None = None) -> DataFrame:
-    """Copy a domain's raw tables (``live``: table → path) and its current marts to ``target``."""
-    rows = []
-    for table, path in live.items():
-        source = spark.read.parquet(path)
-        copy_path = f"{target.rstrip('/')}/{table}"
-        source.write.mode("overwrite").parquet(copy_path)
-        copy = spark.read.parquet(copy_path)
+def snapshot_domain(spark: SparkSession, domain: str, live: dict[str, DataFrame], target: str,
+                    warehouse_root: str | None = None) -> DataFrame:
+    """Copy a domain's raw tables (``live``) to ``target``.
+
+    From a deployed ``warehouse_root``, the lists of landed files and the current marts are copied too.
+    """
+    rows, target = [], target.rstrip("/")
+    for table, source in live.items():
+        source.write.mode("overwrite").parquet(f"{target}/{table}")
+        copy = spark.read.parquet(f"{target}/{table}")
         rows.append((table, source.count(), copy.count(), same_contents(source, copy)))
+        if warehouse_root:
+            read_current(spark, raw_table_base(warehouse_root, table), LANDED).write.mode("overwrite").parquet(f"{target}/landed/{table}")
+    marts_base = warehouse_root and layer_path(warehouse_root, domain, "DM", "")
     if marts_base and current_version(spark, marts_base):
         for mart in MARTS[domain]:
-            read_current(spark, marts_base, mart).write.mode("overwrite").parquet(
-                f"{target.rstrip('/')}/marts/{mart}")
+            read_current(spark, marts_base, mart).write.mode("overwrite").parquet(f"{target}/marts/{mart}")
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
 
-def restore_domain(spark: SparkSession, domain: str, warehouse_root: str, snapshot: str,
-                   marts_base: str | None = None) -> DataFrame:
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def restore_domain(spark: SparkSession, domain: str, warehouse_root: str, snapshot: str) -> DataFrame:
     """Make a snapshot's contents the current version of a deployed domain's tables.
 
-    Each raw table gets a new committed version holding the copy; earlier
-    versions stay on storage untouched, and readers switch at the commit.
+    Each raw table gets a new committed version holding the copy and its list of landed
+    files; earlier versions stay on storage untouched, and readers switch at the commit.
+    Files landed after the snapshot count as new again. A snapshot of landing extracts has no
+    such lists, and then all files do.
     """
-    rows = []
+    rows, snapshot = [], snapshot.rstrip("/")
     for table in DOMAIN_TABLES[domain]:
-        copy = spark.read.parquet(f"{snapshot.rstrip('/')}/{table}")
+        copy = spark.read.parquet(f"{snapshot}/{table}")
+        landed = _read_if_there(spark, f"{snapshot}/landed/{table}") or spark.createDataFrame([], LANDED_SCHEMA)
         base = raw_table_base(warehouse_root, table)
-        version, counts = publish_version(spark, base, {table: copy})
-        restored = spark.read.parquet(version_path(base, version, table))
+        version, counts = publish_version(spark, base, {table: copy, LANDED: landed})
+        restored = read_version(spark, base, version, table)
         rows.append((table, copy.count(), counts[table], same_contents(copy, restored)))
-    if marts_base:
-        marts = {}
-        for mart in MARTS[domain]:
-            try:
-                marts[mart] = spark.read.parquet(f"{snapshot.rstrip('/')}/marts/{mart}")
-            except AnalysisException:  # the snapshot held no marts
-                marts = {}
-                break
-        if marts:
-            publish_version(spark, marts_base, marts)
+    marts = {mart: _read_if_there(spark, f"{snapshot}/marts/{mart}") for mart in MARTS[domain]}
+    if None not in marts.values():
+        publish_version(spark, layer_path(warehouse_root, domain, "DM", ""), marts)
     return spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
 
 
@@ -165,16 +171,15 @@ def domain_snapshot(spark: SparkSession, root: str, domain: str = HR, target: st
     are those of a deployed warehouse instead, including its stored marts.
     """
     target = target or scratch_path(spark, f"snapshot-{domain.lower()}")
-    marts_base = layer_path(warehouse_root, domain, "DM", "") if warehouse_root else None
     if direction == "restore":
         if not warehouse_root:
             raise ValueError("restore needs the deployed warehouse_root to restore into")
-        return restore_domain(spark, domain, warehouse_root, target, marts_base)
+        return restore_domain(spark, domain, warehouse_root, target)
     if direction != "snapshot":
         raise ValueError("direction must be 'snapshot' or 'restore'")
     locate = deployed_layout(spark, warehouse_root) if warehouse_root else flat_layout(root)
-    live = {t: locate(t) for t in DOMAIN_TABLES[domain]}
-    return snapshot_domain(spark, domain, live, target, marts_base)
+    live = {t: read_raw(spark, locate(t), t) for t in DOMAIN_TABLES[domain]}
+    return snapshot_domain(spark, domain, live, target, warehouse_root)
 
 
 # ------------------------------------------------------------------ audits
@@ -211,12 +216,34 @@ def mask_employees(spark: SparkSession, root: str, level: str = "PARTIAL") -> Da
     return mask_columns(raw, classes, level)
 
 
-def column_tags(spark: SparkSession, root: str) -> DataFrame:
-    """Every personal-data tag on a column of the raw tables under ``root``, by column and tag."""
-    layout = flat_layout(root)
-    tables = {table: set(read_raw(spark, layout(table), table).columns) for table in RAW_TAGS}
-    return tag_references(spark, {table: {c: tag for c, tag in tags.items() if c in tables[table]}
-                                  for table, tags in RAW_TAGS.items()})
+def _stored_tagged(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:
+    """The stored tables with personal data, with the tags that their files hold."""
+    return {table: read_current(spark, raw_table_base(warehouse_root, table), table) for table in RAW_TAGS}
+
+
+def apply_column_tags(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Store the raw tables that hold personal data with their tags on the columns.
+
+    Reports the tagged columns and rows found on reading the tables back. ``mask_by_tags`` masks
+    such a table by what it finds there.
+    """
+    warehouse_root = warehouse_root or scratch_path(spark, "tagged")
+    for table, tags in RAW_TAGS.items():
+        rows = read_raw(spark, flat_layout(root)(table), table)
+        publish_version(spark, raw_table_base(warehouse_root, table), {table: tag_columns(rows, tags)})
+    found = [(table, len(tags_of(df)), df.count()) for table, df in _stored_tagged(spark, warehouse_root).items()]
+    return spark.createDataFrame(found, "table_name string, tagged_columns int, row_count bigint")
+
+
+def column_tags(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Every personal-data tag found on the columns of stored raw tables, by column and tag.
+
+    Landing extracts carry no tags. Without a ``warehouse_root`` they are stored with theirs first.
+    """
+    if not warehouse_root:
+        warehouse_root = scratch_path(spark, "tagged")
+        apply_column_tags(spark, root, warehouse_root)
+    return tag_references(_stored_tagged(spark, warehouse_root))
 
 
 PUBLISH_SCHEMA = "table_name string, domain string, layer string, row_count bigint"
@@ -253,9 +280,21 @@ def publish_for_role(spark: SparkSession, root: str, role: str = "PROD_HR_MANAGE
 DEPLOY_SCHEMA = "layer string, object_name string, materialized boolean, row_count bigint"
 
 
+def _deployed(spark: SparkSession, warehouse_root: str, domain: str, as_of: dt.date | str) -> Warehouse:
+    """The models of a deployed domain, where dependents read the stored marts."""
+    wh = Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root), as_of=as_of)
+    for mart in MARTS[domain]:
+        wh.__dict__[mart] = read_current(spark, layer_path(warehouse_root, domain, "DM", ""), mart)
+    return wh
+
+
+def _object_counts(wh: Warehouse, domain: str) -> DataFrame:
+    return object_row_counts(wh, all_objects([domain]))
+
+
 def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: str,
                   as_of: dt.date | str = DEFAULT_AS_OF,
-                  load_ts: dt.datetime | None = None) -> DataFrame:
+                  load_ts: dt.datetime | None = None, register_views: bool = True) -> DataFrame:
     """Deploy one domain under ``warehouse_root`` and run the post-deployment checks.
 
     Creates the five layer folders (each holds a catalog of its objects), lands
@@ -273,21 +312,43 @@ def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: s
             layer_path(warehouse_root, domain, layer, "_objects"))
 
     raw_ingest(spark, root, domain, warehouse_root, load_ts, only_new=True)
-    wh = Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root),
-                   as_of=as_of)
-    marts_base = layer_path(warehouse_root, domain, "DM", "")
-    marts_refresh(spark, wh, domain, warehouse_root)
-    for mart in MARTS[domain]:  # dependents read the stored marts
-        wh.__dict__[mart] = read_current(spark, marts_base, mart)
-    for layer in ("STG", "INT", "RPT"):
-        for name in objects[layer]:
-            wh.model(name).createOrReplaceTempView(name)
-
-    counts = object_row_counts(wh, [(domain, layer, n) for layer in LAYERS for n in objects[layer]])
-    return counts.join(catalog, ["layer", "object_name"]).select(
+    marts_refresh(spark, Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root), as_of=as_of),
+                  domain, warehouse_root)
+    wh = _deployed(spark, warehouse_root, domain, as_of)
+    if register_views:
+        for layer in ("STG", "INT", "RPT"):
+            for name in objects[layer]:
+                wh.model(name).createOrReplaceTempView(name)
+    return _object_counts(wh, domain).join(catalog, ["layer", "object_name"]).select(
         "layer", "object_name", "materialized", "row_count")
 
 
+def copy_domain(spark: SparkSession, domain: str, source_root: str, target_root: str) -> None:
+    """Copy a deployed domain, marts and lists of landed files included, as a domain of its own."""
+    for table in DOMAIN_TABLES[domain]:
+        source, target = (raw_table_base(root, table) for root in (source_root, target_root))
+        publish_version(spark, target, {name: read_current(spark, source, name) for name in (table, LANDED)})
+    source, target = (layer_path(root, domain, "DM", "") for root in (source_root, target_root))
+    publish_version(spark, target, {mart: read_current(spark, source, mart) for mart in MARTS[domain]})
+
+
+def try_deployment(spark: SparkSession, root: str, domain: str, live_root: str, clone_root: str,
+                   rollback_root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Try out a deployment on a copy of a live domain and compare the rows of every object.
+
+    The live domain under ``live_root`` is copied to a clone and to a rollback copy. The files
+    in ``root`` that the live domain has not landed go into the clone, and all its layers are
+    built anew. Nothing here writes to the live domain, whatever fails.
+    """
+    for target in (rollback_root, clone_root):
+        copy_domain(spark, domain, live_root, target)
+    clone = deploy_domain(spark, root, domain, clone_root, as_of, register_views=False)
+    live = _object_counts(_deployed(spark, live_root, domain, as_of), domain)
+    return live.select("layer", "object_name", F.col("row_count").alias("rows_live")).join(
+        clone.select("object_name", F.col("row_count").alias("rows_clone")), "object_name").select(
+        "layer", "object_name", "rows_live", "rows_clone")
+
+
 def domain_deploy(spark: SparkSession, root: str, domain: str = HR,
                   warehouse_root: str | None = None,
                   as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:

@@ -21,6 +21,8 @@ FULL, PARTIAL, NONE = "FULL", "PARTIAL", "NONE"
 LEVELS = (FULL, PARTIAL, NONE)
 LEVEL_RANK = {NONE: 0, PARTIAL: 1, FULL: 2}
 
+TAG_NAMES = ("PII_CATEGORY", "PII_CLASSIFICATION")
+
 # Column tags on the raw tables: (category, classification) per column.
 RAW_TAGS: dict[str, dict[str, tuple[str, str]]] = {
     "employees_raw": {
@@ -50,18 +52,28 @@ COLUMN_CLASSIFICATION: dict[str, str] = {
 
 
 def tag_columns(df: DataFrame, tags: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Attach ``pii_category`` and ``pii_classification`` metadata to tagged columns."""
-    for name, (category, classification) in tags.items():
-        if name in df.columns:
-            df = df.withMetadata(name, {"pii_category": category,
-                                        "pii_classification": classification})
+    """Attach the category and classification to tagged columns, and remove tags from all others.
+
+    Tags are column metadata, which Parquet files keep, so they are there when a stored table
+    is read back.
+    """
+    for field in df.schema.fields:
+        kept = {key: value for key, value in field.metadata.items() if key not in TAG_NAMES}
+        fresh = kept | dict(zip(TAG_NAMES, tags.get(field.name, ())))
+        if fresh != field.metadata:
+            df = df.withMetadata(field.name, fresh)
     return df
 
 
-def tags_of(df: DataFrame) -> dict[str, str]:
-    """Column → classification, read from the schema metadata."""
-    return {f.name: f.metadata["pii_classification"] for f in df.schema.fields
-            if "pii_classification" in f.metadata}
+def tags_of(df: DataFrame) -> dict[str, tuple[str, str]]:
+    """The category and classification of every tagged column."""
+    return {f.name: tuple(f.metadata[name] for name in TAG_NAMES) for f in df.schema.fields
+            if all(name in f.metadata for name in TAG_NAMES)}
+
+
+def mask_by_tags(df: DataFrame, level: str) -> DataFrame:
+    """Mask a table at an access level by the tags found on its columns. Untagged columns stay clear."""
+    return mask_columns(df, {name: classification for name, (_, classification) in tags_of(df).items()}, level)
 
 
 def mask_columns(df: DataFrame, classification: Mapping[str, str], level: str) -> DataFrame:
@@ -89,13 +101,10 @@ def mask_columns(df: DataFrame, classification: Mapping[str, str], level: str) -
     return df.select(*out)
 
 
-def tag_references(spark, tags: Mapping[str, Mapping[str, tuple[str, str]]] = RAW_TAGS) -> DataFrame:
-    """One row per tag on a column: tag_name, tag_value, column_name, object_name."""
-    rows = [(obj, col, cat, cls) for obj, cols in tags.items() for col, (cat, cls) in cols.items()]
-    wide = spark.createDataFrame(rows, "object_name string, column_name string, "
-                                       "pii_category string, pii_classification string")
-    long = wide.unpivot(["object_name", "column_name"], ["pii_category", "pii_classification"],
-                        "tag_name", "tag_value")
-    return (long.select(F.upper("tag_name").alias("tag_name"), "tag_value", "column_name",
-                        "object_name")
-            .orderBy("column_name", "tag_name"))
+def tag_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per tag found on a column: tag_name, tag_value, column_name, object_name."""
+    spark = next(iter(tables.values())).sparkSession
+    rows = [(name, value, column, table) for table, df in tables.items()
+            for column, values in tags_of(df).items() for name, value in zip(TAG_NAMES, values)]
+    found = spark.createDataFrame(rows, "tag_name string, tag_value string, column_name string, object_name string")
+    return found.orderBy("column_name", "tag_name")

@@ -6,9 +6,10 @@ value is converted with ``try_cast``.  A row is rejected when a present value
 cannot take its declared type or breaks a declared length limit; rejected rows
 go, with all their columns as landed, to a quarantine folder per table.
 Accepted rows get a ``raw_sk`` when it is NULL (a new value above the table's
-maximum) and the load time when ``load_ts`` is NULL, and are appended to the
-table's current committed version (see ``tidemark.sources.store``).  Each table
-keeps a list of the files it has landed, so a caller can land only new ones.
+maximum) and the load time when ``load_ts`` is NULL, and personal-data columns get
+their tags.  Each landing adds its rows and the list of its files to the table as one
+new version (see ``tidemark.sources.store``), so a failed landing can be repeated, a
+caller can land only new files, and a restored version knows which files it holds.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.functions.exprs import sort_asc
+from tidemark.operators.governance import RAW_TAGS, tag_columns
 from tidemark.operators.keys import dense_key
 from tidemark.sources.schemas import LENGTH_LIMITS, RAW_SCHEMAS
-from tidemark.sources.store import current_version, publish_version, version_path
+from tidemark.sources.store import append_version, current_version, read_version
 
+# The files a table has landed, by path and time of change, stored beside its rows.
+LANDED = "_landed"
+LANDED_SCHEMA = "_file struct<path:string,modified:timestamp>"
 REPORT_SCHEMA = "table_name string, rows_read bigint, rows_appended bigint, rows_rejected bigint"
 
 
@@ -51,8 +55,8 @@ def conform(landed: DataFrame, table: str) -> DataFrame:
                          F.struct(*[F.col(c) for c in landed.columns]).alias("_landed"))
 
 
-def _max_raw_sk(spark: SparkSession, path: str) -> int:
-    row = spark.read.parquet(path).agg(F.max("raw_sk")).first()
+def _max_raw_sk(rows: DataFrame) -> int:
+    row = rows.agg(F.max("raw_sk")).first()
     return int(row[0]) if row and row[0] is not None else 0
 
 
@@ -79,28 +83,18 @@ def _file_key() -> Column:
                     F.col("_metadata.file_modification_time").alias("modified")).alias("_file")
 
 
-def _landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files a table has landed, by path and time of change; none before its first landing."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], "_file struct<path:string,modified:timestamp>")
-
-
 def ingest_table(spark: SparkSession, table: str, landing_path: str, target_base: str,
                  quarantine_path: str, load_ts: dt.datetime,
                  only_new: bool = False) -> tuple[int, int, int]:
     """Land one file into one raw table; returns (read, appended, rejected).
 
-    Rows are appended to the table's current committed version; a table with
-    no version yet gets its first one, committed after the rows are written.
     With ``only_new``, files that the table has already landed are skipped.
     """
     landed = spark.read.parquet(landing_path)
-    ledger = f"{target_base.rstrip('/')}/_landed"
+    version = current_version(spark, target_base)
     files = landed.select(_file_key()).distinct()
-    if only_new:
-        known = _landed_files(spark, ledger)
+    if only_new and version:
+        known = read_version(spark, target_base, version, LANDED)
         files = files.join(known, "_file", "left_anti")
         landed = landed.select("*", _file_key()).join(known, "_file", "left_anti").drop("_file")
     conformed = conform(landed, table)
@@ -113,18 +107,12 @@ def ingest_table(spark: SparkSession, table: str, landing_path: str, target_base
         (conformed.where(F.col("_rejected")).select("_landed.*")
          .write.mode("append").parquet(quarantine_path))
     accepted = conformed.where(~F.col("_rejected")).drop("_rejected", "_landed")
-    version = current_version(spark, target_base)
-    if version is not None and not read:
+    if version and not read:
         return 0, 0, 0
-    previous = 0 if version is None else _max_raw_sk(
-        spark, version_path(target_base, version, table))
+    previous = _max_raw_sk(read_version(spark, target_base, version, table)) if version else 0
     start_after = max(previous, int(tally["top"] or 0))
-    rows = stamp_load(accepted, table, start_after, load_ts)
-    if version is None:
-        publish_version(spark, target_base, {table: rows})
-    else:
-        rows.write.mode("append").parquet(version_path(target_base, version, table))
-    files.write.mode("append").parquet(ledger)
+    rows = tag_columns(stamp_load(accepted, table, start_after, load_ts), RAW_TAGS.get(table, {}))
+    append_version(spark, target_base, {table: rows, LANDED: files})
     return read, read - rejected, rejected
 
 

@@ -12,9 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.schemas import RAW_SCHEMAS, ROLE_GRANTS_SCHEMA, TABLE_DOMAIN
-from tidemark.sources.store import current_version, version_path
+from tidemark.sources.store import current_version, version_paths
 
-Locator = Callable[[str], str]
+Locator = Callable[[str], str | list[str]]
 
 
 def flat_layout(root: str) -> Locator:
@@ -35,19 +35,19 @@ def raw_table_base(root: str, table: str) -> str:
 def deployed_layout(spark: SparkSession, root: str) -> Locator:
     """Raw tables of a deployed warehouse, each read from its current committed version."""
 
-    def locate(table: str) -> str:
+    def locate(table: str) -> list[str]:
         base = raw_table_base(root, table)
         version = current_version(spark, base)
         if version is None:
             raise FileNotFoundError(f"raw table {table} has no committed version under {base}")
-        return version_path(base, version, table)
+        return version_paths(spark, base, version, table)
 
     return locate
 
 
-def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Scan one raw table with its declared schema (no inference)."""
-    return spark.read.schema(RAW_SCHEMAS[table]).parquet(path)
+def read_raw(spark: SparkSession, path: str | list[str], table: str) -> DataFrame:
+    """Scan one raw table, in one or several folders, with its declared schema (no inference)."""
+    return spark.read.schema(RAW_SCHEMAS[table]).parquet(*([path] if isinstance(path, str) else path))
 
 
 def read_role_grants(spark: SparkSession, path: str) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from tidemark.session import scratch_path
 
 COMMIT_MARKER = "_COMMITTED"
+MOST_PARTS = 50
 
 
 def new_version_id() -> str:
@@ -40,8 +41,12 @@ def count_stored(spark: SparkSession, path: str) -> int:
 
 
 def publish_version(spark: SparkSession, base: str, tables: Mapping[str, DataFrame],
-                    version: str | None = None) -> tuple[str, dict[str, int]]:
-    """Write all ``tables`` as one new version and commit it; returns (version, row counts)."""
+                    version: str | None = None, onto: str | None = None) -> tuple[str, dict[str, int]]:
+    """Write all ``tables`` as one new version and commit it; returns (version, row counts).
+
+    With ``onto``, the new rows are added to the tables of that version. Its files are
+    listed in the new marker, not copied, so earlier versions stay as they are.
+    """
     version = version or new_version_id()
     counts: dict[str, int] = {}
     for name, df in tables.items():
@@ -49,13 +54,41 @@ def publish_version(spark: SparkSession, base: str, tables: Mapping[str, DataFra
         df.write.mode("overwrite").parquet(path)
         counts[name] = count_stored(spark, path)
     marker = spark.createDataFrame(
-        [(version, name, counts[name]) for name in tables],
-        "version string, table_name string, row_count bigint")
+        [(version, name, counts[name], version) for name in tables],
+        "version string, table_name string, row_count bigint, written_in string")
+    if onto:
+        earlier = spark.read.parquet(f"{version_path(base, onto)}/{COMMIT_MARKER}")
+        marker = marker.unionByName(earlier.withColumn("version", F.lit(version)))
     marker.coalesce(1).write.mode("overwrite").parquet(
         f"{version_path(base, version)}/{COMMIT_MARKER}")
     return version, counts
 
 
+def append_version(spark: SparkSession, base: str, rows: Mapping[str, DataFrame],
+                   version: str | None = None) -> None:
+    """Add rows to the current tables as one new version, or start them.
+
+    Either all rows are added or none, and a failed attempt leaves nothing that readers see.
+    Once a table consists of many parts, they are merged into one.
+    """
+    current = current_version(spark, base)
+    if current and max(len(version_paths(spark, base, current, name)) for name in rows) >= MOST_PARTS:
+        rows = {name: read_version(spark, base, current, name).unionByName(df) for name, df in rows.items()}
+        current = None
+    publish_version(spark, base, rows, version, onto=current)
+
+
+def version_paths(spark: SparkSession, base: str, version: str, table: str) -> list[str]:
+    """The folders that hold a table of a version: one for each time rows were added, ``MOST_PARTS`` at most."""
+    marker = spark.read.parquet(f"{version_path(base, version)}/{COMMIT_MARKER}")
+    parts = marker.where(F.col("table_name") == table).select("written_in").distinct().collect()
+    return sorted(version_path(base, r["written_in"], table) for r in parts)
+
+
+def read_version(spark: SparkSession, base: str, version: str, table: str) -> DataFrame:
+    return spark.read.parquet(*version_paths(spark, base, version, table))
+
+
 def current_version(spark: SparkSession, base: str) -> str | None:
     """The newest committed version under ``base``, or None."""
     try:
@@ -70,7 +103,7 @@ def read_current(spark: SparkSession, base: str, table: str) -> DataFrame:
     version = current_version(spark, base)
     if version is None:
         raise FileNotFoundError(f"no committed version under {base}")
-    return spark.read.parquet(version_path(base, version, table))
+    return read_version(spark, base, version, table)
 
 
 def stored_once(df: DataFrame, label: str) -> DataFrame:

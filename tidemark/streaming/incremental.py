@@ -26,7 +26,7 @@ from tidemark.plans import hr
 from tidemark.plans.warehouse import MARTS, Warehouse
 from tidemark.sources.raw import deployed_layout, raw_table_base, read_raw
 from tidemark.sources.schemas import DOMAIN_TABLES, HR
-from tidemark.sources.store import current_version, publish_version, read_current, version_path
+from tidemark.sources.store import append_version, publish_version, read_current
 
 HR_TABLES = DOMAIN_TABLES[HR]
 JOB_FACT_INPUT = [
@@ -133,14 +133,9 @@ def current_raw(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame
 
 
 def append_raw(spark: SparkSession, warehouse_root: str, batch: Mapping[str, DataFrame]) -> None:
-    """Append batch rows to the current version of each deployed HR raw table."""
+    """Add batch rows to each deployed HR raw table."""
     for table, rows in batch.items():
-        base = raw_table_base(warehouse_root, table)
-        version = current_version(spark, base)
-        if version is None:
-            publish_version(spark, base, {table: rows})
-        else:
-            rows.write.mode("append").parquet(version_path(base, version, table))
+        append_version(spark, raw_table_base(warehouse_root, table), {table: rows})
 
 
 def apply_hr_batch(spark: SparkSession, warehouse_root: str, batch: Mapping[str, DataFrame],
