@@ -82,7 +82,12 @@ def general_raw_ingest(spark: SparkSession, root: str, warehouse_root: str | Non
 # ------------------------------------------------------------------ marts
 
 def marts_refresh(spark: SparkSession, wh: Warehouse, domain: str, store_root: str) -> DataFrame:
-    """Build a domain's marts and publish them together as one new version."""
+    """Build a domain's marts and publish them together as one new version.
+
+    The HR marts share their histories, which are built and stored once.
+    """
+    if domain == HR:
+        wh.store_histories()
     tables = {name: wh.model(name) for name in MARTS[domain]}
     _, counts = publish_version(spark, layer_path(store_root, domain, "DM", ""), tables)
     return spark.createDataFrame([(name, counts[name]) for name in tables], REFRESH_SCHEMA)
@@ -263,6 +268,8 @@ def publish_for_role(spark: SparkSession, root: str, role: str = "PROD_HR_MANAGE
     access = access_of(read_role_grants(spark, flat_layout(root)("role_grants"))).where(
         (F.col("role") == role) & (F.col("environment") == environment)).collect()
     wh = Warehouse(spark, root, as_of=as_of)
+    if any(grant["domain"] == HR for grant in access):
+        wh.store_histories()
     rows = []
     for grant in sorted(access, key=lambda r: (r["domain"], LAYERS.index(r["layer"])
                                                if r["layer"] in LAYERS else 99)):
@@ -280,11 +287,10 @@ def publish_for_role(spark: SparkSession, root: str, role: str = "PROD_HR_MANAGE
 DEPLOY_SCHEMA = "layer string, object_name string, materialized boolean, row_count bigint"
 
 
-def _deployed(spark: SparkSession, warehouse_root: str, domain: str, as_of: dt.date | str) -> Warehouse:
-    """The models of a deployed domain, where dependents read the stored marts."""
-    wh = Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root), as_of=as_of)
+def _with_stored_marts(wh: Warehouse, domain: str) -> Warehouse:
+    """Let the models of a deployed domain read its stored marts."""
     for mart in MARTS[domain]:
-        wh.__dict__[mart] = read_current(spark, layer_path(warehouse_root, domain, "DM", ""), mart)
+        wh.__dict__[mart] = read_current(wh.spark, layer_path(wh.root, domain, "DM", ""), mart)
     return wh
 
 
@@ -312,9 +318,9 @@ def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: s
             layer_path(warehouse_root, domain, layer, "_objects"))
 
     raw_ingest(spark, root, domain, warehouse_root, load_ts, only_new=True)
-    marts_refresh(spark, Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root), as_of=as_of),
-                  domain, warehouse_root)
-    wh = _deployed(spark, warehouse_root, domain, as_of)
+    wh = Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root), as_of=as_of)
+    marts_refresh(spark, wh, domain, warehouse_root)
+    _with_stored_marts(wh, domain)
     if register_views:
         for layer in ("STG", "INT", "RPT"):
             for name in objects[layer]:
@@ -343,7 +349,10 @@ def try_deployment(spark: SparkSession, root: str, domain: str, live_root: str,
     for target in (rollback_root, clone_root):
         copy_domain(spark, domain, live_root, target)
     clone = deploy_domain(spark, root, domain, clone_root, as_of, register_views=False)
-    live = _object_counts(_deployed(spark, live_root, domain, as_of), domain)
+    wh = Warehouse(spark, live_root, locate=deployed_layout(spark, live_root), as_of=as_of)
+    if domain == HR:
+        wh.store_histories()
+    live = _object_counts(_with_stored_marts(wh, domain), domain)
     return live.select("layer", "object_name", F.col("row_count").alias("rows_live")).join(
         clone.select("object_name", F.col("row_count").alias("rows_clone")), "object_name").select(
         "layer", "object_name", "rows_live", "rows_clone")

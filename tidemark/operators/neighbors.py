@@ -38,15 +38,15 @@ def ordered_neighbors(df: DataFrame, key: str, order: Sequence[str], *,
     day = Window.partitionBy(key, "_day").orderBy(*sort)
     within = ranked.withColumns({"_prev": F.lag(previous).over(day),
                                  "_next": F.lead(following).over(day)})
-    at_edge = F.col("_prev").isNull() | F.col("_next").isNull()
-    # Among edge rows, the row before a day's first row is the last row of the day before.
-    whole = Window.partitionBy(key).orderBy(*sort)
-    edges = within.where(at_edge).withColumns({
-        "_prev": F.coalesce("_prev", F.lag(previous).over(whole)),
-        "_next": F.coalesce("_next", F.lead(following).over(whole))})
+    # Among edge rows, the row before a day's first row is the last row of the day before. The others stay with their day.
+    marked = within.withColumn("_edge", F.col("_prev").isNull() | F.col("_next").isNull())
+    across = Window.partitionBy(key, "_edge", F.when(~F.col("_edge"), F.col("_day"))).orderBy(*sort)
+    placed = marked.withColumns({
+        "_prev": F.coalesce("_prev", F.lag(previous).over(across)),
+        "_next": F.coalesce("_next", F.lead(following).over(across))})
 
     added: list[Column] = [*[F.col("_prev")[n].alias(n) for n in lag],
                            *[F.col("_next")[n].alias(n) for n in lead]]
     if has_next:
         added.append(F.col("_next").isNotNull().alias(has_next))
-    return within.where(~at_edge).unionByName(edges).select(*columns, *added)
+    return placed.select(*columns, *added)

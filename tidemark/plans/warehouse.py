@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.plans import finance, general, hr
 from tidemark.sources.raw import Locator, flat_layout, read_raw, read_role_grants
 from tidemark.sources.schemas import DOMAIN_TABLES, FINANCE, GENERAL, HR
+from tidemark.sources.store import stored_once
 
 
 class Warehouse:
@@ -223,6 +224,11 @@ class Warehouse:
         return general.vw_currency_rates_summary(self.v_currency_rates_with_inverse)
 
     # ------------------------------------------------------------ catalog
+    def store_histories(self) -> None:
+        """Build the HR histories and intervals once. Every model built from now on reads their files."""
+        for name in HISTORIES:
+            self.__dict__[name] = stored_once(self.model(name), name)
+
     def model(self, name: str) -> DataFrame:
         """A model or raw table by name."""
         if name in TABLE_NAMES:
@@ -230,6 +236,9 @@ class Warehouse:
         return getattr(self, name)
 
 
+# In the order in which they build on each other.
+HISTORIES = ("v_employees_history", "v_departments_history", "v_jobs_history", "v_employee_job_history",
+             "v_employee_comp_history")
 TABLE_NAMES = {t for tables in DOMAIN_TABLES.values() for t in tables}
 
 # Objects of every domain and layer, as deployed and audited.
