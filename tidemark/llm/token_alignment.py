@@ -73,6 +73,11 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def _place_type(pairs: int) -> np.dtype:
+    """How the places of a block's pairs are stored: in two bytes each, if that is enough."""
+    return np.dtype("<u2" if pairs <= 1 << 16 else "<u4")
+
+
 class WordAlignments:
     """The aligned tokens of words, each worked out once. A word here starts with its space."""
 
@@ -204,8 +209,9 @@ class WordAlignments:
         tallies = np.append(np.diff(sums[edges], axis=0), np.zeros((1, 4), np.int64), axis=0)
         words = [self.groups[i] for i in entry.tolist()]
         texts = ["".join(words[a:b])[:-1] for a, b in zip(edges.tolist(), edges[1:].tolist())]
-        raw = memoryview(place[links].astype("<u4")).cast("B")
-        ends = (4 * sums[edges, 3]).tolist()
+        kind = _place_type(len(used))
+        raw = memoryview(place[links].astype(kind)).cast("B")
+        ends = (kind.itemsize * sums[edges, 3]).tolist()
         keys = np.fromiter(self.pairs, np.int64, len(self.pairs))[used]
         pairs = pa.StructArray.from_arrays([pa.array(keys >> 32), pa.array(keys & 0xFFFFFFFF), pa.array(times[used])], names=["first", "second", "times"])
         return pa.RecordBatch.from_arrays([
@@ -268,7 +274,7 @@ def _add_up(texts: pa.Table, counts: pa.Table) -> pa.Table:
     texts, place = texts.combine_chunks(), counts.column("place").to_numpy()
     of_place = np.zeros((len(place), 2), np.int64)
     of_place[place] = np.column_stack([counts.column("best").to_numpy(), counts.column("count").to_numpy()])
-    links = [np.frombuffer(raw.as_buffer(), "<u4") for raw in texts.column("links")]
+    links = [np.frombuffer(raw.as_buffer(), _place_type(len(place))) for raw in texts.column("links")]
     sums = np.array([of_place[own].sum(axis=0) for own in links]).reshape(-1, 2)
     return pa.table({"block": texts.column("block"), "number": texts.column("number"), "n_best": sums[:, 0], "count_sum": sums[:, 1]})
 
