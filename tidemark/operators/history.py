@@ -62,11 +62,6 @@ def scd2_history(changes: DataFrame, key: str, *, ts: str = "change_ts",
     return versions.drop("_prev_hash", "_next_ts", "_has_next")
 
 
-def current_rows(history: DataFrame, flag: str = "is_current") -> DataFrame:
-    """The open versions of a history."""
-    return history.where(F.col(flag))
-
-
 def effective_intervals(events: DataFrame, key: str, date: str, *,
                         current_col: str = "is_current") -> DataFrame:
     """Closed date intervals from effective-dated events (one per key and date).
@@ -83,8 +78,3 @@ def effective_intervals(events: DataFrame, key: str, date: str, *,
         "valid_to": F.coalesce(F.date_sub(next_date, 1), end_of_time_date()),
         current_col: next_date.isNull(),
     }).drop("_next_date")
-
-
-def earliest_per_key(history: DataFrame, key: str, col: str = "valid_from") -> DataFrame:
-    """First ``valid_from`` of every key."""
-    return history.groupBy(key).agg(F.min(col).alias(f"earliest_{col}"))

@@ -128,8 +128,3 @@ def vw_currency_rates_summary(rates_with_inverse: DataFrame) -> DataFrame:
         "rate",
         "source_system",
     ).orderBy(*sort_desc("rate_date"), *sort_asc("currency_pair"))
-
-
-def top_k(report: DataFrame, k: int) -> DataFrame:
-    """The first ``k`` rows of an ordered report (a top-k sort, not a full one)."""
-    return report.limit(k)

@@ -24,7 +24,7 @@ from tidemark.functions.exprs import sort_asc
 from tidemark.operators.governance import RAW_TAGS, tag_columns
 from tidemark.operators.keys import dense_key
 from tidemark.sources.schemas import LENGTH_LIMITS, RAW_SCHEMAS
-from tidemark.sources.store import append_version, current_version, read_version
+from tidemark.sources.store import append_version, current_version, read_version, version_paths
 
 # The files a table has landed, by path and time of change, stored beside its rows.
 LANDED = "_landed"
@@ -93,7 +93,7 @@ def ingest_table(spark: SparkSession, table: str, landing_path: str, target_base
     landed = spark.read.parquet(landing_path)
     version = current_version(spark, target_base)
     files = landed.select(_file_key()).distinct()
-    if only_new and version:
+    if only_new and version and version_paths(spark, target_base, version, LANDED):
         known = read_version(spark, target_base, version, LANDED)
         files = files.join(known, "_file", "left_anti")
         landed = landed.select("*", _file_key()).join(known, "_file", "left_anti").drop("_file")

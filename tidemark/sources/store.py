@@ -73,11 +73,26 @@ def append_version(spark: SparkSession, base: str, rows: Mapping[str, DataFrame]
     """
     current = current_version(spark, base)
     if current and max(len(version_paths(spark, base, current, name)) for name in rows) >= MOST_PARTS:
-        rows = {name: read_version(spark, base, current, name).unionByName(df) for name, df in rows.items()}
+        whole = {name: read_version(spark, base, current, name) for name in _tables_of(spark, base, current)}
+        rows = whole | {name: whole[name].unionByName(df) if name in whole else df for name, df in rows.items()}
         current = None
     publish_version(spark, base, rows, version, onto=current)
 
 
+def _tables_of(spark: SparkSession, base: str, version: str) -> list[str]:
+    marker = spark.read.parquet(f"{version_path(base, version)}/{COMMIT_MARKER}")
+    return sorted(r["table_name"] for r in marker.select("table_name").distinct().collect())
+
+
+def has_version(spark: SparkSession, base: str, ending: str) -> bool:
+    """Whether a version whose name has this ending was committed."""
+    try:
+        markers = spark.read.parquet(f"{base.rstrip('/')}/_versions/*{ending}/{COMMIT_MARKER}")
+    except AnalysisException:
+        return False
+    return not markers.isEmpty()
+
+
 def version_paths(spark: SparkSession, base: str, version: str, table: str) -> list[str]:
     """The folders that hold a table of a version: one for each time rows were added, ``MOST_PARTS`` at most."""
     marker = spark.read.parquet(f"{version_path(base, version)}/{COMMIT_MARKER}")

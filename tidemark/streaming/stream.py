@@ -4,74 +4,39 @@ The five raw tables are read as file streams (files in arrival order) and
 unioned into one stream of envelopes, one struct column per table.  Each
 micro-batch is applied in ``foreachBatch``:
 
-1. its rows are written, per table, to a new attempt folder of that batch;
-2. the HR marts are brought up to date from the stored marts and all committed
-   raw rows plus this attempt (``refresh_hr_marts``), and published as one
-   version named after the batch;
-3. a commit marker for the batch id is written last.
-
-The stream's checkpoint records which files each batch read.  After a stop, the
-last batch is replayed with the same id and files: if its marker exists the
-replay does nothing, and otherwise the earlier attempt is ignored because it
-was never committed.  Nothing is overwritten, and a version is never rewritten
-while it may be read.  Window functions are not available on streaming
-DataFrames, which is why the models run inside ``foreachBatch`` on each
-micro-batch's static view.
+1. its rows are added, per table, to the raw tables of the deployed domain;
+2. the HR marts are brought up to date from the stored marts and all raw rows
+   (``refresh_hr_marts``), and published as one version.
+
+So a stream carries on from whatever a deployment stored, and later deployments
+see its rows.  Every version a batch writes is named after the stream and the
+batch.  After a stop, the last batch is replayed with the same id and files, and
+what it committed before is not done again.  Window functions are not available
+on streaming DataFrames, which is why the models run inside ``foreachBatch`` on
+each micro-batch's static view.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from tidemark.plans import hr
 from tidemark.plans.warehouse import MARTS, Warehouse
+from tidemark.sources.raw import layer_path, raw_table_base
 from tidemark.sources.schemas import DOMAIN_TABLES, HR, RAW_SCHEMAS
-from tidemark.sources.store import publish_version, read_current
-from tidemark.streaming.incremental import refresh_hr_marts
+from tidemark.sources.store import append_version, current_version, has_version, new_version_id, publish_version, read_current, stored_once
+from tidemark.streaming.incremental import current_raw, refresh_hr_marts
 
 HR_TABLES = DOMAIN_TABLES[HR]
 DEFAULT_TRIGGER = {"processingTime": "5 minutes"}
 
 
-class HrStreamStore:
-    """Folders of one streamed HR warehouse under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def marts_base(self) -> str:
-        return f"{self.root}/{HR}/DM/"
-
-    def attempt_path(self, table: str, batch_id: int, attempt: str) -> str:
-        return f"{self.root}/{HR}/RAW/{table}/batch={batch_id:012d}/attempt={attempt}"
-
-    def commit_path(self, batch_id: int) -> str:
-        return f"{self.root}/{HR}/RAW/_commits/batch={batch_id:012d}"
-
-    def commits(self) -> list[tuple[int, str]]:
-        """(batch id, attempt) of every committed batch; one row per batch."""
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/{HR}/RAW/_commits/*").collect()
-        except AnalysisException:
-            return []
-        return sorted((r["batch_id"], r["attempt"]) for r in rows)
-
-    def raw(self, table: str, extra: list[tuple[int, str]] = ()) -> DataFrame:
-        paths = [self.attempt_path(table, b, a) for b, a in [*self.commits(), *extra]]
-        if not paths:
-            return self.spark.createDataFrame([], RAW_SCHEMAS[table])
-        return self.spark.read.schema(RAW_SCHEMAS[table]).parquet(*paths)
-
-
 def _envelopes(spark: SparkSession, landing_root: str, files_per_trigger: int | None) -> DataFrame:
     streams = []
     for table in HR_TABLES:
@@ -84,32 +49,27 @@ def _envelopes(spark: SparkSession, landing_root: str, files_per_trigger: int |
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
 
-def apply_micro_batch(store: HrStreamStore, batch: DataFrame, batch_id: int,
+def apply_micro_batch(spark: SparkSession, warehouse_root: str, batch: DataFrame, name: str,
                       as_of: dt.date | str) -> None:
-    """Apply one micro-batch of HR raw envelopes (idempotent per batch id)."""
-    spark = store.spark
-    if any(b == batch_id for b, _ in store.commits()):
+    """Apply one micro-batch of HR raw envelopes. Under the same ``name`` it is applied once."""
+    marts_base = layer_path(warehouse_root, HR, "DM", "")
+    if has_version(spark, marts_base, name):
         return
-    attempt = uuid.uuid4().hex[:12]
-    for table in HR_TABLES:
-        (batch.where(F.col("_table") == table).select(f"{table}.*")
-         .write.parquet(store.attempt_path(table, batch_id, attempt)))
-    this = [(batch_id, attempt)]
-    new_rows = {t: spark.read.schema(RAW_SCHEMAS[t]).parquet(store.attempt_path(t, batch_id, attempt))
-                for t in HR_TABLES}
-    full_raw = {t: store.raw(t, this) for t in HR_TABLES}
-    try:
-        stored = {name: read_current(spark, store.marts_base, name) for name in MARTS[HR]}
-    except FileNotFoundError:
-        stored = None
-    if stored is None:
-        wh = Warehouse(spark, "", as_of=as_of, raw_override=full_raw)
-        marts = {name: wh.model(name) for name in MARTS[HR]}
-    else:
+    version = f"{new_version_id()}-{name}"
+    new_rows = {t: stored_once(batch.where(F.col("_table") == t).select(f"{t}.*"), f"batch-{t}") for t in HR_TABLES}
+    for table, rows in new_rows.items():
+        base = raw_table_base(warehouse_root, table)
+        if not has_version(spark, base, name):
+            append_version(spark, base, {table: rows}, version)
+    full_raw = current_raw(spark, warehouse_root)
+    if current_version(spark, marts_base):
+        stored = {mart: read_current(spark, marts_base, mart) for mart in MARTS[HR]}
         marts = refresh_hr_marts(spark, full_raw, new_rows, stored, as_of)
-    publish_version(spark, store.marts_base, marts, version=f"b{batch_id:012d}-{attempt}")
-    spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string") \
-        .coalesce(1).write.parquet(store.commit_path(batch_id))
+    else:
+        wh = Warehouse(spark, "", as_of=as_of, raw_override=full_raw)
+        wh.store_histories()
+        marts = {mart: wh.model(mart) for mart in MARTS[HR]}
+    publish_version(spark, marts_base, marts, version)
 
 
 def start_hr_stream(spark: SparkSession, landing_root: str, warehouse_root: str,
@@ -121,14 +81,15 @@ def start_hr_stream(spark: SparkSession, landing_root: str, warehouse_root: str,
     ``trigger`` defaults to a micro-batch every five minutes; pass
     ``{"availableNow": True}`` to process what has landed and stop.
     """
-    store = HrStreamStore(spark, warehouse_root)
+    stream = sha256(checkpoint.encode()).hexdigest()[:12]
+    apply = lambda batch, number: apply_micro_batch(spark, warehouse_root, batch, f"{stream}-{number:012d}", as_of)
     envelopes = _envelopes(spark, landing_root, files_per_trigger)
     return (envelopes.writeStream
-            .foreachBatch(lambda batch, batch_id: apply_micro_batch(store, batch, batch_id, as_of))
+            .foreachBatch(apply)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER))
             .start())
 
 
 def stored_mart(spark: SparkSession, warehouse_root: str, name: str) -> DataFrame:
-    return read_current(spark, HrStreamStore(spark, warehouse_root).marts_base, name)
+    return read_current(spark, layer_path(warehouse_root, HR, "DM", ""), name)
