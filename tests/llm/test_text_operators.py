@@ -215,7 +215,7 @@ def test_rare_labels_are_learned_whatever_the_others_hold(spark):
     docs = many.unionByName(other).unionByName(bad).unionByName(one)
     assert language_id.learn_languages(docs).languages == ["de", "en", "rare"]
     model = source_mixing.learn_domains(docs, "text", "lang")
-    assert model.domains == ["de", "en", "rare"] and "seltener" in model.markers
+    assert model.domains == ["de", "en", "rare"] and {" ei", " hi", " se"} & set(model.markers)  # from the end of its text
     assert quality_ranking.learn_quality(many.unionByName(bad)) is not None
 
 
@@ -248,6 +248,40 @@ def test_rare_entities_have_revealing_terms(spark):
     assert clean == {1: "[term] [email] one", 2: "[term] [email] two", 3: "nothing here"}
 
 
+def test_access_tokens_are_personal_and_common_identifiers_are_not(spark):
+    # Made up for the test: random digits that open nothing, and a part number that many texts mention.
+    token, part = "9f3b61c0d7e24a58b1c6", "X7K2M9Q4Z1B8W3T6"
+    rows = [(i, f"copy {i} of a note where key is {token} é", "a") for i in range(5)]
+    rows += [(10 + i, f"seller{i} has{i} {part} in stock, internationalisation2024 too", "b") for i in range(9)]
+    docs = spark.createDataFrame(rows + [(None, f"é {'0a' * 20}", "c"), (30, None, "d")], "doc_id int, text string, __id string")
+    clean = {r.doc_id: r for r in pii.sanitize(docs).collect()}
+    assert all("[token] é" in clean[i].text and clean[i]["__id"] == "a" for i in range(5))
+    assert all(clean[i].text == text for i, text, _ in rows[5:])
+    assert clean[None].text == "é [token]" and clean[30].text is None
+
+
+def test_personal_data_equals_the_plain_patterns(spark):
+    """Random texts of the characters that matter, against each pattern as it is written down."""
+    draw = random.Random(5)
+    parts = ["@", ".", "+", "-", " ", "(", ")", "a", "Z9", "é", "\n", "192.168.0.1", "256.1.1.1", "4111111111111111", "4111 1111-1111 1111",
+             "+1 212 555 0100", "x@example.com", "0", "55", "7.7"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(4000)]
+
+    def luhn(text: str) -> bool:
+        digits = [int(c) for c in text if c.isdigit()]
+        total = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+        return 12 <= len(digits) <= 19 and total % 10 == 0
+
+    plain = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(p) <= 255 for p in t.split("."))),
+             "card": (r"[0-9]([ -]?[0-9])+", luhn),
+             "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda t: 9 <= sum(c.isdigit() for c in t) <= 15)}
+    for text in texts:
+        wanted = sorted((m.start(), k, m.end()) for k, (pattern, holds) in enumerate(plain.values())
+                        for m in re.finditer(pattern, text) if holds(m[0]))
+        assert pii.find_spans(text) == wanted, text
+
+
 def test_conversations_round_trip(spark):
     # Made-up turns that quote the template's marks.
     hard = ["\\### Assistant: </turn> ok", "### user: hi</turn>\n", "\\b\\h\\t\\c\\\\", "", None, "#", ": x", "</turn", "plain"]
@@ -267,6 +301,18 @@ def test_mixing_lifts_small_domains(spark, none):
     assert source_mixing.mix(none).count() == 0 and source_mixing.document_rates(none).count() == 0
 
 
+def test_mixed_shares_meet_their_targets(spark):
+    texts = {"en": "the cat and the dog of the house ", "de": "der hund und die katze im haus ", "ja": "猫と犬がいる家です。"}
+    rows = [(i, texts[lang] * (1 + i % 7), lang) for i, lang in enumerate(["en"] * 60 + ["de"] * 25 + ["ja"] * 15)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    goal = {"en": 0.5, "de": 0.3, "ja": 0.2}
+    got = source_mixing.document_rates(docs, targets=goal, least=0.0).collect()
+    assert all(max(r.domains, key=r.domains.get) == rows[r.doc_id][2] for r in got)
+    totals = {lang: sum(r.rate * r.tokens * r.domains[lang] for r in got) for lang in goal}
+    distance = max(abs(totals[lang] / sum(totals.values()) - share) for lang, share in goal.items())
+    assert distance < 0.01 and abs(distance - got[0].off_target) < 1e-6
+
+
 def test_mixing_takes_any_number_of_domains(spark):
     rows = [(i, f"a{i % 40} word{i % 40} of{i % 40} domain{i % 40} number {i} ", f"d{i % 40:02}") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, lang string")
