@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.frames import stored, varied_sample
 
+GRAM = 3  # characters of a marker
+PIECE = 4096  # characters read at once when markers are learned
+
 
 @dataclass
 class DomainModel:
-    """Marker words, the share of each domain, and how often documents of each domain hold each marker."""
+    """Marker strings of three characters, the share of each domain, and how often documents of each domain hold each marker."""
 
     domains: list[str]
     markers: list[str]
@@ -33,7 +36,7 @@ class DomainModel:
 
     def evidence(self, text: Column) -> Column:
         """The positions of the markers that a text holds."""
-        held = [F.when(F.contains(text, F.lit(f" {marker} ")), F.lit(i)) for i, marker in enumerate(self.markers)]
+        held = [F.when(F.contains(text, F.lit(marker)), F.lit(i)) for i, marker in enumerate(self.markers)]
         return F.array_compact(F.array(*held).cast("array<int>"))
 
     def posteriors(self, evidence: Column) -> Column:
@@ -64,8 +67,8 @@ def _bind(value: Column, function: Callable[[Column], Column]) -> Column:
 def learn_domains(labelled: DataFrame, text_col: str, domain_col: str, sample: int = 1000, per_domain: int = 6) -> DomainModel | None:
     """Learn from at most ``sample`` different texts of every domain, each read in full.
 
-    The markers of a domain are words that many of its documents hold and few
-    others do. Rows without text or domain are ignored. Without any other row there
+    The markers of a domain are strings of three characters that many of its documents
+    hold and few others do. They need no words, so any script will do. Rows without text or domain are ignored. Without any other row there
     is no model. There may be any number of domains.
     """
     rows = (labelled.filter(F.col(text_col).isNotNull() & F.col(domain_col).isNotNull())
@@ -75,31 +78,60 @@ def learn_domains(labelled: DataFrame, text_col: str, domain_col: str, sample: i
     known = {r["label"]: r for r in sizes.orderBy("label").collect()}
     if not known:
         return None
-    words = rows.select("label", F.explode(F.array_distinct(F.split("text", r"\s+"))).alias("word")).filter("word != ''")
-    held = words.groupBy("label", "word").count().join(sizes, "label")
-    held = stored(held.select("word", "label", ((F.col("count") + 0.5) / (F.col("texts") + 1)).alias("share")), "domain-words")
-    # A word leads in a domain by its share there less its highest share in any other.
-    ranked = held.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("share", "label")), asc=False).alias("all"))
+    held = _grams(rows).groupBy("label", "gram").count().join(F.broadcast(sizes), "label")
+    held = stored(held.select("gram", "label", ((F.col("count") + 0.5) / (F.col("texts") + 1)).alias("share")), "domain-grams")
+    # A string leads in a domain by its share there less its highest share in any other.
+    ranked = held.groupBy("gram").agg(F.sort_array(F.collect_list(F.struct("share", "label")), asc=False).alias("all"))
     other = F.when(F.col("own.label") == F.col("top.label"), F.coalesce("next.share", F.lit(0.0))).otherwise(F.col("top.share"))
-    ranked = ranked.select("word", F.col("all")[0].alias("top"), F.get("all", F.lit(1)).alias("next"), F.explode("all").alias("own"))
-    leads = ranked.select("word", "own.label", (F.col("own.share") - other).alias("lead"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("lead"), "word"))
-    best = leads.withColumn("place", place).filter(F.col("place") <= per_domain).select("word").distinct()
-    markers = sorted(r["word"] for r in best.collect())
+    ranked = ranked.select("gram", F.col("all")[0].alias("top"), F.get("all", F.lit(1)).alias("next"), F.explode("all").alias("own"))
+    leads = ranked.select("gram", "own.label", (F.col("own.share") - other).alias("lead"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("lead"), "gram"))
+    best = leads.withColumn("place", place).filter(F.col("place") <= per_domain).select("gram").distinct()
+    markers = sorted(r["gram"] for r in best.collect())
     rates = {(d, m): 0.5 / (r["texts"] + 1) for d, r in known.items() for m in markers}
-    rates |= {(r["label"], r["word"]): r["share"] for r in held.filter(F.col("word").isin(markers)).collect()}
+    rates |= {(r["label"], r["gram"]): r["share"] for r in held.filter(F.col("gram").isin(markers)).collect()}
     total = sum(r["documents"] for r in known.values())
     return DomainModel(list(known), markers, [r["documents"] / total for r in known.values()], rates)
 
 
+def _grams(rows: DataFrame) -> DataFrame:
+    """Every string of three characters that a text holds, once per text: ``label, order, gram``.
+
+    Texts are read in pieces that overlap by two characters, so long ones need little memory and lose no string.
+    """
+    piece = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{1,{PIECE + GRAM - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    grams = F.regexp_extract_all("piece", F.lit(f"(?s)(?=(.{{{GRAM}}}))"), F.lit(1))
+    pieces = rows.select("label", "order", F.explode(piece).alias("piece"))
+    return pieces.select("label", "order", F.explode(F.array_distinct(grams)).alias("gram")).distinct()
+
+
 def token_count(text: Column) -> Column:
     """Words of a text, as a stand-in for its tokens."""
     return F.regexp_count(text, F.lit(r"\S+")).cast("long")
 
 
+@dataclass
+class Fit:
+    """The slopes of each step of a fit, and the tokens of every domain: present, wanted and reached.
+
+    ``rates`` turns the slopes into the rate of any document.
+    """
+
+    slopes: list[list[float]]
+    present: list[float]
+    wanted: list[float]
+    reached: list[float]
+
+    @property
+    def off_target(self) -> float:
+        """The greatest distance of a domain's share of tokens from its target."""
+        shares = [[x / (sum(totals) or 1.0) for x in totals] for totals in (self.reached, self.wanted)]
+        return max(abs(r - w) for r, w in zip(*shares))
+
+
 def fit_rates(members: DataFrame, model: DomainModel, targets: list[float] | None, least: float, steps: int = 40,
-              tolerance: float = 1e-3) -> list[list[float]]:
-    """The slopes of each step of the fit. ``rates`` turns them into the rate of any document.
+              tolerance: float = 1e-3) -> Fit:
+    """Fit rates at which the expected tokens of every domain match the targets, or come as near as ``least`` lets them.
 
     ``members`` has ``evidence`` and ``tokens``. Documents with the same evidence share
     one rate, so the fit runs over evidence patterns, not documents.
@@ -111,7 +143,7 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: list[float] | Non
         *[F.sum(F.col("r") * F.col("tokens") * F.col("p")[d]) for d in domains]).first()]
     available = totals(F.lit(1.0))
     if not sum(available):
-        return []
+        return Fit([], available, available, available)
     if targets is None:  # a flatter version of what there is
         flat = [(a / sum(available)) ** 0.7 for a in available]
         targets = [f / sum(flat) for f in flat]
@@ -123,7 +155,7 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: list[float] | Non
         before, reached = reached, totals(rates(F.col("p"), slopes, least))
         if max(abs(r - b) for r, b in zip(reached, before)) <= tolerance * size:
             break
-    return slopes
+    return Fit(slopes, available, wanted, reached)
 
 
 def rates(posteriors: Column, slopes: list[list[float]], least: float) -> Column:
@@ -143,11 +175,11 @@ class Mix:
     """A fitted mix: it gives the rate and the number of copies of any document from its text and id."""
 
     model: DomainModel
-    slopes: list[list[float]]
+    fit: Fit
     least: float
 
     def rate(self, posteriors: Column) -> Column:
-        return rates(posteriors, self.slopes, self.least)
+        return rates(posteriors, self.fit.slopes, self.least)
 
     def copies(self, rate: Column, draw: Column) -> Column:
         """The rate, rounded up or down by the draw, so that the expected number of copies equals the rate."""
@@ -166,13 +198,14 @@ def _members(docs: DataFrame, model: DomainModel, id_col: str, text_col: str) ->
 
 def document_rates(docs: DataFrame, domain_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
                    targets: dict[str, float] | None = None, least: float = 1.0) -> DataFrame:
-    """How often each document should appear: ``doc_id, tokens, domains, rate, copies``.
+    """How often each document should appear: ``doc_id, tokens, domains, rate, copies, off_target``.
 
     ``domains`` holds the probability of each domain. ``targets`` gives the share of
     tokens each domain should get. By default that is its present share to the power
     0.7, which lifts small domains. ``least`` is the lowest rate allowed. At 1 every
     document stays and small domains are repeated. At 0 the mix keeps its size, and
-    large domains lose documents.
+    large domains lose documents. ``off_target`` is the same in every row: how far the
+    share of some domain still is from its target, at most.
 
     Each input row gives one row, repeated or not. Null and empty texts have no tokens
     and the overall shares as probabilities. Where no row has a text and a domain, all
@@ -184,7 +217,7 @@ def document_rates(docs: DataFrame, domain_col: str = "lang", id_col: str = "doc
     fitted = Mix(model, fit_rates(members, model, goal, least), least)
     weighed = members.withColumn("p", model.posteriors(F.col("evidence"))).withColumn("rate", fitted.rate(F.col("p")))
     return weighed.select("doc_id", "tokens", F.map_from_arrays(F.array(*map(F.lit, model.domains)), F.col("p")).alias("domains"),
-                          "rate", fitted.copies(F.col("rate"), F.col("draw")).alias("copies"))
+                          "rate", fitted.copies(F.col("rate"), F.col("draw")).alias("copies"), F.lit(fitted.fit.off_target).alias("off_target"))
 
 
 def mix(docs: DataFrame, domain_col: str = "lang", id_col: str = "doc_id", text_col: str = "text",
