@@ -32,7 +32,7 @@ MODEL_JOBS = [
     "vw_currency_rates_summary", "top_k_preview",
     "workforce_movements", "organization_headcount", "employee_comp_as_of", "job_history_as_of_changes",
     "account_budget_rollup", "budget_variance_by_account_type", "budget_in_reporting_currency",
-    "unresolved_references",
+    "unresolved_references", "payroll_against_budget", "pay_gap_by_grade", "untagged_personal_data",
 ]
 
 # Jobs that write (ingest, refresh, snapshot, deploy, audit, extracts) report

@@ -624,6 +624,89 @@ FROM {rows} WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {key} FROM {m
         ("v_budget_items", "items", "cost_center_id", "cost_centers_raw", "cost_center_id"),
         ("v_budget_items", "items", "account_id", "gl_accounts_raw", "account_id")])
 
+# Staff active on 2025-06-30, each with a salary in QLD at that day's rate.
+PRICED_STAFF = f"""items AS ({V_BUDGET_ITEMS_SQL}),
+quotes AS (
+  SELECT b.*, EXISTS (SELECT 1 FROM latest l WHERE l.rate_date = b.rate_date AND l.base_currency = b.from_currency
+                      AND l.target_currency = b.to_currency AND l.exchange_rate = b.rate) AS direct
+  FROM both_ways b WHERE b.to_currency = 'QLD' AND b.from_currency <> 'QLD' AND b.rate > 0),
+staff AS (
+  SELECT v.employee_id, v.gender, j.cost_center, j.grade_band,
+         CAST(round(CAST(p.salary_amount AS DECIMAL(18,2)) * CAST(r.rate AS DECIMAL(18,8)), 2) AS DECIMAL(28,2)) AS salary
+  FROM emp_hist v
+  LEFT JOIN job_history j ON j.employee_id = v.employee_id AND DATE '2025-06-30' BETWEEN j.valid_from AND j.valid_to
+  LEFT JOIN (SELECT * FROM pay_events WHERE effective_date <= DATE '2025-06-30'
+             QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY effective_date DESC) = 1) p
+    ON p.employee_id = v.employee_id
+  LEFT JOIN (SELECT from_currency AS currency_code, rate FROM quotes WHERE rate_date <= DATE '2025-06-30'
+             QUALIFY row_number() OVER (PARTITION BY from_currency ORDER BY rate_date DESC, direct DESC) = 1
+             UNION ALL SELECT 'QLD', 1) r ON r.currency_code = p.currency_code
+  WHERE v.is_active AND TIMESTAMP '2025-06-30' BETWEEN v.valid_from AND v.valid_to)"""
+
+PAYROLL_AGAINST_BUDGET_SQL = _ctes(*HR_HISTORIES, JOB_EVENTS, PAY_EVENTS, JOB_HISTORY, RATES, PRICED_STAFF) + f"""
+SELECT coalesce(s.id, b.id) AS cost_center_id, c.cost_center_name, coalesce(s.employees, 0) AS employees,
+       coalesce(s.unpriced, 0) AS unpriced_employees, s.payroll, b.budget AS personnel_budget, s.payroll - b.budget AS over_budget
+FROM (SELECT cost_center AS id, count(*) AS employees, count(*) - count(salary) AS unpriced, sum(salary) AS payroll
+      FROM staff GROUP BY 1) s
+FULL JOIN (SELECT i.cost_center_id AS id, sum(x.budget_converted) AS budget
+           FROM items i JOIN ({BUDGET_IN_REPORTING_CURRENCY_SQL}) x ON x.budget_id IS NOT DISTINCT FROM i.budget_id
+           WHERE i.fiscal_year = 2026
+             AND i.account_id IN (SELECT account_id FROM ({V_GL_ACCOUNTS_SQL}) WHERE account_category = 'Personnel')
+           GROUP BY 1) b ON s.id IS NOT DISTINCT FROM b.id
+LEFT JOIN ({V_COST_CENTERS_SQL}) c ON c.cost_center_id = coalesce(s.id, b.id)"""
+
+PAY_GAP_BY_GRADE_SQL = _ctes(*HR_HISTORIES, JOB_EVENTS, PAY_EVENTS, JOB_HISTORY, RATES, PRICED_STAFF, """amounts AS (
+  SELECT grade_band, list(salary ORDER BY salary) FILTER (gender = 'F') AS w, list(salary ORDER BY salary) FILTER (gender = 'M') AS m
+  FROM staff WHERE gender IN ('F', 'M') AND salary IS NOT NULL GROUP BY 1),
+medians AS (
+  SELECT grade_band, coalesce(len(w), 0) AS women, coalesce(len(m), 0) AS men,
+         CAST((w[(len(w) + 1) // 2] + w[len(w) // 2 + 1]) * CAST('0.5' AS DECIMAL(2,1)) AS DECIMAL(28,3)) AS median_women,
+         CAST((m[(len(m) + 1) // 2] + m[len(m) // 2 + 1]) * CAST('0.5' AS DECIMAL(2,1)) AS DECIMAL(28,3)) AS median_men
+  FROM amounts)""") + f"""
+SELECT *, {_round_ratio('(median_men - median_women) * 10', 'median_men * 10')} AS gap_pct FROM medians"""
+
+
+def _words(column: str) -> str:
+    """Lower-cased words between any white space."""
+    return f"list_filter(regexp_split_to_array(lower(coalesce({column}, '')), '[\\s\\x0B\\x{{85}}\\p{{Z}}]+'), lambda x: x <> '')"
+
+
+# Text columns of the raw tables that carry no personal-data tag.
+UNTAGGED_TEXTS = {
+    "employees_raw": "raw_row_id employee_id employment_status employment_type",
+    "departments_raw": "raw_row_id department_id department_name cost_center business_unit manager_employee_id",
+    "jobs_raw": "raw_row_id job_id job_title job_family job_level grade_band",
+    "employee_job_events_raw": "raw_row_id employee_id job_id department_id manager_employee_id location_code event_type",
+    "compensation_events_raw": "raw_row_id employee_id currency_code change_reason",
+    "cost_centers_raw": "raw_row_id cost_center_id cost_center_name department_code division manager_name budget_owner",
+    "gl_accounts_raw": "raw_row_id account_id account_name account_type account_category parent_account_id normal_balance",
+    "budget_items_raw": "raw_row_id budget_id cost_center_id account_id currency_code budget_version approved_by",
+    "date_dimension_raw": "day_name month_name quarter_name holiday_name",
+    "country_codes_raw": "country_code_iso2 country_code_iso3 country_name continent region sub_region currency_code currency_name",
+    "currency_rates_raw": "raw_row_id base_currency target_currency source_system",
+}
+
+UNTAGGED_PERSONAL_DATA_SQL = f"""
+WITH people AS (
+  SELECT DISTINCT employee_id, value FROM (
+    SELECT employee_id, CASE WHEN len(f) > 0 AND len(l) > 0 THEN f || l END AS value
+    FROM (SELECT employee_id, {_words('first_name')} AS f, {_words('last_name')} AS l FROM employees_raw)
+    UNION ALL SELECT employee_id, {_words('email')} FROM employees_raw)
+  WHERE len(value) > 0),
+texts AS (""" + " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS body, count(*) AS n FROM {table} GROUP BY {column}"
+    for table, columns in UNTAGGED_TEXTS.items() for column in columns.split()) + f"""),
+placed AS (SELECT *, unnest(range(1, len(w) + 1)) AS i FROM (SELECT *, {_words('body')} AS w FROM texts)),
+found AS (
+  SELECT DISTINCT p.table_name, p.column_name, p.body, p.n, v.value
+  FROM placed p CROSS JOIN (SELECT DISTINCT len(value) AS k FROM people) k
+  JOIN (SELECT DISTINCT value FROM people) v ON v.value = p.w[p.i:p.i + k.k - 1])
+SELECT table_name, column_name,
+       (SELECT CAST(sum(n) AS BIGINT) FROM (SELECT DISTINCT body, n FROM found g
+          WHERE g.table_name = f.table_name AND g.column_name = f.column_name)) AS matching_rows,
+       count(DISTINCT p.employee_id) AS people_named
+FROM found f JOIN people p ON p.value = f.value GROUP BY 1, 2"""
+
 # ------------------------------------------------------------------ operations
 
 MODEL_SQL = {

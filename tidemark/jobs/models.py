@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import sort_asc, sort_desc
-from tidemark.plans import audit, finance, hr
+from tidemark.plans import audit, finance, hr, pay, restatements
 from tidemark.plans.hr import DEFAULT_AS_OF
 from tidemark.plans.warehouse import Warehouse
 
@@ -311,3 +311,36 @@ def budget_in_reporting_currency(spark: SparkSession, root: str, currency: str =
 def unresolved_references(spark: SparkSession, root: str) -> DataFrame:
     """Ids in events and budget lines that no master table holds."""
     return audit.unresolved_references(Warehouse(spark, root))
+
+
+def _priced_staff(wh: Warehouse, on: dt.date | str, currency: str) -> DataFrame:
+    return pay.priced_staff(wh.v_employees_history, wh.v_employee_job_history, wh.v_compensation_events,
+                            wh.v_currency_rates_latest, on, currency)
+
+
+def payroll_against_budget(spark: SparkSession, root: str, on: dt.date | str = "2025-06-30",
+                           currency: str = "QLD") -> DataFrame:
+    """Yearly payroll of every cost center on a date beside its personnel budget, in one currency."""
+    wh = Warehouse(spark, root)
+    return pay.payroll_against_budget(_priced_staff(wh, on, currency), wh.v_budget_items, wh.v_gl_accounts,
+                                      wh.v_cost_centers, wh.v_currency_rates_latest, on, currency)
+
+
+def pay_gap_by_grade(spark: SparkSession, root: str, on: dt.date | str = "2025-06-30",
+                     currency: str = "QLD") -> DataFrame:
+    """Median salary of women and men per grade band on a date, in one currency, and the gap between them."""
+    return pay.pay_gap_by_grade(_priced_staff(Warehouse(spark, root), on, currency))
+
+
+def untagged_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Raw text columns that hold employees' names or email addresses but carry no personal-data tag."""
+    return audit.untagged_personal_data(Warehouse(spark, root))
+
+
+def headcount_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end headcounts by department as they were known then, beside what is known now."""
+    wh = Warehouse(spark, root)
+    ends = hr.month_ends(wh.d_date)
+    return restatements.headcount_restatements(
+        wh.raw("employees_raw"), wh.raw("departments_raw"), wh.raw("employee_job_events_raw"),
+        hr.staffed_spans(wh.v_employees_history, wh.v_employee_job_history, ends), ends)

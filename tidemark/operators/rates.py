@@ -37,10 +37,35 @@ def with_inverse_rates(rates: DataFrame, base: str = "base_currency",
         "source_system")
 
 
+def into_currency(rate: str, target: str, currency: str = "currency_code") -> F.Column:
+    """The rate to use for a row: 1 where its amount is in ``target`` already."""
+    return F.when(F.col(currency) == target, F.lit(1)).otherwise(F.col(rate)).cast(RATE_TYPE)
+
+
+def converted(amount: str, rate: str = "rate") -> F.Column:
+    """``amount * rate`` rounded once to two decimals, half away from zero."""
+    return F.round(F.col(amount) * F.col(rate), 2).cast("decimal(28,2)")
+
+
 def _quarter_end(day: str) -> F.Column:
     return F.last_day(F.add_months(F.trunc(day, "quarter"), 2))
 
 
+def quotes_into(rates_latest: DataFrame, target: str) -> DataFrame:
+    """Dated rates above zero from other currencies into ``target``, quoted in either direction."""
+    direct = F.col("target_currency") == target
+    into = rates_latest.where((direct | (F.col("base_currency") == target)) & (F.col("base_currency") != F.col("target_currency"))).select(
+        F.when(direct, F.col("base_currency")).otherwise(F.col("target_currency")).alias("currency_code"), "rate_date",
+        F.when(direct, F.col("exchange_rate")).otherwise(reciprocal("exchange_rate")).alias("rate"), direct.alias("direct"))
+    return into.where((F.col("rate") > 0) & F.col("rate_date").isNotNull())
+
+
+def rates_on(rates_latest: DataFrame, day: F.Column, target: str) -> DataFrame:
+    """Each currency's latest rate into ``target`` on or before ``day``; a direct quote beats a reversed one."""
+    return quotes_into(rates_latest, target).where(F.col("rate_date") <= day).groupBy("currency_code").agg(
+        F.max_by("rate", F.struct("rate_date", "direct", "rate")).alias("rate"))
+
+
 def rates_at_quarter_ends(rates_latest: DataFrame, wanted: DataFrame, target: str) -> DataFrame:
     """The latest rate into ``target`` on or before the end of each wanted quarter.
 
@@ -51,12 +76,8 @@ def rates_at_quarter_ends(rates_latest: DataFrame, wanted: DataFrame, target: st
     Each quarter keeps its latest quote, and quarters without one take that of the quarter
     before. So a currency needs one row a quarter, not one for every quote and quarter.
     """
-    direct = F.col("target_currency") == target
-    into = rates_latest.where((direct | (F.col("base_currency") == target)) & (F.col("base_currency") != F.col("target_currency"))).select(
-        F.when(direct, F.col("base_currency")).otherwise(F.col("target_currency")).alias("currency_code"), "rate_date",
-        F.when(direct, F.col("exchange_rate")).otherwise(reciprocal("exchange_rate")).alias("rate"), direct.alias("direct"))
     quote = F.struct("rate_date", "direct", "rate")
-    quarterly = into.where((F.col("rate") > 0) & F.col("rate_date").isNotNull()).groupBy(
+    quarterly = quotes_into(rates_latest, target).groupBy(
         "currency_code", _quarter_end("rate_date").alias("quarter_end")).agg(F.max(quote).alias("quote"))
     asked = wanted.where(F.col("currency_code").isNotNull() & F.col("quarter_end").isNotNull()).select(
         "currency_code", "quarter_end", F.lit(None).cast(quarterly.schema["quote"].dataType).alias("quote"), F.lit(True).alias("asked"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tidemark.operators.governance import RAW_TAGS, tags_of
 from tidemark.plans.warehouse import LAYERS, OBJECTS, Warehouse
 from tidemark.sources.schemas import BUSINESS_KEYS, DOMAIN_TABLES, DOMAINS
+from tidemark.sources.store import stored_once
 
 # HLL sketch size: 2^14 registers give a standard error near 0.8 %, so about
 # 99 % of estimates fall within 2 % of the exact count.
@@ -101,3 +104,57 @@ def unresolved_references(wh: Warehouse) -> DataFrame:
                                   F.col("id").alias("missing_id"), F.col(f"n{i}").alias("row_count"))
                          for i, (model, column, *_) in enumerate(REFERENCES)])
     return missing.select(F.inline(findings)).where("row_count > 0")
+
+
+def _words(text: str) -> Column:
+    """Lower-cased words of a text, split at any Unicode white space. NULL has none."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"(?U)\s+"), lambda word: word != "")
+
+
+def personal_values(employees_raw: DataFrame) -> DataFrame:
+    """Every email address and full name with the employees it belongs to: ``value``, ``length``, ``employee_id``.
+
+    Values are words joined by one space, and ``length`` counts them.
+    """
+    first, last = _words("first_name"), _words("last_name")
+    name = F.when((F.size(first) > 0) & (F.size(last) > 0), F.concat(first, last))
+    values = employees_raw.select("employee_id", F.explode(F.array(name, _words("email"))).alias("words"))
+    return values.where(F.size("words") > 0).select(
+        F.array_join("words", " ").alias("value"), F.size("words").alias("length"), "employee_id").distinct()
+
+
+def untagged_personal_data(wh: Warehouse) -> DataFrame:
+    """Text columns without a tag that hold names or email addresses of employees.
+
+    Equal texts of a column are counted first, so a text that fills a third of a table is searched once.
+    Each text then gives its runs of words, of the lengths that personal values have, and these meet the
+    values in an ordinary join on equality. Both declared tags and those found on stored columns count.
+    """
+    people = personal_values(wh.raw("employees_raw"))
+    # One number for each different count of words in a name.
+    lengths = sorted(row["length"] for row in people.select("length").distinct().collect())
+    parts = []
+    for table in (t for domain in DOMAINS for t in DOMAIN_TABLES[domain]):
+        rows = wh.raw(table)
+        tagged = RAW_TAGS.get(table, {}).keys() | tags_of(rows).keys()
+        columns = [f.name for f in rows.schema.fields if isinstance(f.dataType, StringType) and f.name not in tagged]
+        parts.append(rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in columns]))))
+    column = ["table_name", "column_name"]
+    texts = reduce(DataFrame.unionByName, parts).where(F.col("text").isNotNull()).groupBy(*column, "text").agg(
+        F.count(F.lit(1)).alias("rows"))
+    words = F.col("words")
+
+    def runs(length: Column) -> Column:
+        starts = F.when(F.size(words) >= length, F.sequence(F.lit(1), F.size(words) - length + 1))
+        return F.coalesce(F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " ")),
+                          F.array().cast("array<string>"))
+
+    found = texts.select(*column, "rows", F.sha2("text", 256).alias("text_id"), _words("text").alias("words")).select(
+        *column, "rows", "text_id",
+        F.explode(F.array_distinct(F.flatten(F.transform(F.lit(lengths).cast("array<int>"), runs)))).alias("value"))
+    found = stored_once(found.join(people.select("value").distinct(), "value"), "personal-values-found")
+    matching = found.select(*column, "text_id", "rows").distinct().groupBy(*column).agg(F.sum("rows").alias("matching_rows"))
+    named = (found.select(*column, "value").distinct().join(people, "value")
+             .groupBy(*column).agg(F.countDistinct("employee_id").alias("people_named")))
+    return matching.join(named, column).select(*column, "matching_rows", "people_named")

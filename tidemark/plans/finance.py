@@ -13,7 +13,7 @@ from tidemark.functions.exprs import round_ratio, sort_asc, sort_desc
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.hierarchy import added_up, doubled_links, merged_loops
 from tidemark.operators.keys import dense_key
-from tidemark.operators.rates import rates_at_quarter_ends
+from tidemark.operators.rates import converted, into_currency, rates_at_quarter_ends
 
 BUDGET_ITEM_COLUMNS = [
     "budget_id", "fiscal_year", "fiscal_quarter", "cost_center_id", "account_id",
@@ -178,16 +178,19 @@ def fiscal_quarter_end(year: str = "fiscal_year", quarter: str = "fiscal_quarter
     return F.last_day(F.add_months(start, 3 * F.col(quarter) - 1))
 
 
-def budget_in_reporting_currency(items: DataFrame, rates_latest: DataFrame, currency: str) -> DataFrame:
-    """Budget lines converted at the rate in force when their fiscal quarter ends.
+def converted_budget(items: DataFrame, rates_latest: DataFrame, currency: str) -> DataFrame:
+    """Budget lines with ``rate_date``, ``rate``, ``budget_converted`` and ``actual_converted`` added.
 
     The rate is looked up once for each currency and quarter, and then joined to the lines.
     Lines in the reporting currency keep their amounts.
     """
     lines = items.withColumn("quarter_end", fiscal_quarter_end())
     rates = rates_at_quarter_ends(rates_latest, lines.select("currency_code", "quarter_end").distinct(), currency)
-    joined = lines.join(rates, ["currency_code", "quarter_end"], "left")
-    rate = F.when(F.col("currency_code") == currency, F.lit(1)).otherwise(F.col("rate")).cast("decimal(18,8)")
-    converted = lambda amount: F.round(F.col(amount) * rate, 2).cast("decimal(28,2)")
-    return joined.select("budget_id", "fiscal_year", "fiscal_quarter", "currency_code", "rate_date", rate.alias("rate"),
-                         converted("budget_amount").alias("budget_converted"), converted("actual_amount").alias("actual_converted"))
+    joined = lines.join(rates, ["currency_code", "quarter_end"], "left").withColumn("rate", into_currency("rate", currency))
+    return joined.withColumns({"budget_converted": converted("budget_amount"), "actual_converted": converted("actual_amount")})
+
+
+def budget_in_reporting_currency(items: DataFrame, rates_latest: DataFrame, currency: str) -> DataFrame:
+    """Budget lines converted at the rate in force when their fiscal quarter ends."""
+    return converted_budget(items, rates_latest, currency).select(
+        "budget_id", "fiscal_year", "fiscal_quarter", "currency_code", "rate_date", "rate", "budget_converted", "actual_converted")

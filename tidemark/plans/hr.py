@@ -409,7 +409,7 @@ def active_on(employees_history: DataFrame, day: F.Column) -> DataFrame:
         (F.col("valid_from") <= at) & (at <= F.col("valid_to")) & F.col("is_active")
     ).select("employee_id",
              concat_or_null("first_name", F.lit(" "), "last_name").alias("employee_name"),
-             "employment_type")
+             "employment_type", "gender")
 
 
 def roster_as_of(employees_history: DataFrame, job_history: DataFrame,
@@ -430,15 +430,20 @@ def roster_as_of(employees_history: DataFrame, job_history: DataFrame,
         "job_id", "job_title", "manager_name")
 
 
-def employee_comp_as_of(employees_history: DataFrame, comp_events: DataFrame,
-                        on: dt.date | str) -> DataFrame:
-    """Employees active on date ``on`` with the pay of their latest event on or before it."""
-    day = F.lit(on).cast("date")
+def pay_on(comp_events: DataFrame, day: F.Column) -> DataFrame:
+    """Each employee's latest pay event on or before ``day``, as ``_pay_emp`` and the struct ``_pay``."""
     pay = ["salary_amount", "bonus_target_pct", "currency_code", "change_reason"]
-    latest = comp_events.where(F.col("effective_date") <= day).groupBy(
+    return comp_events.where(F.col("effective_date") <= day).groupBy(
         F.col("employee_id").alias("_pay_emp")).agg(
         F.max_by(F.struct(*pay, F.col("effective_date").alias("salary_effective_date")),
                  "effective_date").alias("_pay"))
+
+
+def employee_comp_as_of(employees_history: DataFrame, comp_events: DataFrame,
+                        on: dt.date | str) -> DataFrame:
+    """Employees active on date ``on`` with the pay of their latest event on or before it."""
+    day = F.lit(on).cast("date")
+    latest = pay_on(comp_events, day)
     people = active_on(employees_history, day)
     return people.join(latest, people["employee_id"] == latest["_pay_emp"], "left").select(
         "employee_id", "employee_name", "_pay.*")
@@ -500,6 +505,15 @@ def month_ends(calendar_dim: DataFrame) -> list[dt.date]:
     return sorted(r["full_date"] for r in rows)
 
 
+def spans_in_departments(active: DataFrame, jobs: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """Active spans (``_from``, ``_to``) cut by the spans of jobs (``_job_emp``, ``_start``, ``_end``) they meet."""
+    joined = active.join(jobs, (active["employee_id"] == jobs["_job_emp"])
+                         & (F.col("_start") <= F.col("_to")) & (F.col("_from") <= F.col("_end")), "left")
+    return joined.select("employee_id", "department_name",
+                         F.greatest("_from", F.coalesce("_start", F.lit(0))).alias("first"),
+                         F.least("_to", F.coalesce("_end", F.lit(len(ends)))).alias("last"))
+
+
 def staffed_spans(employees_history: DataFrame, job_history: DataFrame,
                   ends: list[dt.date]) -> DataFrame:
     """Which month-ends each employee spends active in one department, as spans of their numbers.
@@ -524,17 +538,26 @@ def staffed_spans(employees_history: DataFrame, job_history: DataFrame,
     none = span(F.lit(None).cast("string"), F.lit(0), F.col("_start") - 1)
     jobs = dated.select(F.col("employee_id").alias("_job_emp"), F.inline(
         F.when(F.col("_is_first"), F.array(none, own)).otherwise(F.array(own)))).where("_start <= _end")
-    joined = versions.join(jobs, (versions["employee_id"] == jobs["_job_emp"])
-                           & (F.col("_start") <= F.col("_to")) & (F.col("_from") <= F.col("_end")), "left")
-    return joined.select("employee_id", "department_name",
-                         F.greatest("_from", F.coalesce("_start", F.lit(0))).alias("first"),
-                         F.least("_to", F.coalesce("_end", F.lit(len(ends)))).alias("last"))
+    return spans_in_departments(versions, jobs, ends)
 
 
 def _date_at(ends: list[dt.date], position: str) -> F.Column:
     return F.get(F.lit(ends).cast("array<date>"), F.col(position))
 
 
+def staff_at_ends(spans: DataFrame, ends: list[dt.date]) -> DataFrame:
+    """Headcount by department name on every month-end that any span covers."""
+    changes = spans.select("department_name", F.inline(F.array(
+        F.struct(F.col("first").alias("at"), F.lit(1).alias("change")),
+        F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("change")))))
+    net = changes.groupBy("department_name", "at").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("department_name").orderBy("at")
+    counted = net.select("department_name", "at", F.sum("change").over(order).alias("active_headcount"),
+                         F.lead("at", 1, len(ends)).over(order).alias("_next")).where("active_headcount > 0 AND at < _next")
+    monthly = counted.withColumn("at", F.explode(F.sequence(F.col("at"), F.col("_next") - 1)))
+    return monthly.select(_date_at(ends, "at").alias("month_end_date"), "department_name", "active_headcount")
+
+
 def headcount_by_month_end(employees_history: DataFrame, job_history: DataFrame,
                            calendar_dim: DataFrame) -> DataFrame:
     """Active headcount by department name on every flagged month-end date.
@@ -544,15 +567,7 @@ def headcount_by_month_end(employees_history: DataFrame, job_history: DataFrame,
     that people stay. Each dated count is that of the rows ``roster_as_of`` gives.
     """
     ends = month_ends(calendar_dim)
-    changes = staffed_spans(employees_history, job_history, ends).select("department_name", F.inline(F.array(
-        F.struct(F.col("first").alias("at"), F.lit(1).alias("change")),
-        F.struct((F.col("last") + 1).alias("at"), F.lit(-1).alias("change")))))
-    net = changes.groupBy("department_name", "at").agg(F.sum("change").alias("change"))
-    order = Window.partitionBy("department_name").orderBy("at")
-    counted = net.select("department_name", "at", F.sum("change").over(order).alias("active_headcount"),
-                         F.lead("at", 1, len(ends)).over(order).alias("_next")).where("active_headcount > 0 AND at < _next")
-    monthly = counted.withColumn("at", F.explode(F.sequence(F.col("at"), F.col("_next") - 1)))
-    return (monthly.select(_date_at(ends, "at").alias("month_end_date"), "department_name", "active_headcount")
+    return (staff_at_ends(staffed_spans(employees_history, job_history, ends), ends)
             .orderBy(*sort_asc("month_end_date", "department_name")))
 
 
