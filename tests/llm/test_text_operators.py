@@ -76,6 +76,22 @@ def test_near_groups_equal_brute_force(docs, none, texts):
     assert near_dedup.keep_dissimilar(none).count() == 0
 
 
+def test_groups_of_a_large_bucket_lose_no_link(spark, monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(near_dedup, "GROUP", 5)
+    base = words(8, 80).split()
+    bodies = [" ".join([*base[:40 + i % 9], *words(i, i % 7).split(), *base[40 + i % 9:]]) for i in range(60)]
+    members = spark.createDataFrame([(band, i, i // 2) for band in (1, 2) for i in range(60) if band == 1 or i < 4],
+                                    "band bigint, node bigint, class bigint")
+    texts = spark.createDataFrame([(i, b, len(b)) for i, b in enumerate(bodies)], "node bigint, text string, bytes int")
+    pairs = [(a, b) for a in range(60) for b in range(a) if a // 2 != b // 2]
+    alike = near_dedup.similarity(pa.array([bodies[a] for a, _ in pairs]), pa.array([bodies[b] for _, b in pairs])) >= 0.8
+    expected = {frozenset(pair) for pair, same in zip(pairs, alike) if same}
+    assert 0 < len(expected) < len(pairs)
+    assert {frozenset((r.a, r.b)) for r in near_dedup._compare_rest(members, texts).collect()} == expected
+
+
 def test_signatures_estimate_weighted_similarity():
     import pyarrow as pa
 

@@ -25,7 +25,7 @@ from math import exp, factorial, log
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -36,7 +36,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 BANDS, ROWS = 20, 6
 SIZE = BANDS * ROWS
-GROUP, MATRIX_COLUMNS = 128, 1 << 15
+GROUP, GROUP_BYTES, MATRIX_COLUMNS = 128, 4 << 20, 1 << 15
 POINTS = np.cumsum([exp(-1) / factorial(k) for k in range(18)])
 STEP, DRAW = np.uint64(0xA0761D6478BD642F), np.uint64(0xE7037ED1A0B428DB)
 
@@ -139,16 +139,22 @@ def _verified(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _compare_rest(members: DataFrame, texts: DataFrame) -> DataFrame:
     """All links between different classes of a bucket, for buckets of three or more: ``a, b``.
 
-    The members of a bucket are packed into groups, and groups are compared
-    as matrices. So the rows to join are far fewer than the pairs compared.
+    Members are packed into groups by hash, and groups are compared as matrices. So the rows to join
+    are far fewer than the pairs compared. A bucket has as many groups as its texts and their bytes ask
+    for, and the pairs of groups of a large bucket are spread over many tasks.
     """
-    order = Window.partitionBy("band").orderBy("node")
-    size = F.count("*").over(Window.partitionBy("band"))
-    numbered = members.select("band", "node", "class", F.floor((F.row_number().over(order) - 1) / GROUP).alias("group"), size.alias("size"))
-    packed = numbered.filter("size > 2").join(texts, "node").groupBy("band", "group").agg(
-        F.collect_list("node").alias("nodes"), F.collect_list("class").alias("classes"), F.collect_list("text").alias("texts"))
-    other = packed.select("band", *[F.col(c).alias(f"other_{c}") for c in ("group", "nodes", "classes", "texts")])
-    both = packed.join(other, "band").filter("group <= other_group").drop("band", "group", "other_group")
+    sizes = members.join(texts.select("node", "bytes"), "node").groupBy("band").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"))
+    groups = F.ceil(F.greatest(F.col("n") / GROUP, F.col("bytes") / GROUP_BYTES, F.lit(1.0)))
+    sizes = sizes.filter("n > 2").select("band", groups.alias("groups"))
+    packed = (members.join(sizes, "band").withColumn("group", F.pmod(F.xxhash64("node", "band"), "groups"))
+              .join(texts.select("node", "text"), "node").groupBy("band", "groups", "group").agg(
+        F.collect_list("node").alias("nodes"), F.collect_list("class").alias("classes"), F.collect_list("text").alias("texts")))
+    parts = F.ceil(F.sqrt("groups"))
+    one = packed.withColumn("part", F.col("group") % parts)
+    other = packed.select("band", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"),
+                          *[F.col(c).alias(f"other_{c}") for c in ("group", "nodes", "classes", "texts")])
+    both = one.join(other, ["band", "part"]).filter("group <= other_group").select(
+        "nodes", "classes", "texts", "other_nodes", "other_classes", "other_texts")
     return map_batches(both, _matrix_links, "a bigint, b bigint").distinct()
 
 
@@ -203,7 +209,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     wanted = members.select("node").distinct().join(nodes.select("node", "doc_id", "text_check"), "node")
     wanted = wanted.select("node", F.col("doc_id").alias("id"), F.col("text_check").alias("check"))
     texts = rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_check") == F.col("check")))
-    texts = stored(texts.select("node", "text"), "texts", compression="zstd")
+    texts = stored(texts.select("node", "text", F.octet_length("text").alias("bytes")), "texts", compression="zstd")
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select("a", "b").distinct()
