@@ -52,9 +52,16 @@ def test_latest_row_is_cut_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
-def test_headcount_by_month_end_joins_on_month_equality(spark, small_dir):
+def test_headcount_by_month_end_repeats_counts_and_not_people(spark, small_dir):
     plan = physical(models.headcount_by_month_end(spark, small_dir))
-    assert "_month" in plan
+    # Rows are repeated for their months only after people have been added up.
+    assert plan.index("Generate explode(sequence(") < plan.index("HashAggregate")
+    for operator in FORBIDDEN:
+        assert operator not in plan
+
+
+def test_headcount_restatements_never_pair_rows(spark, small_dir):
+    plan = physical(models.headcount_restatements(spark, small_dir))
     for operator in FORBIDDEN:
         assert operator not in plan
 
