@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import (chat_format, exact_dedup, language_id, near_dedup, packing, pii, quality_ranking, quality_rules,
                           repeated_spans, source_mixing)
@@ -205,6 +206,14 @@ def test_languages_and_quality_are_learned(spark, small_dir):
     assert [r.score for r in quality_ranking.score_quality(odd, None).collect()] == [0.5] * 3
 
 
+def test_quality_is_learned_from_every_labelled_text(spark):
+    # Made up for the test: only a few of many texts tell good from bad, by their second feature.
+    rows = spark.range(60_000).selectExpr("id % 2 AS quality", "id AS text_hash", "id >= 50000 AND id % 2 = 1 AS told")
+    noise = [F.pmod(F.xxhash64("text_hash"), F.lit(100)) / 100, F.col("told").cast("double")]
+    model = quality_ranking.learn_ranking(rows.select("quality", "text_hash", F.array(*noise, *[F.lit(0.0)] * 25).alias("features")))
+    assert model.weights[1] > 1 > abs(model.weights[0])
+
+
 def test_gradients_of_the_recurrent_layer():
     draw = np.random.default_rng(2)
     layer, codes = language_id.Layer(3, 1), draw.integers(0, 256, (5, 4))

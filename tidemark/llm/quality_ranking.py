@@ -4,7 +4,7 @@ Labels say which documents are good and which are not. Rather than fit the label
 themselves, the model learns from pairs: in a pair of a good and a bad document,
 the good one should score higher. The probability of that is the logistic function
 of the difference of the two scores, and a score is a weighted sum of features. A
-quantile of the scores of the sample then separates good from bad.
+quantile of the scores of all labelled texts then separates good from bad.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import map_batches, stored, varied_sample
+from tidemark.llm.frames import map_batches, stored
 from tidemark.llm.quality_rules import measure
 from tidemark.llm.textarrays import BYTE_VALUES, Block, RangeHash, blocks
+from tidemark.operators.keys import dense_key
 
 MARKS = "!?.,;:|\"'-_=/\\"
 FEATURES = 13 + len(MARKS)
@@ -47,26 +50,29 @@ class Ranking:
     spread: float
 
 
-def rank(good: np.ndarray, bad: np.ndarray, bad_share: float, pairs: int = 100_000, steps: int = 30, penalty: float = 1e-3, seed: int = 3) -> Ranking:
-    """Fit weights to random pairs of a good and a bad row by Newton steps on the logistic loss of their difference.
+def pair_up(texts: DataFrame, counts: dict[int, int], least: int = 20_000) -> DataFrame:
+    """Pairs of a good and a bad text: ``gap``, the difference of their features, and ``first_better``.
 
-    ``bad_share`` is the share of bad rows among all that the given ones were picked from.
+    ``texts`` has ``label``, ``features`` and ``order``, a hash of the text, and ``counts`` the texts of each
+    label. Every text is in a pair. Those of the larger label are in two at least, or in more until there
+    are ``least`` pairs. The order of the hashes decides who meets whom. Half of the pairs are turned around.
     """
-    draw = np.random.default_rng(seed)
-    scale = np.concatenate([good, bad]).std(axis=0) + 1e-9
-    gaps = (good[draw.integers(len(good), size=pairs)] - bad[draw.integers(len(bad), size=pairs)]) / scale
-    weights = np.zeros(gaps.shape[1])
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(gaps @ weights, -40, 40)))
-        slope = gaps.T @ lost / pairs - penalty * weights
-        curve = (gaps * (lost * (1 - lost))[:, None]).T @ gaps / pairs + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curve, slope)
-    weights /= scale
-    # Rows weigh as much as their label does among all rows, so the share of bad ones is the quantile to cut at.
-    scores = np.concatenate([good, bad]) @ weights
-    weight = np.repeat([(1 - bad_share) / len(good), bad_share / len(bad)], [len(good), len(bad)])
-    order = np.argsort(scores, kind="stable")
-    return Ranking(weights, float(np.interp(bad_share, np.cumsum(weight[order]) - weight[order] / 2, scores[order])), 1.0)
+    many = max(counts, key=counts.get)
+    few, rivals = 1 - many, max(2, -(-least // counts[many]))
+    placed = dense_key(texts, [F.col("label").asc(), F.col("order").asc()], "place")
+    place = F.col("place") - 1 - F.when(F.col("label") == 1, counts[0]).otherwise(0)
+    ones = placed.filter(F.col("label") == many).select(
+        F.col("features").alias("one"), F.explode(F.sequence(place * rivals, place * rivals + rivals - 1)).alias("pair"))
+    others = placed.filter(F.col("label") == few).select(F.col("features").alias("other"), place.alias("rival"))
+    pairs = ones.withColumn("rival", F.col("pair") % counts[few]).join(others, "rival")
+    sign = F.when(F.col("pair") % 2 == 0, 1.0).otherwise(-1.0)
+    return pairs.select(F.zip_with("one", "other", lambda one, other: (one - other) * sign).alias("gap"),
+                        (sign == (1.0 if many == 1 else -1.0)).cast("double").alias("first_better"))
+
+
+def _height(weights: np.ndarray) -> Column:
+    products = F.zip_with("features", F.array(*[F.lit(float(w)) for w in weights]), lambda value, weight: value * weight)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def measure_features(docs: DataFrame, text_col: str = "text", *carried: Column) -> DataFrame:
@@ -87,25 +93,31 @@ def _features_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([*batch.columns[1:], lists, pa.array(hashes)], names=[*batch.schema.names[1:], "features", "text_hash"])
 
 
-def learn_ranking(measured: DataFrame, label_col: str = "quality", per_label: int = 10_000) -> Ranking | None:
-    """Learn from measured texts: at most ``per_label`` different ones labelled 1 (good) and as many labelled 0.
+def learn_ranking(measured: DataFrame, label_col: str = "quality", penalty: float = 1e-3) -> Ranking | None:
+    """Learn from all measured texts labelled 1 (good) or 0 (bad).
 
-    Rows without a label are ignored. Without rows of both labels there is nothing
-    to compare and no model.
+    Copies of a text are compared once, but each counts where good and bad are separated. Rows
+    without a label are ignored. Without rows of both labels there is nothing to compare and no model.
     """
     rows = measured.filter(F.col(label_col).isin(0, 1)).select("features", F.col(label_col).cast("int").alias("label"), F.col("text_hash").alias("order"))
-    picked = varied_sample(rows, per_label).orderBy("order", "label").collect()
-    table, labels = np.array([r["features"] for r in picked]), np.array([r["label"] for r in picked])
-    if len(set(labels)) < 2:
+    texts = stored(rows.groupBy("label", "order").agg(F.first("features").alias("features"), F.count("*").alias("copies")), "labelled")
+    tally = {r["label"]: r for r in texts.groupBy("label").agg(F.count("*").alias("texts"), F.sum("copies").alias("rows")).collect()}
+    if len(tally) < 2:
         return None
-    stands_for = np.array([r["stands_for"] for r in picked])
-    return rank(table[labels == 1], table[labels == 0], stands_for[labels == 0].sum() / stands_for.sum())
+    pairs = pair_up(texts.drop("copies"), {label: r["texts"] for label, r in tally.items()})
+    fit = LogisticRegression(featuresCol="gaps", labelCol="first_better", fitIntercept=False, regParam=penalty)
+    # Rounded, so that sums taken in another order give the same model.
+    weights = np.round(fit.fit(pairs.select(array_to_vector("gap").alias("gaps"), "first_better")).coefficients.toArray(), 6)
+    # The share of bad rows is the quantile to cut at: between the last row below it and the first one above.
+    bad, total = tally[0]["rows"], tally[0]["rows"] + tally[1]["rows"]
+    below, above = rows.agg(F.percentile_approx(_height(weights), [(bad - 0.5) / total, (bad + 0.5) / total], 100_000)).first()[0]
+    return Ranking(weights, (below + above) / 2, 1.0)
 
 
-def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", per_label: int = 10_000) -> Ranking | None:
+def learn_quality(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> Ranking | None:
     """Learn from labelled texts, as ``learn_ranking`` does from measured ones."""
     measured = measure_features(labelled.filter(F.col(label_col).isin(0, 1)), text_col, F.col(label_col).alias("label"))
-    return learn_ranking(stored(measured, "features"), "label", per_label)
+    return learn_ranking(stored(measured, "features"), "label")
 
 
 def score_features(measured: DataFrame, model: Ranking | None) -> DataFrame:
@@ -115,9 +127,7 @@ def score_features(measured: DataFrame, model: Ranking | None) -> DataFrame:
     """
     score = F.lit(0.5)
     if model:
-        products = F.zip_with("features", F.array(*[F.lit(float(w)) for w in model.weights]), lambda value, weight: value * weight)
-        height = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        score = 1 / (1 + F.exp(F.least(F.greatest((model.threshold - height) / model.spread, F.lit(-40.0)), F.lit(40.0))))
+        score = 1 / (1 + F.exp(F.least(F.greatest((model.threshold - _height(model.weights)) / model.spread, F.lit(-40.0)), F.lit(40.0))))
     return measured.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int")).drop("features", "text_hash")
 
 
