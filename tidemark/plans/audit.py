@@ -123,6 +123,24 @@ def personal_values(employees_raw: DataFrame) -> DataFrame:
         F.array_join("words", " ").alias("value"), F.size("words").alias("length"), "employee_id").distinct()
 
 
+def untagged_texts(wh: Warehouse) -> tuple[list[tuple[str, str]], DataFrame]:
+    """Text columns without a tag, and their different texts: ``column``, ``text``, ``rows``.
+
+    ``column`` is the place in the list of (table, column). Most texts are short ids, so a name
+    beside each would make up most of what is shuffled.
+    """
+    names, parts = [], []
+    for table in (t for domain in DOMAINS for t in DOMAIN_TABLES[domain]):
+        rows = wh.raw(table)
+        tagged = RAW_TAGS.get(table, {}).keys() | tags_of(rows).keys()
+        columns = [f.name for f in rows.schema.fields if isinstance(f.dataType, StringType) and f.name not in tagged]
+        parts.append(rows.select(F.inline(F.array(*[
+            F.struct(F.lit(i).alias("column"), F.col(c).alias("text")) for i, c in enumerate(columns, len(names))]))))
+        names += [(table, c) for c in columns]
+    texts = reduce(DataFrame.unionByName, parts).where(F.col("text").isNotNull())
+    return names, texts.groupBy("column", "text").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def untagged_personal_data(wh: Warehouse) -> DataFrame:
     """Text columns without a tag that hold names or email addresses of employees.
 
@@ -133,16 +151,7 @@ def untagged_personal_data(wh: Warehouse) -> DataFrame:
     people = personal_values(wh.raw("employees_raw"))
     # One number for each different count of words in a name.
     lengths = sorted(row["length"] for row in people.select("length").distinct().collect())
-    parts = []
-    for table in (t for domain in DOMAINS for t in DOMAIN_TABLES[domain]):
-        rows = wh.raw(table)
-        tagged = RAW_TAGS.get(table, {}).keys() | tags_of(rows).keys()
-        columns = [f.name for f in rows.schema.fields if isinstance(f.dataType, StringType) and f.name not in tagged]
-        parts.append(rows.select(F.lit(table).alias("table_name"), F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in columns]))))
-    column = ["table_name", "column_name"]
-    texts = reduce(DataFrame.unionByName, parts).where(F.col("text").isNotNull()).groupBy(*column, "text").agg(
-        F.count(F.lit(1)).alias("rows"))
+    names, texts = untagged_texts(wh)
     words = F.col("words")
 
     def runs(length: Column) -> Column:
@@ -150,11 +159,13 @@ def untagged_personal_data(wh: Warehouse) -> DataFrame:
         return F.coalesce(F.transform(starts, lambda at: F.array_join(F.slice(words, at, length), " ")),
                           F.array().cast("array<string>"))
 
-    found = texts.select(*column, "rows", F.sha2("text", 256).alias("text_id"), _words("text").alias("words")).select(
-        *column, "rows", "text_id",
+    found = texts.select("column", "rows", F.unhex(F.md5("text")).alias("text_id"), _words("text").alias("words")).select(
+        "column", "rows", "text_id",
         F.explode(F.array_distinct(F.flatten(F.transform(F.lit(lengths).cast("array<int>"), runs)))).alias("value"))
     found = stored_once(found.join(people.select("value").distinct(), "value"), "personal-values-found")
-    matching = found.select(*column, "text_id", "rows").distinct().groupBy(*column).agg(F.sum("rows").alias("matching_rows"))
-    named = (found.select(*column, "value").distinct().join(people, "value")
-             .groupBy(*column).agg(F.countDistinct("employee_id").alias("people_named")))
-    return matching.join(named, column).select(*column, "matching_rows", "people_named")
+    matching = found.select("column", "text_id", "rows").distinct().groupBy("column").agg(F.sum("rows").alias("matching_rows"))
+    named = (found.select("column", "value").distinct().join(people, "value")
+             .groupBy("column").agg(F.countDistinct("employee_id").alias("people_named")))
+    name = lambda part: F.get(F.array(*[F.lit(pair[part]) for pair in names]), F.col("column"))
+    return matching.join(named, "column").select(
+        name(0).alias("table_name"), name(1).alias("column_name"), "matching_rows", "people_named")
