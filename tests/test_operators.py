@@ -183,6 +183,11 @@ def test_dense_key_needs_no_shared_exchange(spark, setting):
         spark.conf.set(setting, before)
 
 
+def test_dense_key_keeps_rows_in_compressed_files(spark):
+    keyed = dense_key(spark.range(10), sort_asc("id"), "sk")
+    assert keyed.inputFiles() and all(f.endswith(".parquet") for f in keyed.inputFiles())
+
+
 def test_dense_key_on_empty_input(spark):
     df = spark.createDataFrame([], "g string")
     assert dense_key(df, sort_asc("g"), "sk").count() == 0

@@ -52,6 +52,13 @@ def test_latest_row_is_cut_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
+def test_the_job_fact_builds_histories_once(spark, small_dir):
+    wh = Warehouse(spark, small_dir)
+    assert wh.f_employee_job_history.count()
+    for name in ("v_employees_history", "v_employee_job_history", "v_employee_comp_history"):
+        assert "Window" not in physical(wh.model(name))
+
+
 def test_headcount_by_month_end_repeats_counts_and_not_people(spark, small_dir):
     plan = physical(models.headcount_by_month_end(spark, small_dir))
     # Rows are repeated for their months only after people have been added up.
