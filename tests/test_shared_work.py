@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tidemark.jobs import operations
 from tidemark.plans.audit import untagged_texts
 from tidemark.plans.warehouse import Warehouse
 
@@ -12,3 +13,12 @@ def test_texts_are_counted_without_the_names_of_their_columns(spark, small_dir):
     names, texts = untagged_texts(Warehouse(spark, small_dir))
     assert dict(texts.dtypes) == {"column": "int", "text": "string", "rows": "bigint"}
     assert texts.agg(F.max("column")).first()[0] < len(names) == len(set(names))
+
+
+def test_the_layer_audit_builds_shared_models_once(spark, small_dir, monkeypatch):
+    audited, count = [], operations.object_row_counts
+    monkeypatch.setattr(operations, "object_row_counts", lambda wh, objects: audited.append(wh) or count(wh, list(objects)[:1]))
+    operations.layer_audit(spark, small_dir)
+    for name in ("v_employee_job_history", "v_budget_with_variance"):
+        plan = audited[0].model(name)._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Window" not in plan

@@ -19,7 +19,7 @@ from tidemark.operators.governance import tag_references
 from tidemark.plans.audit import all_objects, layer_audit as audit_layers, object_row_counts
 from tidemark.plans.audit import raw_audit_approx
 from tidemark.plans.hr import DEFAULT_AS_OF
-from tidemark.plans.warehouse import LAYERS, MARTS, OBJECTS, Warehouse
+from tidemark.plans.warehouse import LAYERS, MARTS, OBJECTS, SHARED, Warehouse
 from tidemark.session import scratch_path
 from tidemark.sources.ingest import LANDED, LANDED_SCHEMA, ingest_tables
 from tidemark.sources.raw import (
@@ -193,10 +193,11 @@ def layer_audit(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_A
                 side_table: str | None = None) -> DataFrame:
     """Objects and rows per domain and layer over raw tables and every model.
 
-    Per-object counts are kept as a side table (``side_table``, by default a new
+    Models that others build on are built and stored once. Per-object counts are kept as a side table (``side_table``, by default a new
     folder of the work area) and the audit is aggregated from it.
     """
     wh = Warehouse(spark, root, as_of=as_of)
+    wh.store_models(SHARED)
     side_table = side_table or scratch_path(spark, "object-counts")
     object_row_counts(wh, all_objects()).write.mode("overwrite").parquet(side_table)
     return audit_layers(spark.read.parquet(side_table))
