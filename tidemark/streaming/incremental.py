@@ -26,7 +26,7 @@ from tidemark.plans import hr
 from tidemark.plans.warehouse import MARTS, Warehouse
 from tidemark.sources.raw import deployed_layout, raw_table_base, read_raw
 from tidemark.sources.schemas import DOMAIN_TABLES, HR
-from tidemark.sources.store import append_version, publish_version, read_current
+from tidemark.sources.store import append_version, publish_version, read_current, stored_once
 
 HR_TABLES = DOMAIN_TABLES[HR]
 JOB_FACT_INPUT = [
@@ -97,15 +97,15 @@ def refresh_hr_marts(spark: SparkSession, full_raw: Mapping[str, DataFrame],
                      batch: Mapping[str, DataFrame], stored: Mapping[str, DataFrame],
                      as_of: dt.date | str) -> dict[str, DataFrame]:
     """The five HR marts after ``batch``, from the stored marts and the full raw tables."""
-    affected = affected_employees(full_raw, batch).checkpoint()
+    affected = stored_once(affected_employees(full_raw, batch), "affected")
     scoped = _scoped_warehouse(spark, full_raw, affected, as_of)
-    whole = Warehouse(spark, "", as_of=as_of, raw_override=dict(full_raw))
+    scoped.store_histories()
 
     snapshot = drop_ids(stored["d_employee_current"], affected).select(
         *hr.SNAPSHOT_COLUMNS).unionByName(
         keep_ids(scoped.v_employee_current_snapshot, affected).select(*hr.SNAPSHOT_COLUMNS))
-    department_dim = whole.d_department_current
-    job_dim = whole.d_job_current
+    department_dim = scoped.d_department_current
+    job_dim = scoped.d_job_current
     employee_dim = hr.d_employee_current(snapshot, department_dim, job_dim, as_of)
 
     # Stored fact rows repeat an interval once per dimension row of its
@@ -147,7 +147,7 @@ def apply_hr_batch(spark: SparkSession, warehouse_root: str, batch: Mapping[str,
     """
     marts_base = f"{warehouse_root.rstrip('/')}/{HR}/DM/"
     stored = {name: read_current(spark, marts_base, name) for name in MARTS[HR]}
-    batch = {t: rows.checkpoint() for t, rows in batch.items()}
+    batch = {t: stored_once(rows, f"batch-{t}") for t, rows in batch.items()}
     append_raw(spark, warehouse_root, batch)
     marts = refresh_hr_marts(spark, current_raw(spark, warehouse_root), batch, stored, as_of)
     _, counts = publish_version(spark, marts_base, marts)
@@ -170,11 +170,11 @@ def restate_histories(spark: SparkSession, full_raw: Mapping[str, DataFrame],
     event re-cuts its employee's intervals.  Only those employees are rebuilt.
     """
     whole = Warehouse(spark, "", raw_override=dict(full_raw))
-    late_people = _union_ids([_ids(late["employees_raw"])]).checkpoint()
+    late_people = stored_once(_union_ids([_ids(late["employees_raw"])]), "late-people")
     events = full_raw["employee_job_events_raw"]
 
-    employees_history = drop_ids(stored["v_employees_history"], late_people).unionByName(
-        hr.v_employees_history(keep_ids(full_raw["employees_raw"], late_people))).checkpoint()
+    employees_history = stored_once(drop_ids(stored["v_employees_history"], late_people).unionByName(
+        hr.v_employees_history(keep_ids(full_raw["employees_raw"], late_people))), "v_employees_history")
 
     job_affected = _union_ids([
         late_people, _ids(late["employee_job_events_raw"]),
@@ -201,7 +201,7 @@ def apply_late_rows(spark: SparkSession, warehouse_root: str,
     """Append late HR rows and restate the stored histories as one new version."""
     base = f"{warehouse_root.rstrip('/')}/{HR}/STG/histories/"
     stored = {name: read_current(spark, base, name) for name in HISTORY_TABLES}
-    late = {t: rows.checkpoint() for t, rows in late.items()}
+    late = {t: stored_once(rows, f"late-{t}") for t, rows in late.items()}
     append_raw(spark, warehouse_root, late)
     full = current_raw(spark, warehouse_root)
     batch = {t: late.get(t, full[t].limit(0)) for t in HR_TABLES}
@@ -213,6 +213,7 @@ def apply_late_rows(spark: SparkSession, warehouse_root: str,
 def store_histories(spark: SparkSession, warehouse_root: str) -> dict[str, int]:
     """Build and store the three HR histories from the deployed raw tables."""
     whole = Warehouse(spark, "", raw_override=current_raw(spark, warehouse_root))
+    whole.store_models(["v_employees_history"])  # the intervals look names up in it
     base = f"{warehouse_root.rstrip('/')}/{HR}/STG/histories/"
     _, counts = publish_version(spark, base, {name: whole.model(name) for name in HISTORY_TABLES})
     return counts
