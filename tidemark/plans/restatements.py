@@ -14,26 +14,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.exprs import midnight
+from tidemark.functions.exprs import minus_one_second
+from tidemark.operators.calendar import dates_before
 from tidemark.operators.history import scd2_history
 from tidemark.operators.temporal import point_in_time_join
 from tidemark.plans.hr import (
     EVENT_ORDER,
     departments_changes,
     employees_changes,
+    midnights_before,
+    midnights_until,
     spans_in_departments,
     staff_at_ends,
 )
 
 
-def _ends_where(ends: list[dt.date], passed) -> Column:
-    """How many month-ends fulfil a condition that holds for the earlier ones only."""
-    return F.size(F.filter(F.lit(ends).cast("array<date>"), passed))
-
-
 def _arrived(ends: list[dt.date]) -> Column:
     """Position of the first month-end by whose close a row was loaded; 0 without a load time."""
-    return _ends_where(ends, lambda day: day < F.to_date("load_ts"))
+    return dates_before(ends, F.to_date("load_ts"))
 
 
 def _ranked(columns: Sequence[str]) -> list[Column]:
@@ -47,7 +45,7 @@ def known_active_spans(employees_raw: DataFrame, ends: list[dt.date]) -> DataFra
     The version in force is the latest known record, unless it repeats the one before it: an unchanged
     record closes a version and opens none. So the two latest records of each employee and position decide.
     """
-    reached = _ends_where(ends, lambda day: midnight(day) + F.expr("INTERVAL 1 SECOND") <= F.col("change_ts"))
+    reached = midnights_until(ends, minus_one_second("change_ts"))
     record = F.struct("change_ts", *_ranked(["load_ts", "raw_row_id", "raw_sk"]), "attr_hash", "is_active")
     records = employees_changes(employees_raw).where(F.col("change_ts").isNotNull()).withColumn(
         "at", F.greatest(_arrived(ends), reached)).where(F.col("at") < len(ends))
@@ -64,7 +62,7 @@ def known_active_spans(employees_raw: DataFrame, ends: list[dt.date]) -> DataFra
     same = lambda r: (r["change_ts"] == F.col("last.change_ts")) & (r["attr_hash"] == F.col("last.attr_hash"))
     before = F.array_max(F.filter("known", lambda r: ~same(r)))["attr_hash"]
     in_force = F.col("last.is_active") & ~before.eqNullSafe(F.col("last.attr_hash"))
-    begun = _ends_where(ends, lambda day: midnight(day) < F.col("last.change_ts"))
+    begun = midnights_before(ends, F.col("last.change_ts"))
     return states.where(in_force).select("employee_id", F.greatest("at", begun).alias("_from"), "_to").where("_from <= _to")
 
 
@@ -93,7 +91,7 @@ def known_department_names(departments_raw: DataFrame, wanted: DataFrame, ends:
 
 def known_job_spans(job_events_raw: DataFrame, departments_raw: DataFrame, ends: list[dt.date]) -> DataFrame:
     """The department each employee was known to work in at each month-end, as spans ``_start`` to ``_end``."""
-    reached = _ends_where(ends, lambda day: day < F.col("effective_date"))
+    reached = dates_before(ends, F.col("effective_date"))
     event = F.struct("effective_date", *_ranked(EVENT_ORDER), "department_id")
     events = job_events_raw.where(F.col("employee_id").isNotNull() & F.col("effective_date").isNotNull()).withColumn(
         "at", F.greatest(_arrived(ends), reached)).where(F.col("at") < len(ends))
