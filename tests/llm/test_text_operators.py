@@ -140,6 +140,14 @@ def test_packed_sequences_hold_every_token(docs, none, texts):
     assert packing.pack_documents(none, packing.word_tokenizer()).count() == 0
 
 
+def test_packing_keeps_ids_with_their_texts_over_many_rows(spark):
+    # Made up for the test: more short texts than are tokenized at once, each as long as its id says.
+    count = 2 * packing.ROWS_AT_ONCE + 7
+    rows = spark.range(0, count, 1, 1).selectExpr("id AS doc_id", "repeat('a ', CAST(id % 9 AS INT)) AS text")
+    pieces = packing.token_pieces(rows, packing.word_tokenizer()).select("doc_id", "doc_tokens").collect()
+    assert sorted(map(tuple, pieces)) == [(i, i % 9 + 1) for i in range(count)]
+
+
 def test_tokens_of_words_are_those_of_whole_texts():
     import pyarrow as pa
     from tokenizers import Tokenizer

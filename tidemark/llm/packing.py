@@ -34,6 +34,7 @@ CAPACITY = 4096
 GRAIN = 16
 END_ID = 2
 KNOWN_WORDS = 700_000
+ROWS_AT_ONCE = 500
 LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 CASELESS_VALUES = BYTE_VALUES[LOWER]
 WORDS_IN_LINE = 64
@@ -170,25 +171,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = _tokens_of(shared.value)
-        for block in blocks(batch.column(1), 2 << 20):
-            words, counts = tokens.encode(block)
-            totals = counts + 1
-            ends = np.cumsum(totals)
-            ids = np.full(ends[-1], end_id, "<u4")
-            inside = np.ones(len(ids), bool)
-            inside[ends - 1] = False
-            ids[inside] = words
-            number = -(-totals // capacity)
-            owner = np.repeat(np.arange(block.texts), number)
-            start = (np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)) * capacity
-            length = np.minimum(capacity, totals[owner] - start)
-            at = (ends - totals)[owner] + start
-            raw = memoryview(ids).cast("B")
-            pieces = [raw[4 * a : 4 * (a + n)] for a, n in zip(at.tolist(), length.tolist())]
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).slice(block.first, block.texts).take(pa.array(owner)), pa.array(start), pa.array(length), pa.array(totals[owner]),
-                pa.array([zlib.crc32(p) for p in pieces], pa.int64()), pa.array([bytes(p) for p in pieces], pa.binary())],
-                names=["doc_id", "start", "length", "doc_tokens", "ids_crc32", "ids"])
+        # A few rows at a time, so that no copy of a whole batch is held beside it.
+        for part in (batch.slice(first, ROWS_AT_ONCE) for first in range(0, batch.num_rows, ROWS_AT_ONCE)):
+            for block in blocks(part.column(1), 2 << 20):
+                words, counts = tokens.encode(block)
+                totals = counts + 1
+                ends = np.cumsum(totals)
+                ids = np.full(ends[-1], end_id, "<u4")
+                inside = np.ones(len(ids), bool)
+                inside[ends - 1] = False
+                ids[inside] = words
+                number = -(-totals // capacity)
+                owner = np.repeat(np.arange(block.texts), number)
+                start = (np.arange(len(owner)) - np.repeat(np.cumsum(number) - number, number)) * capacity
+                length = np.minimum(capacity, totals[owner] - start)
+                at = (ends - totals)[owner] + start
+                raw = memoryview(ids).cast("B")
+                pieces = [raw[4 * a : 4 * (a + n)] for a, n in zip(at.tolist(), length.tolist())]
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).slice(block.first, block.texts).take(pa.array(owner)), pa.array(start), pa.array(length), pa.array(totals[owner]),
+                    pa.array([zlib.crc32(p) for p in pieces], pa.int64()), pa.array([bytes(p) for p in pieces], pa.binary())],
+                    names=["doc_id", "start", "length", "doc_tokens", "ids_crc32", "ids"])
 
     return map_batches(rows, cut, f"doc_id {kind}, start bigint, length bigint, doc_tokens bigint, ids_crc32 bigint, ids binary")
 
