@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows
-from tidemark.plans.hr import DEFAULT_AS_OF
+from tidemark.plans.hr import DEFAULT_AS_OF, v_employee_job_events
 from tidemark.plans.warehouse import MARTS, Warehouse
 from tidemark.sources.schemas import DOMAIN_TABLES, HR
 from tidemark.streaming import incremental
@@ -32,3 +32,16 @@ def test_late_rows_end_where_a_full_build_does(spark, small_dir, tmp_path):
     incremental.apply_late_rows(spark, str(tmp_path), {t: full[t].where(late) for t in moving})
     for name in incremental.HISTORY_TABLES:
         assert_same_rows(incremental.read_histories(spark, str(tmp_path), name), Warehouse(spark, small_dir).model(name).collect())
+
+
+def test_picked_employees_are_shuffled_once(spark, small_dir):
+    events = spark.read.parquet(f"{small_dir}/employee_job_events_raw.parquet")
+    ids = spark.read.parquet(f"{small_dir}/employees_raw.parquet").select(F.col("employee_id").alias("_id"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        picked = v_employee_job_events(incremental.keep_ids(events, ids))
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # the events and the ids, each once

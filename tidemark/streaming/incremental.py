@@ -9,8 +9,8 @@ rows because keys are positions.  The result equals a full rebuild.
 
 Affected employees are those with new employee, job-event or pay-event rows,
 plus every employee whose job events name a department, job or manager that
-has new rows.  NULL ids are matched null-safely, so a NULL-id group is
-rebuilt like any other.
+has new rows.  Rows without an employee id are always rebuilt, since they belong
+to nobody whose changes could be told apart.
 """
 
 from __future__ import annotations
@@ -50,13 +50,17 @@ def _union_ids(parts: list[DataFrame]) -> DataFrame:
 
 
 def keep_ids(df: DataFrame, ids: DataFrame, col: str = "employee_id") -> DataFrame:
-    """Rows whose ``col`` is among ``ids`` (NULL matching NULL)."""
-    return df.join(ids, df[col].eqNullSafe(ids["_id"]), "left_semi")
+    """Rows whose ``col`` is NULL or among the distinct ``ids``.
+
+    The join is on plain equality, so its shuffle by ``col`` also serves later windows over ``col``.
+    """
+    marked = df.join(ids.where(F.col("_id").isNotNull()), df[col] == ids["_id"], "left")
+    return marked.where(F.col("_id").isNotNull() | df[col].isNull()).drop("_id")
 
 
 def drop_ids(df: DataFrame, ids: DataFrame, col: str = "employee_id") -> DataFrame:
-    """Rows whose ``col`` is not among ``ids`` (NULL matching NULL)."""
-    return df.join(ids, df[col].eqNullSafe(ids["_id"]), "left_anti")
+    """The other rows: those whose ``col`` is neither NULL nor among ``ids``."""
+    return df.where(F.col(col).isNotNull()).join(ids, df[col] == ids["_id"], "left_anti")
 
 
 def affected_employees(full_raw: Mapping[str, DataFrame],
