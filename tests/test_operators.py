@@ -16,7 +16,7 @@ from tidemark.operators.access import effective_access, inheritance_closure
 from tidemark.operators.dedup import latest_per_key
 from tidemark.operators.governance import CONFIDENTIAL, SENSITIVE, mask_columns
 from tidemark.operators.history import NEXT_CHANGE, NEXT_RECORD, effective_intervals, scd2_history
-from tidemark.operators.keys import dense_key
+from tidemark.operators.keys import dense_key, dense_key_by_group
 from tidemark.operators.rates import with_inverse_rates
 from tidemark.operators.temporal import point_in_time_join
 from tidemark.sources.store import same_contents
@@ -364,3 +364,19 @@ def test_point_in_time_join_equals_brute_force_with_hot_keys(spark):
             name = next((v[1] for v in own if v[2] <= at <= v[3]), None)
             expected.append((i, key, day, name, name and name.upper()))
         assert_same_rows(point_in_time_join(ev, history, **spec), expected)
+
+
+# ------------------------------------------------------------------ shuffles
+
+def test_keys_numbered_by_group_are_those_of_a_global_order(spark):
+    rows = [(None if i % 7 == 0 else f"g{i % 40:02d}", None if i % 5 == 0 else i % 11, i) for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, n int, v int")
+    expected = dense_key(df, sort_asc("g", "n"), "sk")
+    assert_same_rows(dense_key_by_group(df, "g", sort_asc("n"), "sk"), expected.collect())
+    assert dense_key_by_group(df.limit(0), "g", sort_asc("n"), "sk").count() == 0
+
+
+def test_a_history_shuffles_its_rows_twice(spark):
+    history = scd2_history(_changes(spark, []), "key")
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
