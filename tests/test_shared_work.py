@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import threading
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.jobs import operations
 from tidemark.plans.audit import untagged_texts
 from tidemark.plans.warehouse import Warehouse
+from tidemark.sources.store import at_once
 
 
 def test_texts_are_counted_without_the_names_of_their_columns(spark, small_dir):
@@ -22,3 +26,22 @@ def test_the_layer_audit_builds_shared_models_once(spark, small_dir, monkeypatch
     for name in ("v_employee_job_history", "v_budget_with_variance"):
         plan = audited[0].model(name)._jdf.queryExecution().executedPlan().toString()
         assert "Join" not in plan and "Window" not in plan
+
+
+def test_steps_run_side_by_side_and_keep_their_order(spark):
+    both = threading.Barrier(2, timeout=30)  # opens only when two steps wait at the same time
+
+    def step(n):
+        both.wait()
+        return spark.range(n).count()
+
+    assert at_once(spark, [lambda: step(3), lambda: step(1)]) == [3, 1]
+    with pytest.raises(ZeroDivisionError):
+        at_once(spark, [lambda: 1, lambda: 1 // 0])
+
+
+def test_extracts_and_intervals_share_the_events(spark, small_dir):
+    wh = Warehouse(spark, small_dir)
+    wh.store_histories(with_events=True)
+    for name in ("v_employee_job_events", "v_compensation_events"):
+        assert "Window" not in wh.model(name)._jdf.queryExecution().executedPlan().toString()

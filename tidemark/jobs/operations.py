@@ -8,6 +8,7 @@ is given they write under a new folder of the session's shared work folder.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tidemark.sources.raw import (
 )
 from tidemark.sources.schemas import DOMAIN_TABLES, DOMAINS, FINANCE, GENERAL, HR
 from tidemark.sources.store import (
+    at_once,
     current_version,
     publish_version,
     read_current,
@@ -197,6 +199,7 @@ def layer_audit(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_A
     folder of the work area) and the audit is aggregated from it.
     """
     wh = Warehouse(spark, root, as_of=as_of)
+    wh.store_histories(with_events=True)
     wh.store_models(SHARED)
     side_table = side_table or scratch_path(spark, "object-counts")
     object_row_counts(wh, all_objects()).write.mode("overwrite").parquet(side_table)
@@ -320,6 +323,8 @@ def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: s
 
     raw_ingest(spark, root, domain, warehouse_root, load_ts, only_new=True)
     wh = Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root), as_of=as_of)
+    if domain == HR:
+        wh.store_histories(with_events=True)
     marts_refresh(spark, wh, domain, warehouse_root)
     _with_stored_marts(wh, domain)
     if register_views:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from tidemark.functions.exprs import sort_asc
 from tidemark.operators.governance import RAW_TAGS, tag_columns
 from tidemark.operators.keys import dense_key
 from tidemark.sources.schemas import LENGTH_LIMITS, RAW_SCHEMAS
-from tidemark.sources.store import append_version, current_version, read_version, version_paths
+from tidemark.sources.store import append_version, at_once, current_version, read_version, version_paths
 
 # The files a table has landed, by path and time of change, stored beside its rows.
 LANDED = "_landed"
@@ -119,10 +120,7 @@ def ingest_table(spark: SparkSession, table: str, landing_path: str, target_base
 def ingest_tables(spark: SparkSession, landing: Mapping[str, str], targets: Mapping[str, str],
                   quarantine_root: str, load_ts: dt.datetime, only_new: bool = False) -> DataFrame:
     """Land several tables; one report row per table."""
-    report = []
-    for table, path in landing.items():
-        read, appended, rejected = ingest_table(
-            spark, table, path, targets[table], f"{quarantine_root.rstrip('/')}/{table}", load_ts,
-            only_new)
-        report.append((table, read, appended, rejected))
-    return spark.createDataFrame(report, REPORT_SCHEMA)
+    tallies = at_once(spark, [
+        partial(ingest_table, spark, table, path, targets[table], f"{quarantine_root.rstrip('/')}/{table}",
+                load_ts, only_new) for table, path in landing.items()])
+    return spark.createDataFrame([(table, *tally) for table, tally in zip(landing, tallies)], REPORT_SCHEMA)
