@@ -273,16 +273,20 @@ def publish_for_role(spark: SparkSession, root: str, role: str = "PROD_HR_MANAGE
         (F.col("role") == role) & (F.col("environment") == environment)).collect()
     wh = Warehouse(spark, root, as_of=as_of)
     if any(grant["domain"] == HR for grant in access):
-        wh.store_histories()
-    rows = []
+        wh.store_histories(with_events=True)
+    extracts = []
     for grant in sorted(access, key=lambda r: (r["domain"], LAYERS.index(r["layer"])
                                                if r["layer"] in LAYERS else 99)):
         domain, layer, level = grant["domain"], grant["layer"], grant["pii_level"]
         for name in OBJECTS.get(domain, {}).get(layer, ()):
-            masked = mask_columns(wh.model(name), COLUMN_CLASSIFICATION, level)
-            path = layer_path(out_root, domain, layer, name)
-            masked.write.mode("overwrite").parquet(path)
-            rows.append((name, domain, layer, spark.read.parquet(path).count()))
+            extracts.append((name, domain, layer, mask_columns(wh.model(name), COLUMN_CLASSIFICATION, level)))
+
+    def publish(name: str, domain: str, layer: str, masked: DataFrame) -> tuple[str, str, str, int]:
+        path = layer_path(out_root, domain, layer, name)
+        masked.write.mode("overwrite").parquet(path)
+        return name, domain, layer, spark.read.parquet(path).count()
+
+    rows = at_once(spark, [partial(publish, *extract) for extract in extracts])
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)
 
 
