@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from tidemark.plans import hr
 from tidemark.plans.warehouse import MARTS, Warehouse
 from tidemark.sources.raw import deployed_layout, raw_table_base, read_raw
 from tidemark.sources.schemas import DOMAIN_TABLES, HR
-from tidemark.sources.store import append_version, publish_version, read_current, stored_once
+from tidemark.sources.store import append_version, at_once, publish_version, read_current, stored_once
 
 HR_TABLES = DOMAIN_TABLES[HR]
 JOB_FACT_INPUT = [
@@ -138,8 +138,8 @@ def current_raw(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame
 
 def append_raw(spark: SparkSession, warehouse_root: str, batch: Mapping[str, DataFrame]) -> None:
     """Add batch rows to each deployed HR raw table."""
-    for table, rows in batch.items():
-        append_version(spark, raw_table_base(warehouse_root, table), {table: rows})
+    at_once(spark, [partial(append_version, spark, raw_table_base(warehouse_root, table), {table: rows})
+                    for table, rows in batch.items()])
 
 
 def apply_hr_batch(spark: SparkSession, warehouse_root: str, batch: Mapping[str, DataFrame],

@@ -19,7 +19,7 @@ each micro-batch's static view.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
+from functools import partial, reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from tidemark.plans import hr
 from tidemark.plans.warehouse import MARTS, Warehouse
 from tidemark.sources.raw import layer_path, raw_table_base
 from tidemark.sources.schemas import DOMAIN_TABLES, HR, RAW_SCHEMAS
-from tidemark.sources.store import append_version, current_version, has_version, new_version_id, publish_version, read_current, stored_once
+from tidemark.sources.store import append_version, at_once, current_version, has_version, new_version_id, publish_version, read_current, stored_once
 from tidemark.streaming.incremental import current_raw, refresh_hr_marts
 
 HR_TABLES = DOMAIN_TABLES[HR]
@@ -56,11 +56,15 @@ def apply_micro_batch(spark: SparkSession, warehouse_root: str, batch: DataFrame
     if has_version(spark, marts_base, name):
         return
     version = f"{new_version_id()}-{name}"
-    new_rows = {t: stored_once(batch.where(F.col("_table") == t).select(f"{t}.*"), f"batch-{t}") for t in HR_TABLES}
-    for table, rows in new_rows.items():
+
+    def land(table: str) -> DataFrame:
+        rows = stored_once(batch.where(F.col("_table") == table).select(f"{table}.*"), f"batch-{table}")
         base = raw_table_base(warehouse_root, table)
         if not has_version(spark, base, name):
             append_version(spark, base, {table: rows}, version)
+        return rows
+
+    new_rows = dict(zip(HR_TABLES, at_once(spark, [partial(land, table) for table in HR_TABLES])))
     full_raw = current_raw(spark, warehouse_root)
     if current_version(spark, marts_base):
         stored = {mart: read_current(spark, marts_base, mart) for mart in MARTS[HR]}
