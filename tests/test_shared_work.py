@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.jobs import operations
 from tidemark.plans.audit import untagged_texts
 from tidemark.plans.warehouse import Warehouse
+from tidemark.sources.schemas import GENERAL
 from tidemark.sources.store import at_once
 
 
@@ -45,3 +46,17 @@ def test_extracts_and_intervals_share_the_events(spark, small_dir):
     wh.store_histories(with_events=True)
     for name in ("v_employee_job_events", "v_compensation_events"):
         assert "Window" not in wh.model(name)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_trial_deployment_counts_the_live_domain_again_only_after_changes(spark, small_dir, tmp_path, monkeypatch):
+    live = str(tmp_path / "live")
+    deployed = {r.object_name: r.row_count for r in operations.domain_deploy(spark, small_dir, GENERAL, live).collect()}
+    counted, count = [], operations.object_row_counts
+    monkeypatch.setattr(operations, "object_row_counts", lambda wh, objects: counted.append(wh.root) or count(wh, objects))
+
+    def live_rows():
+        return {r.object_name: r.row_count for r in operations.deployed_counts(spark, live, GENERAL, "2027-01-01").collect()}
+
+    assert live_rows() == deployed and not counted
+    operations.raw_ingest(spark, small_dir, GENERAL, live)  # lands every file once more
+    assert live_rows()["country_codes_raw"] == 2 * deployed["country_codes_raw"] and counted == [live]

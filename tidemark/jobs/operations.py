@@ -306,6 +306,31 @@ def _object_counts(wh: Warehouse, domain: str) -> DataFrame:
     return object_row_counts(wh, all_objects([domain]))
 
 
+def _checks_base(warehouse_root: str, domain: str) -> str:
+    """Where a deployment keeps the row counts of its checks."""
+    return layer_path(warehouse_root, domain, "RPT", "_checks")
+
+
+def _state(spark: SparkSession, warehouse_root: str, domain: str) -> str:
+    """The current versions of a deployed domain's raw tables and marts. A version never changes."""
+    bases = [raw_table_base(warehouse_root, table) for table in DOMAIN_TABLES[domain]]
+    bases.append(layer_path(warehouse_root, domain, "DM", ""))
+    return " ".join(at_once(spark, [lambda base=base: str(current_version(spark, base)) for base in bases]))
+
+
+def deployed_counts(spark: SparkSession, warehouse_root: str, domain: str, as_of: dt.date | str) -> DataFrame:
+    """Rows of every object of a deployed domain, counted anew if its tables changed since the last deployment's checks."""
+    checks = _checks_base(warehouse_root, domain)
+    if current_version(spark, checks):
+        counts = read_current(spark, checks, "row_counts")
+        if counts.first()["state"] == _state(spark, warehouse_root, domain):
+            return counts.drop("state")
+    wh = Warehouse(spark, warehouse_root, locate=deployed_layout(spark, warehouse_root), as_of=as_of)
+    if domain == HR:
+        wh.store_histories(with_events=True)
+    return _object_counts(_with_stored_marts(wh, domain), domain)
+
+
 def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: str,
                   as_of: dt.date | str = DEFAULT_AS_OF,
                   load_ts: dt.datetime | None = None, register_views: bool = True) -> DataFrame:
@@ -314,8 +339,8 @@ def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: s
     Creates the five layer folders (each holds a catalog of its objects), lands
     the raw files, stores the marts as one version, registers every view under
     its declared name (staging and integration views over the stored raw
-    tables, reports over the stored marts) and counts every object. Files that
-    an earlier deployment landed are not landed again.
+    tables, reports over the stored marts) and counts every object. The counts are
+    stored with the domain. Files that an earlier deployment landed are not landed again.
     """
     objects = OBJECTS[domain]
     catalog = spark.createDataFrame(
@@ -335,8 +360,11 @@ def deploy_domain(spark: SparkSession, root: str, domain: str, warehouse_root: s
         for layer in ("STG", "INT", "RPT"):
             for name in objects[layer]:
                 wh.model(name).createOrReplaceTempView(name)
-    return _object_counts(wh, domain).join(catalog, ["layer", "object_name"]).select(
-        "layer", "object_name", "materialized", "row_count")
+    state = _state(spark, warehouse_root, domain)
+    checks = _object_counts(wh, domain).withColumn("state", F.lit(state))
+    publish_version(spark, _checks_base(warehouse_root, domain), {"row_counts": checks})
+    counts = read_current(spark, _checks_base(warehouse_root, domain), "row_counts")
+    return counts.join(catalog, ["layer", "object_name"]).select("layer", "object_name", "materialized", "row_count")
 
 
 def copy_domain(spark: SparkSession, domain: str, source_root: str, target_root: str) -> None:
@@ -356,13 +384,9 @@ def try_deployment(spark: SparkSession, root: str, domain: str, live_root: str,
     in ``root`` that the live domain has not landed go into the clone, and all its layers are
     built anew. Nothing here writes to the live domain, whatever fails.
     """
-    for target in (rollback_root, clone_root):
-        copy_domain(spark, domain, live_root, target)
+    at_once(spark, [partial(copy_domain, spark, domain, live_root, target) for target in (rollback_root, clone_root)])
     clone = deploy_domain(spark, root, domain, clone_root, as_of, register_views=False)
-    wh = Warehouse(spark, live_root, locate=deployed_layout(spark, live_root), as_of=as_of)
-    if domain == HR:
-        wh.store_histories()
-    live = _object_counts(_with_stored_marts(wh, domain), domain)
+    live = deployed_counts(spark, live_root, domain, as_of)
     return live.select("layer", "object_name", F.col("row_count").alias("rows_live")).join(
         clone.select("object_name", F.col("row_count").alias("rows_clone")), "object_name").select(
         "layer", "object_name", "rows_live", "rows_clone")
